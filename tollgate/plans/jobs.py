@@ -67,7 +67,7 @@ def finished_report(spark: SparkSession, layout: FlowLayout, run_id: str, job: s
     return JobReport(row.run_id, row.job, row.total, row.accepted, row.rejected, row.unknown, row.malformed)
 
 
-def _finish(spark: SparkSession, layout: FlowLayout, report: JobReport, log: MessageLog | None) -> JobReport:
+def finish(spark: SparkSession, layout: FlowLayout, report: JobReport, log: MessageLog | None) -> JobReport:
     if log is not None:
         log.publish(spark, report.topic, messages.MESSAGE_KEY, report.message)
     row = (report.run_id, report.job, report.total, report.accepted, report.rejected, report.unknown, report.malformed)
@@ -138,7 +138,7 @@ def date_gate_job(
     counts = route(spark, DATE_GATE, _with_line_id(landed), routes, run_id)
     total = sum(counts.values())
     report = JobReport(run_id, DATE_GATE.job, total, counts["accepted"], counts["rejected"], counts["unknown"], counts["malformed"])
-    return _finish(spark, layout, report, log)
+    return finish(spark, layout, report, log)
 
 
 def date_repair_job(spark: SparkSession, layout: FlowLayout, run_id: str, log: MessageLog | None) -> JobReport:
@@ -159,7 +159,7 @@ def date_repair_job(spark: SparkSession, layout: FlowLayout, run_id: str, log: M
     counts = route(spark, DATE_REPAIR, quarantine, routes, run_id)
     total = counts["repaired"] + counts["dead"]
     report = JobReport(run_id, DATE_REPAIR.job, total, counts["repaired"], counts["dead"])
-    return _finish(spark, layout, report, log)
+    return finish(spark, layout, report, log)
 
 
 def type_gate_job(spark: SparkSession, layout: FlowLayout, run_id: str, log: MessageLog | None) -> JobReport:
@@ -177,7 +177,7 @@ def type_gate_job(spark: SparkSession, layout: FlowLayout, run_id: str, log: Mes
     counts = route(spark, TYPE_GATE, raw, routes, run_id)
     total = sum(counts.values())
     report = JobReport(run_id, TYPE_GATE.job, total, counts["accepted"], counts["rejected"], counts["unknown"])
-    return _finish(spark, layout, report, log)
+    return finish(spark, layout, report, log)
 
 
 def type_recovery_job(spark: SparkSession, layout: FlowLayout, run_id: str, log: MessageLog | None) -> JobReport:
@@ -198,7 +198,7 @@ def type_recovery_job(spark: SparkSession, layout: FlowLayout, run_id: str, log:
     counts = route(spark, TYPE_RECOVERY, quarantine, routes, run_id)
     total = counts["recovered"] + counts["unrecovered"]
     report = JobReport(run_id, TYPE_RECOVERY.job, total, counts["recovered"], counts["unrecovered"])
-    return _finish(spark, layout, report, log)
+    return finish(spark, layout, report, log)
 
 
 def extract_job(

@@ -38,3 +38,28 @@ def shared_dir(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/tollgate/{name}/{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers, once per context.
+
+    Pandas functions run in Python workers, which import ``tollgate`` by name; this
+    adds the package as a zip to the context, as ``--py-files`` would.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_tollgate_shipped", False):
+        return
+    import os
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    handle, archive = tempfile.mkstemp(prefix="tollgate-", suffix=".zip")
+    os.close(handle)
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    sc._tollgate_shipped = True
