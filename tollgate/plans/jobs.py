@@ -207,12 +207,14 @@ def extract_job(
     layout: FlowLayout,
     run_id: str,
     sep: str = ",",
-    n_files: int = 1,
+    n_files: int | None = None,
 ) -> str:
     """Copy every row and column of ``source`` into the landing zone as text.
 
-    Fails if the landing zone holds another run's files; a replay of the same run
-    rewrites its own files.  Returns the folder written.
+    ``n_files`` fixes the number of files; by default each input partition writes
+    its own file, so the extract scales with the source.  Fails if the landing
+    zone holds another run's files; a replay of the same run rewrites its own
+    files.  Returns the folder written.
     """
     landing = layout.zone("landing")
     others = landing.other_runs(spark, run_id)

@@ -13,12 +13,12 @@ from tollgate.operators import profiles, reporters
 from tollgate.operators.gate import classify_chain
 from tollgate.plans import sinks
 from tollgate.schema import RECORD_COLUMNS, RECORD_SCHEMA, table_path
-from tollgate.session import new_workspace
+from tollgate.session import new_workspace, spread
 
 
 def source_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The source table with its declared schema."""
-    return spark.read.schema(RECORD_SCHEMA).parquet(table_path(tables_dir, "trade_records"))
+    return spread(spark.read.schema(RECORD_SCHEMA).parquet(table_path(tables_dir, "trade_records")))
 
 
 def _date_accepted(df: DataFrame) -> DataFrame:

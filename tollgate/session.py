@@ -63,3 +63,16 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
     sc._tollgate_shipped = True
+
+
+def spread(df):
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Parsing and rule evaluation are CPU-bound per row; a table stored as a single
+    row group would otherwise run them in one task.  A scan with at least as many
+    splits as cores, as any large table has, is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

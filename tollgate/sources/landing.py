@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.schema import LANDING_LINE_SCHEMA, RECORD_COLUMNS
+from tollgate.session import spread
 from tollgate.sources.textfiles import parse_lines, read_lines
 
 PARSED_COLUMNS = ["line_id", "malformed", *RECORD_COLUMNS, "raw"]
@@ -17,7 +18,7 @@ PARSED_COLUMNS = ["line_id", "malformed", *RECORD_COLUMNS, "raw"]
 
 def read_landing_lines(spark: SparkSession, path: str) -> DataFrame:
     """The landed-lines table at ``path`` with its declared schema."""
-    return spark.read.schema(LANDING_LINE_SCHEMA).parquet(path)
+    return spread(spark.read.schema(LANDING_LINE_SCHEMA).parquet(path))
 
 
 def parse_landing(lines: DataFrame, sep: str = ",") -> DataFrame:
@@ -32,4 +33,4 @@ def parse_landing(lines: DataFrame, sep: str = ",") -> DataFrame:
 
 def read_landing_folder(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Parse every file under a landing folder, all parts included."""
-    return parse_landing(read_lines(spark, path).drop("path"), sep)
+    return parse_landing(spread(read_lines(spark, path).drop("path")), sep)
