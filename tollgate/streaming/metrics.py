@@ -2,9 +2,11 @@
 
 Records arrive in offset order per topic partition and up to three days after
 their timestamp.  Redeliveries are dropped by a per-message stateful operator
-(``applyInPandasWithState``) keyed by topic, partition, key and value, whose
-state keeps only the recent deliveries of that message and expires under an
-event-time watermark.
+(``applyInPandasWithState``) keyed by topic, partition, key and value.  Its state
+keeps only the deliveries of that message within the lateness bound of the
+newest one, so it stays a few entries per distinct message.  No event-time
+watermark is used, because topic partitions advance at different event times
+and a global watermark would drop records of the slower ones.
 """
 
 from collections.abc import Iterator
@@ -21,7 +23,6 @@ from tollgate.session import ship_package
 from tollgate.sources.messages import decode_records
 
 MAX_LATENESS_MS = 3 * 86_400_000
-_WATERMARK = "4 days"
 _RECORD_DDL = "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary"
 _STATE_DDL = "offsets array<bigint>, millis array<bigint>"
 
@@ -41,9 +42,6 @@ def _drop_redeliveries(key, batches: Iterator[pd.DataFrame], state: GroupState)
     produced within the tolerance.  Earlier deliveries come from the state or from
     this batch; state older than the lateness bound is pruned.
     """
-    if state.hasTimedOut:
-        state.remove()
-        return
     seen_offsets, seen_millis = ([], []) if not state.exists else (list(state.get[0]), list(state.get[1]))
     frames = [b for b in batches if len(b)]
     if not frames:
@@ -60,7 +58,6 @@ def _drop_redeliveries(key, batches: Iterator[pd.DataFrame], state: GroupState)
     horizon = max(seen_millis) - MAX_LATENESS_MS - tol
     pairs = [(o, m) for o, m in zip(seen_offsets, seen_millis) if m >= horizon]
     state.update(([o for o, _ in pairs], [m for _, m in pairs]))
-    state.setTimeoutTimestamp(max(seen_millis) + MAX_LATENESS_MS + 86_400_000)
     out = rows[keep]
     if len(out):
         yield out[["topic", "partition", "offset", "timestamp", "key", "value"]]
@@ -68,12 +65,8 @@ def _drop_redeliveries(key, batches: Iterator[pd.DataFrame], state: GroupState)
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
     """The stream without redeliveries."""
-    return (
-        stream.withWatermark("timestamp", _WATERMARK)
-        .groupBy("topic", "partition", "key", "value")
-        .applyInPandasWithState(
-            _drop_redeliveries, _RECORD_DDL, _STATE_DDL, "append", GroupStateTimeout.EventTimeTimeout
-        )
+    return stream.groupBy("topic", "partition", "key", "value").applyInPandasWithState(
+        _drop_redeliveries, _RECORD_DDL, _STATE_DDL, "append", GroupStateTimeout.NoTimeout
     )
 
 
