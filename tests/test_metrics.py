@@ -69,3 +69,45 @@ def test_message_texts_round_trip(spark):
     got = df.select(job.alias("job"), a.alias("a"), b.alias("b")).collect()
     assert [(r.job, r.a, r.b) for r in got[:4]] == [(j, 12, 345) for j in messages.JOB_ORDER]
     assert all(r.job is None and r.a is None for r in got[4:])
+
+
+def _brute_runs(parsed, redelivered, lookback_s=24 * 3600):
+    msgs = [m for m in parsed if m.job is not None and (m.topic, m.partition, m.offset) not in redelivered]
+    starts = sorted((m for m in msgs if m.job == "date_gate"), key=lambda m: (m.timestamp, m.offset))
+    runs = {}
+    for s in starts:
+        runs[(s.topic, s.partition, s.offset)] = {"start": s, "jobs": {}}
+    for m in sorted(msgs, key=lambda m: (m.timestamp, m.offset)):
+        if m.job == "date_gate":
+            continue
+        before = [s for s in starts if s.timestamp <= m.timestamp]
+        if not before:
+            continue
+        s = max(before, key=lambda s: (s.timestamp, s.offset))
+        if (m.timestamp - s.timestamp).total_seconds() > lookback_s:
+            continue
+        runs[(s.topic, s.partition, s.offset)]["jobs"].setdefault(m.job, m)
+    out = []
+    for key, run in runs.items():
+        j = run["jobs"]
+
+        def get(job, field):
+            return getattr(j[job], field) if job in j else None
+
+        out.append((*key, get("date_repair", "passed"), get("type_gate", "failed"), get("type_recovery", "passed"),
+                    len(j) == 3))
+    return out
+
+
+def test_run_reconstruction_matches_brute_force(spark):
+    from tests.conftest import tables_dir
+    from tollgate.plans import metric_queries as mq
+
+    sf = tables_dir("sf0.001")
+    parsed = mq.metrics_parse(spark, sf).collect()
+    redelivered = {(r.topic, r.partition, r.offset) for r in mq.metrics_redeliveries(spark, sf).collect()}
+    got = [
+        (r.topic, r.partition, r.offset, r.date_repaired, r.type_rejected, r.type_recovered, r.complete)
+        for r in mq.metrics_run_reconstruct(spark, sf).collect()
+    ]
+    assert normalized(got) == normalized(_brute_runs(parsed, redelivered))

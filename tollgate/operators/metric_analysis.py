@@ -29,12 +29,32 @@ def parse_records(decoded: DataFrame) -> DataFrame:
     return decoded.select("topic", "partition", "offset", "timestamp", job.alias("job"), passed.alias("passed"), failed.alias("failed"))
 
 
-def flag_redeliveries(records: DataFrame, tolerance_ms: int = REDELIVERY_TOLERANCE_MS) -> DataFrame:
+_PARSED = ("timestamp", "job", "passed", "failed")
+
+
+def parse_and_flag(records: DataFrame) -> DataFrame:
+    """Raw topic records parsed and flagged for redelivery in one pass, no join."""
+    job, passed, failed = messages.parse_columns(
+        F.col("topic"), F.make_valid_utf8(F.col("value").cast("string"))
+    )
+    with_parse = records.select(
+        "topic", "partition", "offset", "timestamp", "key", "value",
+        job.alias("job"), passed.alias("passed"), failed.alias("failed"),
+    )
+    return flag_redeliveries(with_parse, keep=_PARSED)
+
+
+def flag_redeliveries(
+    records: DataFrame, tolerance_ms: int = REDELIVERY_TOLERANCE_MS, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Every record with ``original_offset``: the smallest offset of an earlier record
     in the same topic partition with the same key (NULL equal to NULL) and value
     bytes, produced within ``tolerance_ms``; NULL when the record is no redelivery.
+    Columns named in ``keep`` are carried along, so callers need no join back.
     """
-    base = records.select("topic", "partition", "offset", "key", "value", F.unix_millis("timestamp").alias("_ms"))
+    base = records.select(
+        "topic", "partition", "offset", "key", "value", *keep, F.unix_millis("timestamp").alias("_ms")
+    )
     home = F.floor(F.col("_ms") / _TIME_BUCKET_MS)
     lo = F.floor((F.col("_ms") - tolerance_ms) / _TIME_BUCKET_MS)
     hi = F.floor((F.col("_ms") + tolerance_ms) / _TIME_BUCKET_MS)
@@ -60,6 +80,7 @@ def flag_redeliveries(records: DataFrame, tolerance_ms: int = REDELIVERY_TOLERAN
         "topic",
         "partition",
         "offset",
+        *keep,
         F.when(F.col("_min_offset") < F.col("offset"), F.col("_min_offset")).alias("original_offset"),
     )
 
@@ -112,9 +133,11 @@ def utc_day(ts) -> "F.Column":
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
 
 
-def daily(parsed: DataFrame, flagged: DataFrame) -> DataFrame:
-    """Per topic and UTC day: records, parsed records, redeliveries, summed counts."""
-    both = parsed.join(flagged, ["topic", "partition", "offset"])
+def daily(both: DataFrame) -> DataFrame:
+    """Per topic and UTC day: records, parsed records, redeliveries, summed counts.
+
+    Input: ``parse_and_flag`` output.
+    """
     counted = F.col("job").isNotNull() & F.col("original_offset").isNull()
     return (
         both.groupBy("topic", utc_day(F.col("timestamp")).alias("day"))
@@ -128,9 +151,12 @@ def daily(parsed: DataFrame, flagged: DataFrame) -> DataFrame:
     )
 
 
-def recovery_rates(parsed: DataFrame, flagged: DataFrame) -> DataFrame:
-    """Per recovery job and UTC month: messages, recovered and unrecovered sums, share."""
-    both = parsed.join(flagged, ["topic", "partition", "offset"]).filter(
+def recovery_rates(flagged: DataFrame) -> DataFrame:
+    """Per recovery job and UTC month: messages, recovered and unrecovered sums, share.
+
+    Input: ``parse_and_flag`` output.
+    """
+    both = flagged.filter(
         F.col("job").isin("date_repair", "type_recovery") & F.col("original_offset").isNull()
     )
     out = both.groupBy("job", F.trunc(utc_day(F.col("timestamp")), "month").alias("month")).agg(
@@ -142,62 +168,75 @@ def recovery_rates(parsed: DataFrame, flagged: DataFrame) -> DataFrame:
     return out.withColumn("recovery_share", F.when(denom != 0, F.col("recovered") / denom))
 
 
-def reconstruct_runs(parsed: DataFrame, flagged: DataFrame, lookback_hours: int = RUN_LOOKBACK_HOURS) -> DataFrame:
+def reconstruct_runs(flagged: DataFrame, lookback_hours: int = RUN_LOOKBACK_HOURS) -> DataFrame:
     """Group parsed messages into chain runs and check that their counts agree.
 
-    A run starts at a date gate message; each later message of the other three
-    jobs belongs to the latest date gate message at or before it, within
-    ``lookback_hours``, and the first such message per job is the run's.
-    Redeliveries are left out.  ``counts_agree`` holds when the repair saw exactly
-    the date gate's rejects, the recovery exactly the type gate's rejects, and the
-    type gate no more rows than the date jobs let into raw.
+    A run starts at a date gate message; each message of the other three jobs
+    belongs to the latest date gate message at or before it (by timestamp, then
+    offset), provided that one is at most ``lookback_hours`` older, and the first
+    such message per job is the run's.  Redeliveries are left out.
+
+    The latest start is a running maximum in time order, computed in two levels
+    so no task holds the whole topic: within hour buckets, and across the small
+    table of per-bucket last starts.  ``counts_agree`` holds when the repair saw
+    exactly the date gate's rejects, the recovery exactly the type gate's rejects,
+    and the type gate no more rows than the date jobs let into raw.  Input:
+    ``parse_and_flag`` output.
     """
-    msgs = (
-        parsed.join(flagged, ["topic", "partition", "offset"])
-        .filter(F.col("job").isNotNull() & F.col("original_offset").isNull())
-        .withColumn("_hour", F.floor(F.unix_seconds("timestamp") / 3600))
-    )
-    starts = msgs.filter(F.col("job") == "date_gate").select(
-        F.col("topic").alias("s_topic"), F.col("partition").alias("s_partition"), F.col("offset").alias("s_offset"),
-        F.col("timestamp").alias("run_start"), F.col("passed").alias("date_accepted"), F.col("failed").alias("date_rejected"),
-        F.col("_hour").alias("s_hour"),
-    )
-    followers = msgs.filter(F.col("job") != "date_gate").withColumn(
-        "_probe", F.explode(F.sequence(F.col("_hour") - lookback_hours, F.col("_hour")))
-    )
-    cand = followers.join(starts, (followers["_probe"] == starts["s_hour"]) & (starts["run_start"] <= followers["timestamp"]))
-    cand = cand.filter(F.unix_seconds("timestamp") - F.unix_seconds("run_start") <= lookback_hours * 3600)
-    key = ["topic", "partition", "offset"]
-    linked = cand.groupBy(*key, "job", "timestamp", "passed", "failed").agg(
-        F.max_by(F.struct("s_topic", "s_partition", "s_offset"), F.struct("run_start", "s_offset")).alias("run")
-    )
-    firsts = linked.groupBy(F.col("run.s_topic").alias("s_topic"), F.col("run.s_partition").alias("s_partition"), F.col("run.s_offset").alias("s_offset"), "job").agg(
-        F.min_by(F.struct("passed", "failed"), F.struct("timestamp", "offset")).alias("c")
-    )
-    per_run = firsts.groupBy("s_topic", "s_partition", "s_offset").agg(
-        *[F.max(F.when(F.col("job") == j, F.col("c.passed"))).alias(f"{j}_passed") for j in ("date_repair", "type_gate", "type_recovery")],
-        *[F.max(F.when(F.col("job") == j, F.col("c.failed"))).alias(f"{j}_failed") for j in ("date_repair", "type_gate", "type_recovery")],
-    )
-    runs = starts.join(per_run, ["s_topic", "s_partition", "s_offset"], "left")
-    complete = F.col("type_recovery_passed").isNotNull() & F.col("type_gate_passed").isNotNull() & F.col("date_repair_passed").isNotNull()
+    msgs = flagged.filter(F.col("job").isNotNull() & F.col("original_offset").isNull()).select(
+        "topic", "partition", "offset", "timestamp", "job", "passed", "failed",
+        F.floor(F.unix_seconds("timestamp") / 3600).alias("_hour"),
+    )
+    is_start = F.col("job") == "date_gate"
+    start = F.when(
+        is_start,
+        F.struct(
+            F.col("timestamp").alias("ts"), F.col("offset").alias("o"), F.col("topic").alias("t"),
+            F.col("partition").alias("p"), F.col("passed").alias("a"), F.col("failed").alias("b"),
+        ),
+    )
+    keyed = msgs.withColumn("_start", start)
+    within = Window.partitionBy("_hour").orderBy("timestamp", F.desc(is_start.cast("int")), "offset").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    local = keyed.withColumn("_local", F.max("_start").over(within))
+    last_per_hour = keyed.groupBy("_hour").agg(F.max("_start").alias("_last"))
+    # One row per hour holding messages: small next to the messages themselves.
+    carry_w = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    carry = last_per_hour.withColumn("_carry", F.max("_last").over(carry_w)).select("_hour", "_carry")
+    assigned = local.join(carry, "_hour", "left").withColumn(
+        "run", F.coalesce(F.col("_local"), F.col("_carry"))
+    )
+    assigned = assigned.filter(
+        F.col("run").isNotNull()
+        & (F.unix_seconds("timestamp") - F.unix_seconds(F.col("run.ts")) <= lookback_hours * 3600)
+    )
+
+    def first_of(job: str, field: str):
+        return F.min_by(F.col(field), F.when(F.col("job") == job, F.struct("timestamp", "offset")))
+
+    runs = assigned.groupBy(
+        F.col("run.t").alias("topic"), F.col("run.p").alias("partition"), F.col("run.o").alias("offset"),
+        F.col("run.ts").alias("run_start"), F.col("run.a").alias("date_accepted"), F.col("run.b").alias("date_rejected"),
+    ).agg(
+        first_of("date_repair", "passed").alias("date_repaired"),
+        first_of("date_repair", "failed").alias("date_unrepaired"),
+        first_of("type_gate", "passed").alias("type_accepted"),
+        first_of("type_gate", "failed").alias("type_rejected"),
+        first_of("type_recovery", "passed").alias("type_recovered"),
+        first_of("type_recovery", "failed").alias("type_unrecovered"),
+        F.count_if(F.col("job") == "date_repair").alias("_n_repair"),
+        F.count_if(F.col("job") == "type_gate").alias("_n_type"),
+        F.count_if(F.col("job") == "type_recovery").alias("_n_recovery"),
+    )
+    complete = (F.col("_n_repair") > 0) & (F.col("_n_type") > 0) & (F.col("_n_recovery") > 0)
     agree = (
-        (F.col("date_repair_passed") + F.col("date_repair_failed") == F.col("date_rejected"))
-        & (F.col("type_recovery_passed") + F.col("type_recovery_failed") == F.col("type_gate_failed"))
-        & (F.col("type_gate_passed") + F.col("type_gate_failed") <= F.col("date_accepted") + F.col("date_repair_passed"))
+        (F.col("date_repaired") + F.col("date_unrepaired") == F.col("date_rejected"))
+        & (F.col("type_recovered") + F.col("type_unrecovered") == F.col("type_rejected"))
+        & (F.col("type_accepted") + F.col("type_rejected") <= F.col("date_accepted") + F.col("date_repaired"))
     )
     return runs.select(
-        F.col("s_topic").alias("topic"),
-        F.col("s_partition").alias("partition"),
-        F.col("s_offset").alias("offset"),
-        "run_start",
-        "date_accepted",
-        "date_rejected",
-        F.col("date_repair_passed").alias("date_repaired"),
-        F.col("date_repair_failed").alias("date_unrepaired"),
-        F.col("type_gate_passed").alias("type_accepted"),
-        F.col("type_gate_failed").alias("type_rejected"),
-        F.col("type_recovery_passed").alias("type_recovered"),
-        F.col("type_recovery_failed").alias("type_unrecovered"),
-        complete.alias("complete"),
-        F.coalesce(agree, F.lit(False)).alias("counts_agree"),
+        "topic", "partition", "offset", "run_start", "date_accepted", "date_rejected",
+        "date_repaired", "date_unrepaired", "type_accepted", "type_rejected", "type_recovered", "type_unrecovered",
+        complete.alias("complete"), F.coalesce(agree, F.lit(False)).alias("counts_agree"),
     )

@@ -24,7 +24,7 @@ from tollgate.schema import JOB_METRICS_SCHEMA, RECORD_COLUMNS, table_path
 from tollgate.session import new_workspace
 from tollgate.sources.landing import parse_landing, read_landing_folder, read_landing_lines
 from tollgate.sources.messages import MessageLog, decode_records
-from tollgate.sources.textfiles import read_delimited, write_delimited
+from tollgate.sources.textfiles import parse_lines, read_delimited, write_delimited
 from tollgate.sources.zones import Zone
 
 ZONE_COLUMNS = ["line_id", *RECORD_COLUMNS]
@@ -204,23 +204,22 @@ def preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
 
 
 def landing_file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per landed file: lines, skipped and malformed lines, and date gate verdicts."""
-    lines = landed_lines(spark, tables_dir)
-    skipped = lines.filter(strip_line(F.col("line")) == "").groupBy("path").agg(F.count(F.lit(1)).alias("skipped"))
-    parsed = parse_landing(lines.select("line_id", "line")).select("line_id", "malformed", "publicationDate")
-    tagged = DATE_GATE.tag(parsed).join(lines.select("line_id", "path"), "line_id")
-    verdicts = tagged.groupBy("path").agg(
-        *[F.count_if(F.col("outcome") == o).alias(o) for o in ("malformed", "accepted", "rejected", "unknown")]
-    )
-    totals = lines.groupBy("path").agg(F.count(F.lit(1)).alias("lines"))
-    return (
-        totals.join(skipped, "path", "left")
-        .join(verdicts, "path", "left")
-        .select(
-            "path",
-            "lines",
-            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("skipped", "malformed", "accepted", "rejected", "unknown")],
-        )
+    """Per landed file: lines, skipped and malformed lines, and date gate verdicts.
+
+    One scan and one partially aggregated shuffle: skipped lines are flagged and
+    the rest parsed and tagged in the same stage, keeping their path.
+    """
+    lines = landed_lines(spark, tables_dir).select("path", "line")
+    skipped = strip_line(F.col("line")) == ""
+    flagged = lines.withColumn("_skipped", skipped)
+    kept = parse_lines(flagged.filter(~F.col("_skipped")).select("path", "line"))
+    tagged = DATE_GATE.tag(kept).select("path", F.lit(False).alias("_skipped"), "outcome")
+    gone = flagged.filter(F.col("_skipped")).select("path", "_skipped", F.lit(None).cast("string").alias("outcome"))
+    both = tagged.unionByName(gone)
+    return both.groupBy("path").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("_skipped")).alias("skipped"),
+        *[F.count_if(F.col("outcome") == o).alias(o) for o in ("malformed", "accepted", "rejected", "unknown")],
     )
 
 

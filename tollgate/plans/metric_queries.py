@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tollgate.operators import metric_analysis as ma
 from tollgate.schema import TOPIC_RECORD_SCHEMA, table_path
+from tollgate.session import spread
 from tollgate.sources.messages import decode_records
 
 METRIC_TOPICS = ["test", "kafkatopic1"]
@@ -13,7 +14,7 @@ METRIC_TOPICS = ["test", "kafkatopic1"]
 def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The metrics topics in the broker's record layout (key and value as bytes)."""
     records = spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(table_path(tables_dir, "metric_log"))
-    return records.filter(F.col("topic").isin(METRIC_TOPICS))
+    return spread(records.filter(F.col("topic").isin(METRIC_TOPICS)))
 
 
 def metrics_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def metrics_latest_per_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def metrics_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ma.daily(metrics_parse(spark, tables_dir), ma.flag_redeliveries(topic_records(spark, tables_dir)))
+    return ma.daily(ma.parse_and_flag(topic_records(spark, tables_dir)))
 
 
 def metrics_late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,8 +43,8 @@ def metrics_late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def metrics_recovery_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ma.recovery_rates(metrics_parse(spark, tables_dir), ma.flag_redeliveries(topic_records(spark, tables_dir)))
+    return ma.recovery_rates(ma.parse_and_flag(topic_records(spark, tables_dir)))
 
 
 def metrics_run_reconstruct(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ma.reconstruct_runs(metrics_parse(spark, tables_dir), ma.flag_redeliveries(topic_records(spark, tables_dir)))
+    return ma.reconstruct_runs(ma.parse_and_flag(topic_records(spark, tables_dir)))
