@@ -9,7 +9,7 @@ from tollgate.operators.gate import classify_chain
 from tollgate.plans import flow_queries as fq
 from tollgate.plans.chain import run_chain
 from tollgate.plans.jobs import date_gate_job, finished_report
-from tollgate.plans.layout import FlowLayout
+from tollgate.plans.layout import FlowLayout, zone_sql
 from tollgate.plans.source_queries import master_of_source
 from tollgate.schema import RECORD_SCHEMA
 from tollgate.sources import fs
@@ -104,6 +104,14 @@ def test_stored_chain_zones_and_messages(spark, workdir):
     assert sorted((m.topic, m.key, m.value) for m in published) == sorted((t, "1", v) for t, v in MESSAGES.values())
 
 
+def test_sql_over_stored_zones(spark, workdir):
+    layout = FlowLayout(workdir)
+    run_chain(spark, layout, parse_landing(_edge_lines(spark)), "r1")
+    got = zone_sql(spark, layout, "SELECT r FROM master WHERE type RLIKE '-[0-9]{2}' ORDER BY r", ("master",))
+    assert [row.r for row in got.collect()] == [9, 13, 14, 17]
+    assert zone_sql(spark, layout, "SELECT count(*) AS n FROM raw").first().n == 18
+
+
 def test_replay_and_resume_keep_one_copy(spark, workdir):
     layout = FlowLayout(workdir)
     landed = parse_landing(_edge_lines(spark))

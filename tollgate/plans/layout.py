@@ -42,3 +42,13 @@ class FlowLayout:
     @property
     def messages_path(self) -> str:
         return f"{self.root}/_messages"
+
+
+def zone_sql(spark, layout: FlowLayout, sql_text: str, zones: tuple[str, ...] = tuple(ZONE_FORMATS)):
+    """Run ``sql_text`` over stored zones, each registered as a view named after it.
+
+    Views read the zones afresh from storage, so a query sees what the jobs wrote.
+    """
+    for name in zones:
+        layout.zone(name).read(spark).createOrReplaceTempView(name)
+    return spark.sql(sql_text)
