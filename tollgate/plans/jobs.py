@@ -14,6 +14,7 @@ with the same run id rewrites only that run's own sub-folders.
 """
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -86,30 +87,30 @@ def route(
 ) -> dict[str, int]:
     """Tag ``rows`` with ``gate`` and write each outcome to its zone.
 
-    ``routes`` maps an outcome to ``(zone, "create" | "append")``.  Returns the row
-    count of every routed outcome, observed during its write.
+    ``routes`` maps an outcome to ``(zone, "create" | "append")``.  The tagged rows
+    are persisted once; the outcome writes then run as concurrent Spark jobs, each
+    counting its rows with an ``Observation``.  Returns the count of every routed
+    outcome.  Any failed write raises after the others have finished.
     """
-    tagged = gate.tag(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    counts = {}
-    try:
-        # Creates go first so that a conflicting zone fails the job before any append.
-        ordered = sorted(routes.items(), key=lambda kv: kv[1][1] != "create")
-        for outcome, (zone, mode) in ordered:
-            obs = Observation(f"{gate.job}_{outcome}_{uuid.uuid4().hex}")
-            part = tagged.filter(F.col("outcome") == outcome).observe(obs, F.count(F.lit(1)).alias("n"))
-            getattr(zone, mode)(spark, part, run_id, gate.job)
-            counts[outcome] = int(obs.get["n"])
-    finally:
-        tagged.unpersist()
-    return counts
-
-
-def _check_creates(spark: SparkSession, routes: dict, run_id: str) -> None:
     for zone, mode in routes.values():
         if mode == "create":
             others = zone.other_runs(spark, run_id)
             if others:
                 raise ZoneConflictError(f"zone {zone.name} at {zone.root} holds other data: {others}")
+    tagged = gate.tag(rows).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def write(outcome: str, zone, mode: str) -> int:
+        obs = Observation(f"{gate.job}_{outcome}_{uuid.uuid4().hex}")
+        part = tagged.filter(F.col("outcome") == outcome).observe(obs, F.count(F.lit(1)).alias("n"))
+        zone.append(spark, part, run_id, gate.job)
+        return int(obs.get["n"])
+
+    try:
+        with ThreadPoolExecutor(max_workers=len(routes)) as pool:
+            futures = {o: pool.submit(write, o, z, m) for o, (z, m) in routes.items()}
+        return {o: f.result() for o, f in futures.items()}
+    finally:
+        tagged.unpersist()
 
 
 def _with_line_id(df: DataFrame) -> DataFrame:
@@ -134,7 +135,6 @@ def date_gate_job(
         "unknown": (layout.zone("date_unknown"), "create"),
         "malformed": (layout.zone("malformed"), "create"),
     }
-    _check_creates(spark, routes, run_id)
     counts = route(spark, DATE_GATE, _with_line_id(landed), routes, run_id)
     total = sum(counts.values())
     report = JobReport(run_id, DATE_GATE.job, total, counts["accepted"], counts["rejected"], counts["unknown"], counts["malformed"])
@@ -154,7 +154,6 @@ def date_repair_job(spark: SparkSession, layout: FlowLayout, run_id: str, log: M
         "repaired": (layout.zone("raw"), "append"),
         "dead": (layout.zone("date_dead_letter"), "create"),
     }
-    _check_creates(spark, routes, run_id)
     quarantine = layout.zone("date_quarantine").read(spark)
     counts = route(spark, DATE_REPAIR, quarantine, routes, run_id)
     total = counts["repaired"] + counts["dead"]
@@ -172,7 +171,6 @@ def type_gate_job(spark: SparkSession, layout: FlowLayout, run_id: str, log: Mes
         "rejected": (layout.zone("type_quarantine"), "create"),
         "unknown": (layout.zone("type_unknown"), "create"),
     }
-    _check_creates(spark, routes, run_id)
     raw = layout.zone("raw").read(spark)
     counts = route(spark, TYPE_GATE, raw, routes, run_id)
     total = sum(counts.values())
@@ -193,7 +191,6 @@ def type_recovery_job(spark: SparkSession, layout: FlowLayout, run_id: str, log:
         "recovered": (layout.zone("master"), "append"),
         "unrecovered": (layout.zone("type_dead_letter"), "create"),
     }
-    _check_creates(spark, routes, run_id)
     quarantine = layout.zone("type_quarantine").read(spark)
     counts = route(spark, TYPE_RECOVERY, quarantine, routes, run_id)
     total = counts["recovered"] + counts["unrecovered"]
