@@ -1,4 +1,4 @@
-"""A plain-Python statement of the landing line format, used as the tests' reference."""
+"""A plain-Python statement of the landing line format, for the tests to compare with."""
 
 import re
 

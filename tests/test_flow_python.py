@@ -39,7 +39,7 @@ def _fate(values):
 
 
 @pytest.fixture(scope="module")
-def reference():
+def python_chain():
     table = pq.read_table(f"{tables_dir('odd')}/landing_lines.parquet").to_pylist()
     lines = []
     for row in table:
@@ -56,14 +56,14 @@ def reference():
     return lines
 
 
-def test_row_lineage(spark, reference):
-    want = [(row["line_id"], f[0], f[2], f[3]) for row, f in reference if f]
+def test_row_lineage(spark, python_chain):
+    want = [(row["line_id"], f[0], f[2], f[3]) for row, f in python_chain if f]
     assert normalized(fq.row_lineage(spark, tables_dir("odd")).collect()) == normalized(want)
 
 
-def test_job_chain_master(spark, reference):
+def test_job_chain_master(spark, python_chain):
     want = []
-    for row, f in reference:
+    for row, f in python_chain:
         if f and f[0] == "master":
             values = list(f[4])
             values[8] = f[1]
@@ -71,9 +71,9 @@ def test_job_chain_master(spark, reference):
     assert normalized(fq.job_chain(spark, tables_dir("odd")).collect()) == normalized(want)
 
 
-def test_dead_letter_report(spark, reference):
+def test_dead_letter_report(spark, python_chain):
     want = []
-    for row, f in reference:
+    for row, f in python_chain:
         if f and f[0] == "date_dead_letter":
             want.append((row["line_id"], "date", f[1]))
         elif f and f[0] == "type_dead_letter":
@@ -81,9 +81,9 @@ def test_dead_letter_report(spark, reference):
     assert normalized(fq.dead_letter_report(spark, tables_dir("odd")).collect()) == normalized(want)
 
 
-def test_master_dedup(spark, reference):
+def test_master_dedup(spark, python_chain):
     copies = Counter()
-    for _, f in reference:
+    for _, f in python_chain:
         if f and f[0] == "master":
             values = list(f[4])
             values[8] = f[1]
@@ -92,9 +92,9 @@ def test_master_dedup(spark, reference):
     assert normalized(fq.master_dedup(spark, tables_dir("odd")).collect()) == normalized(want)
 
 
-def test_landing_file_stats(spark, reference):
+def test_landing_file_stats(spark, python_chain):
     stats = defaultdict(Counter)
-    for row, f in reference:
+    for row, f in python_chain:
         s = stats[row["path"]]
         s["lines"] += 1
         if f is None:
@@ -111,18 +111,18 @@ def test_landing_file_stats(spark, reference):
     assert normalized(fq.landing_file_stats(spark, tables_dir("odd")).collect()) == normalized(want)
 
 
-def test_preview(spark, reference):
+def test_preview(spark, python_chain):
     rejected = sorted(
         (row["line_id"], *f[4])
-        for row, f in reference
+        for row, f in python_chain
         if f and f[0] != "malformed" and f[4][8] is not None and not DATE_OK.search(f[4][8])
     )
     assert normalized(fq.preview(spark, tables_dir("odd")).collect()) == normalized(rejected[:20])
 
 
-def test_duplicate_landing_lines(spark, reference):
+def test_duplicate_landing_lines(spark, python_chain):
     copies, files = Counter(), defaultdict(set)
-    for row, _ in reference:
+    for row, _ in python_chain:
         if row["line"] != "":
             copies[row["line"]] += 1
             files[row["line"]].add(row["path"])
@@ -130,8 +130,8 @@ def test_duplicate_landing_lines(spark, reference):
     assert normalized(fq.duplicate_landing_lines(spark, tables_dir("odd")).collect()) == normalized(want)
 
 
-def test_outcome_tally(spark, reference):
-    fates = [f for _, f in reference if f]
+def test_outcome_tally(spark, python_chain):
+    fates = [f for _, f in python_chain if f]
     date_acc = sum(1 for f in fates if f[0] != "malformed" and f[4][8] is not None and DATE_OK.search(f[4][8]))
     malformed = sum(1 for f in fates if f[0] == "malformed")
     unknown = sum(1 for f in fates if f[0] == "date_unknown")

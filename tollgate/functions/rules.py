@@ -2,7 +2,7 @@
 
 Every rule is an unanchored, case-sensitive Java regex search (``rlike``), so a
 NULL input gives a NULL verdict.  The patterns are kept exactly as the feed's
-quality checks define them; their quirks are part of the contract:
+quality checks define them; their quirks are part of the feed's behaviour:
 
 * the date rule checks shape and midnight only, not calendar validity;
 * the type rule is a deny-list: a match means the value is bad;
