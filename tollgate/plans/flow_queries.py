@@ -31,6 +31,7 @@ ZONE_COLUMNS = ["line_id", *RECORD_COLUMNS]
 
 
 def landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed-lines table of the folder."""
     return read_landing_lines(spark, table_path(tables_dir, "landing_lines"))
 
 

@@ -84,46 +84,57 @@ def count_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def count_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rule (date, type): rows passed, non-NULL rows failed, NULL rows."""
     return profiles.count_outcomes(source_records(spark, tables_dir))
 
 
 def count_remainder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows the date rule does not keep, those the repair recovers, and the remainder."""
     return profiles.count_remainder(source_records(spark, tables_dir))
 
 
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULLs and empty strings per column, with the row count."""
     return profiles.null_profile(source_records(spark, tables_dir))
 
 
 def duplicate_source_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Source rows stored two or more times, with their copies."""
     return profiles.duplicate_rows(source_records(spark, tables_dir))
 
 
 def date_shape_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per digit shape of the publication date: rows and their date gate and repair verdicts."""
     return profiles.date_shape_profile(source_records(spark, tables_dir))
 
 
 def type_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per distinct type: rows, type gate verdict, whether recovery readmits it."""
     return profiles.type_value_profile(source_records(spark, tables_dir))
 
 
 def date_pass_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per period year: rows, direct and repaired date passes, NULL dates, pass share."""
     return profiles.date_pass_by_period(source_records(spark, tables_dir))
 
 
 def approx_distinct_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct non-NULL values per column (counted exactly)."""
     return profiles.distinct_values(source_records(spark, tables_dir))
 
 
 def reporter_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reporter codes spelled two or more ways, with the sorted spellings."""
     return reporters.name_conflicts(source_records(spark, tables_dir))
 
 
 def topk_reporters_by_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten reporters with the most date-rejected rows."""
     return reporters.top_rejecting_reporters(source_records(spark, tables_dir))
 
 
 def approx_heavy_reporters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reporters holding at least five percent of the rows, with their counts."""
     return reporters.heavy_reporters(source_records(spark, tables_dir))
 
 
@@ -138,22 +149,27 @@ def master_of_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reporter_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reporter: rows and where they end after the whole chain."""
     return reporters.chain_fate(classified_source(spark, tables_dir))
 
 
 def period_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Availability matrix of master: data sets, classifications, last publication day."""
     return reporters.availability(master_of_source(spark, tables_dir))
 
 
 def late_publications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Master rows published five or more years after their period."""
     return reporters.late_publications(master_of_source(spark, tables_dir))
 
 
 def reporter_period_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annual periods missing from master between a reporter's first and last year."""
     return reporters.annual_gaps(master_of_source(spark, tables_dir))
 
 
 def approx_total_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of detail-record counts in master."""
     return reporters.quantiles(master_of_source(spark, tables_dir), "TotalRecords")
 
 
