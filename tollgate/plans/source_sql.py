@@ -259,3 +259,19 @@ SELECT (SELECT count(*) FROM ({DATE_ACCEPT_SQL})) AS before,
 """
 
 SOURCE_TABLE_SQL = f"SELECT {_COLS} FROM trade_records"
+
+# Each source row as the export writes it: headerless, comma-separated, quoted where needed.
+JOB_EXTRACT_SQL = "SELECT " + " || ',' || ".join(
+    [
+        'CASE WHEN "type" IS NULL THEN \'\' WHEN "type" = \'\' OR contains("type", \',\') OR contains("type", \'"\') OR contains("type", chr(13)) OR contains("type", chr(10)) THEN \'"\' || replace("type", \'"\', \'""\') || \'"\' ELSE "type" END',
+        'CASE WHEN "freq" IS NULL THEN \'\' WHEN "freq" = \'\' OR contains("freq", \',\') OR contains("freq", \'"\') OR contains("freq", chr(13)) OR contains("freq", chr(10)) THEN \'"\' || replace("freq", \'"\', \'""\') || \'"\' ELSE "freq" END',
+        'CASE WHEN "px" IS NULL THEN \'\' WHEN "px" = \'\' OR contains("px", \',\') OR contains("px", \'"\') OR contains("px", chr(13)) OR contains("px", chr(10)) THEN \'"\' || replace("px", \'"\', \'""\') || \'"\' ELSE "px" END',
+        'coalesce(CAST("r" AS VARCHAR), \'\')',
+        'CASE WHEN "rDesc" IS NULL THEN \'\' WHEN "rDesc" = \'\' OR contains("rDesc", \',\') OR contains("rDesc", \'"\') OR contains("rDesc", chr(13)) OR contains("rDesc", chr(10)) THEN \'"\' || replace("rDesc", \'"\', \'""\') || \'"\' ELSE "rDesc" END',
+        'coalesce(CAST("ps" AS VARCHAR), \'\')',
+        'coalesce(CAST("TotalRecords" AS VARCHAR), \'\')',
+        'coalesce(CAST("isOriginal" AS VARCHAR), \'\')',
+        'CASE WHEN "publicationDate" IS NULL THEN \'\' WHEN "publicationDate" = \'\' OR contains("publicationDate", \',\') OR contains("publicationDate", \'"\') OR contains("publicationDate", chr(13)) OR contains("publicationDate", chr(10)) THEN \'"\' || replace("publicationDate", \'"\', \'""\') || \'"\' ELSE "publicationDate" END',
+        'coalesce(CAST("isPartnerDetail" AS VARCHAR), \'\')',
+    ]
+) + " AS line FROM trade_records"
