@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tollgate.functions import messages
 from tollgate.operators.gate import DATE_GATE, DATE_REPAIR, TYPE_GATE, TYPE_RECOVERY, Gate
 from tollgate.plans.layout import FlowLayout
-from tollgate.schema import JOB_METRICS_SCHEMA, ZONE_SCHEMA
+from tollgate.schema import JOB_METRICS_SCHEMA
 from tollgate.sources import fs
 from tollgate.sources.messages import MessageLog
 from tollgate.sources.textfiles import write_delimited
@@ -78,37 +78,47 @@ def finish(spark: SparkSession, layout: FlowLayout, report: JobReport, log: Mess
     return report
 
 
-def route(
-    spark: SparkSession,
-    gate: Gate,
-    rows: DataFrame,
-    routes: dict,
-    run_id: str,
+def write_outcomes(
+    spark: SparkSession, tagged: DataFrame, outcome_col: str, routes: dict, run_id: str, job: str
 ) -> dict[str, int]:
-    """Tag ``rows`` with ``gate`` and write each outcome to its zone.
+    """Write the rows of each outcome of ``tagged`` to its zone, as concurrent Spark jobs.
 
-    ``routes`` maps an outcome to ``(zone, "create" | "append")``.  The tagged rows
-    are persisted once; the outcome writes then run as concurrent Spark jobs, each
-    counting its rows with an ``Observation``.  Returns the count of every routed
-    outcome.  Any failed write raises after the others have finished.
+    ``routes`` maps an outcome to ``(zone, "create" | "append")``; creates refuse
+    a zone holding another run's data before anything is written.  ``tagged``
+    should be persisted by the caller.  Returns each outcome's row count,
+    observed during its write.  Any failed write raises once the others finish.
     """
     for zone, mode in routes.values():
         if mode == "create":
             others = zone.other_runs(spark, run_id)
             if others:
                 raise ZoneConflictError(f"zone {zone.name} at {zone.root} holds other data: {others}")
-    tagged = gate.tag(rows).persist(StorageLevel.MEMORY_AND_DISK)
 
-    def write(outcome: str, zone, mode: str) -> int:
-        obs = Observation(f"{gate.job}_{outcome}_{uuid.uuid4().hex}")
-        part = tagged.filter(F.col("outcome") == outcome).observe(obs, F.count(F.lit(1)).alias("n"))
-        zone.append(spark, part, run_id, gate.job)
+    def write(outcome: str, zone) -> int:
+        obs = Observation(f"{job}_{outcome}_{uuid.uuid4().hex}")
+        part = tagged.filter(F.col(outcome_col) == outcome).observe(obs, F.count(F.lit(1)).alias("n"))
+        zone.append(spark, part, run_id, job)
         return int(obs.get["n"])
 
+    with ThreadPoolExecutor(max_workers=len(routes)) as pool:
+        futures = {o: pool.submit(write, o, z) for o, (z, _) in routes.items()}
+    return {o: f.result() for o, f in futures.items()}
+
+
+def route(
+    spark: SparkSession,
+    gate: Gate,
+    rows: DataFrame,
+    routes: dict,
+    run_id: str,
+) -> dict[str, int]:
+    """Tag ``rows`` with ``gate`` and write each outcome to its zone.
+
+    The tagged rows are persisted once and every outcome write reads them.
+    """
+    tagged = gate.tag(rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        with ThreadPoolExecutor(max_workers=len(routes)) as pool:
-            futures = {o: pool.submit(write, o, z, m) for o, (z, m) in routes.items()}
-        return {o: f.result() for o, f in futures.items()}
+        return write_outcomes(spark, tagged, "outcome", routes, run_id, gate.job)
     finally:
         tagged.unpersist()
 
@@ -221,15 +231,3 @@ def extract_job(
     write_delimited(source.select(*[f.name for f in landing.schema.fields]), path, sep=sep, n_files=n_files, mode="overwrite")
     return path
 
-
-__all__ = [
-    "JobReport",
-    "ZONE_SCHEMA",
-    "date_gate_job",
-    "date_repair_job",
-    "extract_job",
-    "finished_report",
-    "route",
-    "type_gate_job",
-    "type_recovery_job",
-]

@@ -6,17 +6,15 @@ whole files per micro-batch.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tollgate.functions import messages
 from tollgate.operators.gate import DATE_GATE, classify_chain
-from tollgate.plans.jobs import route
+from tollgate.plans.jobs import route, write_outcomes
 from tollgate.plans.layout import FlowLayout
 from tollgate.schema import LANDING_LINE_SCHEMA
 from tollgate.sources.landing import PARSED_COLUMNS, parse_landing
 from tollgate.sources.messages import MessageLog
-from tollgate.sources.zones import Zone
 
 # Where each final zone of the chain lives in the flow layout.
 _CHAIN_ZONES = {
@@ -99,13 +97,10 @@ def start_chain(
     one projection and every final zone receives its rows under the batch id.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
         classified = classify_chain(parse_landing(batch)).persist()
         try:
-            for final_zone, zone_name in _CHAIN_ZONES.items():
-                zone: Zone = layout.zone(zone_name)
-                rows = classified.filter(F.col("final_zone") == final_zone)
-                zone.append(session, rows, f"batch-{batch_id}", "chain")
+            routes = {zone: (layout.zone(name), "append") for zone, name in _CHAIN_ZONES.items()}
+            write_outcomes(batch.sparkSession, classified, "final_zone", routes, f"batch-{batch_id}", "chain")
         finally:
             classified.unpersist()
 
