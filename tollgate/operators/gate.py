@@ -87,10 +87,11 @@ def classify_chain(df: DataFrame) -> DataFrame:
     pd = F.col(DATE_COLUMN)
     typ = F.col(TYPE_COLUMN)
     malformed = F.col("malformed") if "malformed" in df.columns else F.lit(False)
-    rewritten = rules.date_rewrite(pd)
     date_gate = F.when(malformed, MALFORMED).when(pd.isNull(), UNKNOWN).when(rules.date_ok(pd), ACCEPTED).otherwise(REJECTED)
-    tagged = df.withColumn("date_gate", date_gate).withColumn("_rewritten", rewritten)
+    tagged = df.withColumn("date_gate", date_gate)
     g = F.col("date_gate")
+    # Only rejected dates reach the repair, so only they are rewritten.
+    tagged = tagged.withColumn("_rewritten", F.when(g == REJECTED, rules.date_rewrite(pd)))
     date_repair = F.when(g == REJECTED, F.when(rules.date_ok(F.col("_rewritten")), "repaired").otherwise("dead"))
     tagged = tagged.withColumn("date_repair", date_repair)
     in_raw = (g == ACCEPTED) | (F.col("date_repair") == "repaired")
