@@ -99,3 +99,35 @@ def test_job_extract_lines_parse_back(spark):
 
 def test_landing_schema_declared():
     assert [f.name for f in LANDING_LINE_SCHEMA.fields] == ["line_id", "path", "line_no", "line"]
+
+
+def test_text_quarantine_sink_refuses_data_but_fills_empty_folder(spark, workdir):
+    import os
+
+    from tollgate.plans import sinks
+
+    rows = sq.source_records(spark, tables_dir("odd")).limit(50)
+    empty = f"{workdir}/empty"
+    os.makedirs(empty)
+    sinks.write_text_quarantine(spark, rows, empty)
+    first = normalized(sinks.read_text_quarantine(spark, empty).collect())
+    assert len(first) == 50
+    with pytest.raises(sinks.TargetNotEmptyError):
+        sinks.write_text_quarantine(spark, rows, empty)
+    assert normalized(sinks.read_text_quarantine(spark, empty).collect()) == first
+
+
+def test_dataset_create_fails_on_existing_path(spark, workdir):
+    from tollgate.plans import sinks
+
+    rows = sq.source_records(spark, tables_dir("odd")).limit(10)
+    for fmt in ("avro", "parquet"):
+        path = f"{workdir}/{fmt}"
+        sinks.create_dataset(spark, rows, path, fmt)
+        with pytest.raises(Exception):
+            sinks.create_dataset(spark, rows, path, fmt)
+        assert sinks.read_dataset(spark, path, fmt).count() == 10
+        empty_path = f"{workdir}/{fmt}_empty"
+        sinks.create_dataset(spark, rows.limit(0), empty_path, fmt)
+        back = sinks.read_dataset(spark, empty_path, fmt)
+        assert back.count() == 0 and back.columns == rows.columns

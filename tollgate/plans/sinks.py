@@ -13,9 +13,20 @@ from tollgate.sources import fs
 from tollgate.sources.textfiles import read_delimited, write_delimited
 
 
-def write_text_quarantine(df: DataFrame, path: str) -> None:
-    """Headerless comma-separated text; fails if ``path`` exists and leaves it untouched."""
-    write_delimited(df.select(*RECORD_COLUMNS), path, mode="errorifexists")
+class TargetNotEmptyError(RuntimeError):
+    """The target folder already holds data."""
+
+
+def write_text_quarantine(spark: SparkSession, df: DataFrame, path: str) -> None:
+    """Headerless comma-separated text into a new or empty folder.
+
+    A folder that already holds data makes the write fail and stays untouched; an
+    existing empty folder receives the files without being removed first.
+    """
+    if fs.holds_data(spark, path):
+        raise TargetNotEmptyError(f"{path} already holds data")
+    mode = "append" if fs.exists(spark, path) else "errorifexists"
+    write_delimited(df.select(*RECORD_COLUMNS), path, mode=mode)
 
 
 def read_text_quarantine(spark: SparkSession, path: str) -> DataFrame:

@@ -176,7 +176,7 @@ def approx_total_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the date-rejected rows as a text quarantine and read it back."""
     path = f"{new_workspace(spark, 'csv_write')}/date_quarantine"
-    sinks.write_text_quarantine(_date_rejected(source_records(spark, tables_dir)), path)
+    sinks.write_text_quarantine(spark, _date_rejected(source_records(spark, tables_dir)), path)
     return sinks.read_text_quarantine(spark, path)
 
 
