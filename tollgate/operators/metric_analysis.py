@@ -4,12 +4,13 @@ Topic partitions can be very large and a retrying producer can repeat one
 message many times, so no step here puts a whole topic partition or a whole
 group of equal messages into one task:
 
-* redeliveries are found with a range window over time buckets (each record is
-  also copied as context into the neighbouring bucket when it lies within the
-  tolerance of the border), so a group of equal messages splits by time;
+* redeliveries are found with a range window over one-minute buckets (each
+  record is also copied as context into the neighbouring bucket when it lies
+  within the tolerance of the border), so a group of equal messages splits by
+  time;
 * late records use a two-level prefix maximum: per offset chunk, then across
   chunk summaries;
-* runs are linked by an as-of join over hour buckets with a bounded look-back.
+* runs are linked by a running maximum over range-partitioned time slices.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tollgate.functions import messages
 
 REDELIVERY_TOLERANCE_MS = 10_000
-_TIME_BUCKET_MS = 3_600_000
+_TIME_BUCKET_MS = 60_000
 _OFFSET_CHUNK = 1 << 16
 RUN_LOOKBACK_HOURS = 24
 
@@ -177,34 +178,35 @@ def reconstruct_runs(flagged: DataFrame, lookback_hours: int = RUN_LOOKBACK_HOUR
     such message per job is the run's.  Redeliveries are left out.
 
     The latest start is a running maximum in time order, computed in two levels
-    so no task holds the whole topic: within hour buckets, and across the small
-    table of per-bucket last starts.  ``counts_agree`` holds when the repair saw
+    so no task holds the whole topic: within range-partitioned time slices, and
+    across the small table of per-slice last starts.  ``counts_agree`` holds when the repair saw
     exactly the date gate's rejects, the recovery exactly the type gate's rejects,
     and the type gate no more rows than the date jobs let into raw.  Input:
     ``parse_and_flag`` output.
     """
     msgs = flagged.filter(F.col("job").isNotNull() & F.col("original_offset").isNull()).select(
         "topic", "partition", "offset", "timestamp", "job", "passed", "failed",
-        F.floor(F.unix_seconds("timestamp") / 3600).alias("_hour"),
+        (F.col("job") == "date_gate").cast("int").alias("_is_start"),
     )
-    is_start = F.col("job") == "date_gate"
     start = F.when(
-        is_start,
+        F.col("_is_start") == 1,
         F.struct(
             F.col("timestamp").alias("ts"), F.col("offset").alias("o"), F.col("topic").alias("t"),
             F.col("partition").alias("p"), F.col("passed").alias("a"), F.col("failed").alias("b"),
         ),
     )
-    keyed = msgs.withColumn("_start", start)
-    within = Window.partitionBy("_hour").orderBy("timestamp", F.desc(is_start.cast("int")), "offset").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    local = keyed.withColumn("_local", F.max("_start").over(within))
-    last_per_hour = keyed.groupBy("_hour").agg(F.max("_start").alias("_last"))
-    # One row per hour holding messages: small next to the messages themselves.
-    carry_w = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    carry = last_per_hour.withColumn("_carry", F.max("_last").over(carry_w)).select("_hour", "_carry")
-    assigned = local.join(carry, "_hour", "left").withColumn(
+    # Range partitioning on the time order gives equal-sized, ordered slices
+    # whatever the time distribution; each slice scans its own rows in order.
+    order = [F.col("timestamp"), F.col("_is_start").desc(), F.col("offset"), F.col("topic"), F.col("partition")]
+    n = int(flagged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = msgs.withColumn("_start", start).repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id())
+    within = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = sliced.withColumn("_local", F.max("_start").over(within))
+    last_per_slice = sliced.groupBy("_slice").agg(F.max("_start").alias("_last"))
+    # One row per slice: bounded by the number of slices, not by the data.
+    carry_w = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carry = last_per_slice.withColumn("_carry", F.max("_last").over(carry_w)).select("_slice", "_carry")
+    assigned = local.join(F.broadcast(carry), "_slice", "left").withColumn(
         "run", F.coalesce(F.col("_local"), F.col("_carry"))
     )
     assigned = assigned.filter(
