@@ -50,6 +50,7 @@ CASES = [
     (mq.metrics_late_records, msql.METRICS_LATE_RECORDS_SQL),
     (mq.metrics_daily, msql.METRICS_DAILY_SQL),
     (mq.metrics_recovery_rates, msql.METRICS_RECOVERY_RATES_SQL),
+    (mq.metrics_run_reconstruct, msql.METRICS_RUN_RECONSTRUCT_SQL),
 ]
 
 

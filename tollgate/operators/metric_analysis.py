@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollgate.functions import messages
+from tollgate.session import shared_dir
 
 REDELIVERY_TOLERANCE_MS = 10_000
 _TIME_BUCKET_MS = 60_000
@@ -200,6 +201,10 @@ def reconstruct_runs(flagged: DataFrame, lookback_hours: int = RUN_LOOKBACK_HOUR
     order = [F.col("timestamp"), F.col("_is_start").desc(), F.col("offset"), F.col("topic"), F.col("partition")]
     n = int(flagged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sliced = msgs.withColumn("_start", start).repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id())
+    # Range bounds come from sampling, so two computations could slice differently;
+    # a reliable checkpoint in the shared folder fixes one slicing for both uses.
+    shared_dir(flagged.sparkSession)
+    sliced = sliced.checkpoint()
     within = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = sliced.withColumn("_local", F.max("_start").over(within))
     last_per_slice = sliced.groupBy("_slice").agg(F.max("_start").alias("_last"))

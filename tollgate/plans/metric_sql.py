@@ -87,3 +87,41 @@ STREAM_METRICS_TALLY_SQL = f"""
 SELECT topic, job, count(*) AS messages, sum(passed) AS passed_sum, sum(failed) AS failed_sum
 FROM ({_FLAGGED}) WHERE NOT redelivered GROUP BY 1, 2
 """
+
+# Chain runs: each non-redelivered message of the three later jobs belongs to the
+# latest date-gate message at or before it (timestamp, then offset) within 24 hours;
+# the first message of each job per run counts.
+METRICS_RUN_RECONSTRUCT_SQL = f"""
+WITH m AS (
+  SELECT * FROM ({_FLAGGED}) WHERE job IS NOT NULL AND NOT redelivered
+), o AS (
+  SELECT *, max(CASE WHEN job = 'date_gate' THEN {{'ts': "timestamp", 'o': "offset", 't': topic, 'p': "partition",
+                                                   'a': passed, 'b': failed}} END)
+              OVER (ORDER BY "timestamp", (job = 'date_gate') DESC, "offset", topic, "partition"
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM m
+), a AS (
+  SELECT * FROM o WHERE run IS NOT NULL AND epoch("timestamp") - epoch(run.ts) <= 24 * 3600
+), f AS (
+  SELECT run, job, arg_min(passed, ("timestamp", "offset")) AS passed, arg_min(failed, ("timestamp", "offset")) AS failed
+  FROM a GROUP BY run, job
+), r AS (
+  SELECT run,
+         max(passed) FILTER (WHERE job = 'date_repair') AS date_repaired,
+         max(failed) FILTER (WHERE job = 'date_repair') AS date_unrepaired,
+         max(passed) FILTER (WHERE job = 'type_gate') AS type_accepted,
+         max(failed) FILTER (WHERE job = 'type_gate') AS type_rejected,
+         max(passed) FILTER (WHERE job = 'type_recovery') AS type_recovered,
+         max(failed) FILTER (WHERE job = 'type_recovery') AS type_unrecovered,
+         count(*) FILTER (WHERE job <> 'date_gate') = 3 AS complete
+  FROM f GROUP BY run
+)
+SELECT run.t AS topic, run.p AS "partition", run.o AS "offset", run.ts AS run_start,
+       run.a AS date_accepted, run.b AS date_rejected,
+       date_repaired, date_unrepaired, type_accepted, type_rejected, type_recovered, type_unrecovered,
+       complete,
+       coalesce(date_repaired + date_unrepaired = run.b
+                AND type_recovered + type_unrecovered = type_rejected
+                AND type_accepted + type_rejected <= run.a + date_repaired, FALSE) AS counts_agree
+FROM r
+"""
