@@ -5,8 +5,8 @@ Every job follows the same plan:
 1. skip if the run already holds this job's completion row;
 2. tag its input with the gate (one projection, no shuffle);
 3. persist the tagged rows so that each outcome's write reuses one scan;
-4. write each outcome to its zone, counting it with an ``Observation`` on the
-   write itself (no extra pass);
+4. write each outcome to its zone as concurrent Spark jobs, counting each with
+   an ``Observation`` on the write itself (no extra pass);
 5. publish the job's message, then write the completion row with the counts.
 
 A job that fails in a write raises before anything is published, and a replay
@@ -69,6 +69,11 @@ def finished_report(spark: SparkSession, layout: FlowLayout, run_id: str, job: s
 
 
 def finish(spark: SparkSession, layout: FlowLayout, report: JobReport, log: MessageLog | None) -> JobReport:
+    """Publish the job's message, then write its completion row.
+
+    The row goes last: a stop between the two leaves the job unfinished, so a
+    replay publishes again (at least once) rather than never.
+    """
     if log is not None:
         log.publish(spark, report.topic, messages.MESSAGE_KEY, report.message)
     row = (report.run_id, report.job, report.total, report.accepted, report.rejected, report.unknown, report.malformed)
