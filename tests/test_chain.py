@@ -102,6 +102,7 @@ def test_stored_chain_zones_and_messages(spark, workdir):
     assert dead5.publicationDate == "2016-03-04T10:30:00"
     published = decode_records(MessageLog(path=layout.messages_path).read(spark)).collect()
     assert sorted((m.topic, m.key, m.value) for m in published) == sorted((t, "1", v) for t, v in MESSAGES.values())
+    assert sorted((m.topic, m.offset) for m in published) == [("kafkatopic1", 0), ("kafkatopic1", 1), ("test", 0), ("test", 1)]
 
 
 def test_sql_over_stored_zones(spark, workdir):

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.schema import TOPIC_RECORD_SCHEMA
+from tollgate.sources import fs
 
 
 class MessageLog:
@@ -35,7 +36,9 @@ class MessageLog:
             )
             return
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        row = (key.encode("utf-8"), value.encode("utf-8"), topic, 0, None, now, 0)
+        # The log has one partition per topic; offsets number its records.
+        offset = self.read(spark, [topic]).count() if fs.exists(spark, self.path) else 0
+        row = (key.encode("utf-8"), value.encode("utf-8"), topic, 0, offset, now, 0)
         spark.createDataFrame([row], TOPIC_RECORD_SCHEMA).write.mode("append").parquet(self.path)
 
     def read(self, spark: SparkSession, topics: list[str] | None = None) -> DataFrame:
