@@ -202,3 +202,19 @@ def test_encode_line_quotes(spark):
         F.concat_ws(",", *[encode_field(F.col(c), df.schema[c].dataType) for c in df.columns]).alias("l")
     ).first().l
     assert line == '"a,b",,"q""",1'
+
+
+def test_published_messages_parse_back_to_the_job_counts(spark, workdir):
+    from tollgate.operators import metric_analysis as ma
+
+    layout = FlowLayout(workdir)
+    reports = run_chain(spark, layout, parse_landing(_edge_lines(spark)), "r1")
+    records = MessageLog(path=layout.messages_path).read(spark)
+    parsed = {r.job: (r.passed, r.failed) for r in ma.parse_records(decode_records(records)).collect()}
+    assert parsed["date_gate"] == (reports["date_gate"].accepted, reports["date_gate"].rejected)
+    assert parsed["date_repair"] == (4, 3)
+    assert parsed["type_gate"] == (8, 9)
+    assert parsed["type_recovery"] == (4, 5)
+    assert ma.redeliveries(records).count() == 0
+    runs = ma.reconstruct_runs(ma.parse_and_flag(records)).collect()
+    assert len(runs) == 1 and runs[0].complete and runs[0].counts_agree
