@@ -150,9 +150,12 @@ def outcome_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zone_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row counts of every stored zone after a chain run, plus the landed lines."""
+    """Row counts of every stored zone after a chain run, plus the landed lines.
+
+    Each zone is read afresh from storage; the reads are labelled and counted in
+    one grouped aggregation, and zones left empty report zero.
+    """
     layout, _, _ = _run(spark, tables_dir, "zone_reconciliation")
-    landing = landing_parse(spark, tables_dir).agg(F.count(F.lit(1)).alias("rows")).select(F.lit("landing").alias("zone"), "rows")
     zones = [
         "raw",
         "date_quarantine",
@@ -164,11 +167,12 @@ def zone_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
         "type_unknown",
         "malformed",
     ]
-    out = landing
+    labelled = landing_parse(spark, tables_dir).select(F.lit("landing").alias("zone"))
     for name in zones:
-        counted = layout.zone(name).read(spark).agg(F.count(F.lit(1)).alias("rows"))
-        out = out.unionByName(counted.select(F.lit(name).alias("zone"), "rows"))
-    return out
+        labelled = labelled.unionByName(layout.zone(name).read(spark).select(F.lit(name).alias("zone")))
+    counts = labelled.groupBy("zone").agg(F.count(F.lit(1)).alias("rows"))
+    names = spark.createDataFrame([(z,) for z in ["landing", *zones]], "zone string")
+    return names.join(counts, "zone", "left").select("zone", F.coalesce(F.col("rows"), F.lit(0)).alias("rows"))
 
 
 def classified_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
