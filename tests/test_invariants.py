@@ -39,3 +39,14 @@ def test_reporter_counts_combine_before_the_shuffle(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     exchange = plan.index("Exchange hashpartitioning(r#")
     assert "partial_count" in plan[exchange:]
+
+
+def test_spread_only_touches_narrow_scans(spark):
+    from tollgate.session import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    assert spread(narrow).rdd.getNumPartitions() == cores
+    wide = spark.range(100).repartition(cores * 2)
+    assert spread(wide) is wide
+    assert sorted(r.id for r in spread(narrow).collect()) == list(range(100))
