@@ -1,7 +1,9 @@
 """Exact duplicates by sorting the content.
 
 Sampled splitters deal the normalised texts into ranges, an external sort inside
-each range brings equal texts together, and neighbours are compared in full.
+each range brings equal texts together, and neighbours are compared in full.  Texts
+are ordered by their first characters, then by digest: the splitters stay small
+however long the texts are, and texts with a common beginning can still be split.
 
 A text that fills more than a range's fair share of the rows would put all its
 copies into one range.  Such texts get an equality bucket, as in sample sort: their
@@ -15,6 +17,8 @@ from pyspark.sql import functions as F
 
 from tollgate.llm.text import ascii_lower, filled
 
+HEAD_CHARS = 32
+
 
 def unique_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, all columns included, that ``duplicate_groups`` keeps."""
@@ -49,14 +53,15 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     kept_row = ["row"] if with_row else []
     keyed = texts.join(F.broadcast(frequent), "digest", "left").select(
         "id", "digest", "top_id", "copies",
+        F.when(F.col("copies").isNull(), F.left("norm", F.lit(HEAD_CHARS))).alias("head"),
         F.when(F.col("copies").isNull(), F.col("norm")).alias("norm"),
         F.when(F.col("copies").isNotNull(), F.xxhash64("id")).alias("deal"), *kept_row,
     )
-    same = Window.partitionBy("norm", "deal", "digest")
+    same = Window.partitionBy("head", "digest", "norm", "deal")
     newest_first = same.orderBy(F.col("id").desc_nulls_last())
     whole = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # The windows reuse the ranges: equal keys never straddle one, so nothing is dealt again.
-    ranged = keyed.repartitionByRange(ranges, "norm", "deal")
+    ranged = keyed.repartitionByRange(ranges, "head", "digest", "deal")
     found = ranged.select(
         "id", "digest",
         F.when(F.col("copies").isNull(), F.first("id").over(whole)).otherwise(F.col("top_id")).alias("keep_id"),
