@@ -41,12 +41,30 @@ def test_reporter_counts_combine_before_the_shuffle(spark):
     assert "partial_count" in plan[exchange:]
 
 
-def test_spread_only_touches_narrow_scans(spark):
-    from tollgate.session import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == cores
-    wide = spark.range(100).repartition(cores * 2)
-    assert spread(wide) is wide
-    assert sorted(r.id for r in spread(narrow).collect()) == list(range(100))
+def test_filters_do_not_copy_the_line_parser(spark):
+    from tollgate.plans import flow_queries as fq
+    from tollgate.plans import source_queries as sq
+
+    for job in (fq.dead_letter_report, sq.csv_write):
+        plan = job(spark, tables_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("regexp_extract_all") <= 2
+
+
+def test_text_zone_keeps_line_feeds_and_empty_strings(spark, workdir):
+    from tollgate.schema import RECORD_SCHEMA
+    from tollgate.sources.textfiles import read_delimited, write_delimited
+
+    # Invented names that a line-based reader would tear apart.
+    names = ["two\nlines", "", None, 'a "quoted", name\r\n', " padded ", "\n"]
+    rows = [("GOODS", "A", "HS", i, name, 2016, None, 1.0, "2016-01-01T00:00:00", 0) for i, name in enumerate(names)]
+    write_delimited(spark.createDataFrame(rows, RECORD_SCHEMA), f"{workdir}/zone")
+    back = read_delimited(spark, f"{workdir}/zone").collect()
+    assert sorted(map(tuple, back), key=lambda r: r[3]) == rows
+
+
+def test_append_with_any_run_id_keeps_the_base(spark):
+    from tollgate.plans import source_queries as sq
+
+    folder = tables_dir("sf0.001")
+    for job in (sq.avro_append, sq.parquet_append):
+        assert job(spark, folder, "create").count() == job(spark, folder, "run-1").count()

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollgate.functions import rules
+from tollgate.session import computed_once
 from tollgate.schema import DATE_COLUMN, TYPE_COLUMN
 
 ACCEPTED, REJECTED, UNKNOWN, MALFORMED = "accepted", "rejected", "unknown", "malformed"
@@ -109,7 +110,7 @@ def classify_chain(df: DataFrame) -> DataFrame:
         .when(F.col("type_recovery") == "recovered", "master")
         .otherwise("type_dead_letter")
     )
-    return (
+    return computed_once(
         tagged.withColumn("final_zone", final_zone)
         .withColumn(DATE_COLUMN, F.when(g == REJECTED, F.col("_rewritten")).otherwise(pd))
         .withColumn("date_repaired", F.coalesce(F.col("date_repair") == "repaired", F.lit(False)))

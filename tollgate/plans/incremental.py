@@ -4,9 +4,9 @@ Progress lives next to the zones:
 
 * ``_batches/batch=<n>`` holds the planned file paths of batch ``n``; a plan is
   written before the batch runs, so a restart resumes the same files;
-* ``_jobs/run=batch-<n>/job=date_gate`` is the completion row of batch ``n``.
+* ``_jobs/run=incremental-<n>/job=date_gate`` is the completion row of batch ``n``.
 
-Each batch appends to the zones under run id ``batch-<n>``, so redoing an
+Each batch appends to the zones under run id ``incremental-<n>``, so redoing an
 interrupted batch rewrites its own rows instead of adding them again.
 """
 
@@ -69,7 +69,7 @@ def run_incremental_date_gate(
     plans = plan_batches(spark, layout, lines, files_per_batch)
     reports = []
     for batch_id in sorted(plans):
-        run_id = f"batch-{batch_id}"
+        run_id = f"incremental-{batch_id}"
         if finished_report(spark, layout, run_id, DATE_GATE.job):
             continue
         if max_batches is not None and len(reports) >= max_batches:

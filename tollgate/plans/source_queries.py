@@ -13,12 +13,12 @@ from tollgate.operators import profiles, reporters
 from tollgate.operators.gate import classify_chain
 from tollgate.plans import sinks
 from tollgate.schema import RECORD_COLUMNS, RECORD_SCHEMA, table_path
-from tollgate.session import new_workspace, spread
+from tollgate.session import new_workspace
 
 
 def source_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The source table with its declared schema."""
-    return spread(spark.read.schema(RECORD_SCHEMA).parquet(table_path(tables_dir, "trade_records")))
+    return spark.read.schema(RECORD_SCHEMA).parquet(table_path(tables_dir, "trade_records"))
 
 
 def _date_accepted(df: DataFrame) -> DataFrame:
@@ -196,7 +196,7 @@ def avro_append(spark: SparkSession, tables_dir: str, run_id: str = "run-1") ->
     """Create raw from date-accepted rows, append the repaired rows once, read it back."""
     records = source_records(spark, tables_dir)
     path = f"{new_workspace(spark, 'avro_append')}/raw"
-    sinks.create_dataset(spark, _date_accepted(records), f"{path}/batch=create", "avro")
+    sinks.create_dataset(spark, _date_accepted(records), f"{path}/base", "avro")
     sinks.append_dataset(spark, _repaired_rows(records), path, "avro", run_id)
     return sinks.read_dataset(spark, path, "avro")
 
@@ -213,7 +213,7 @@ def parquet_append(spark: SparkSession, tables_dir: str, run_id: str = "run-1")
     records = source_records(spark, tables_dir)
     accepted = _date_accepted(records)
     path = f"{new_workspace(spark, 'parquet_append')}/master"
-    sinks.create_dataset(spark, _type_accepted(accepted), f"{path}/batch=create", "parquet")
+    sinks.create_dataset(spark, _type_accepted(accepted), f"{path}/base", "parquet")
     recovered = _type_rejected(accepted).filter(rules.type_recover(F.col("type")))
     sinks.append_dataset(spark, recovered, path, "parquet", run_id)
     return sinks.read_dataset(spark, path, "parquet")
@@ -223,7 +223,7 @@ def count_append_delta(spark: SparkSession, tables_dir: str, run_id: str = "run-
     """Stored raw rows before and after appending the repaired rows, each read afresh."""
     records = source_records(spark, tables_dir)
     path = f"{new_workspace(spark, 'count_append_delta')}/raw"
-    sinks.create_dataset(spark, _date_accepted(records), f"{path}/batch=create", "avro")
+    sinks.create_dataset(spark, _date_accepted(records), f"{path}/base", "avro")
     before = sinks.read_dataset(spark, path, "avro").count()
     appended = sinks.append_dataset(spark, _repaired_rows(records), path, "avro", run_id)
     after = sinks.read_dataset(spark, path, "avro").count()

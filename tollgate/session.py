@@ -4,6 +4,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Spark ships Avro as an external module; its class name resolves even where the
 # short name "avro" is not registered.
@@ -68,14 +69,10 @@ def ship_package(spark: SparkSession) -> None:
     sc._tollgate_shipped = True
 
 
-def spread(df):
-    """Spread a scan that yields fewer splits than the cluster has cores.
+def computed_once(df):
+    """Keep later filters above the computed columns of ``df``.
 
-    Parsing and rule evaluation are CPU-bound per row; a table stored as a single
-    row group would otherwise run them in one task.  A scan with at least as many
-    splits as cores, as any large table has, is returned unchanged.
+    A filter on a computed column is otherwise moved below it together with a copy of
+    its whole expression, which is then evaluated again for every row.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    return df.select(F.inline(F.array(F.struct(*df.columns))))

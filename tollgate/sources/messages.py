@@ -35,7 +35,7 @@ class MessageLog:
                 .save()
             )
             return
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        now = dt.datetime.now(dt.timezone.utc)
         # The log has one partition per topic; offsets number its records.
         offset = self.read(spark, [topic]).count() if fs.exists(spark, self.path) else 0
         row = (key.encode("utf-8"), value.encode("utf-8"), topic, 0, offset, now, 0)

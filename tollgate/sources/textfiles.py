@@ -2,8 +2,8 @@
 
 Writing goes through Spark's CSV writer, tuned so that the bytes follow the
 landing format exactly (no trimming, quoted empty strings, doubled quotes).
-Reading goes through the text reader and the JVM-side line parser, because
-Spark's CSV reader cannot keep NULL apart from the empty string.
+Files written that way are read back with Spark's CSV reader; landed files of other
+origin, which may hold malformed lines, go through the text reader and the line parser.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from tollgate.functions.linecodec import parse_into, strip_line
 from tollgate.schema import RECORD_SCHEMA
+from tollgate.session import computed_once
 
 WRITE_OPTIONS = {
     "header": "false",
@@ -24,6 +25,9 @@ WRITE_OPTIONS = {
     "lineSep": "\n",
 }
 
+# Stands for a quoted empty field while reading, to keep it apart from NULL.
+EMPTY_MARK = "\ufdd0"
+
 
 def write_delimited(
     df: DataFrame,
@@ -61,23 +65,17 @@ def parse_lines(lines: DataFrame, sep: str = ",", schema: T.StructType = RECORD_
     keep = [c for c in lines.columns if c != line_col]
     stripped = lines.select(*keep, strip_line(F.col(line_col)).alias("raw")).filter(F.col("raw") != "")
     parsed = parse_into(stripped, "raw", sep, schema)
-    return parsed.select(*keep, "malformed", *[f.name for f in schema.fields], "raw")
+    return computed_once(parsed.select(*keep, "malformed", *[f.name for f in schema.fields], "raw"))
 
 
-def read_delimited(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType = RECORD_SCHEMA,
-    sep: str = ",",
-    keep_malformed: bool = False,
-) -> DataFrame:
-    """Read headerless delimited text under ``path`` with ``schema``.
+def read_delimited(spark: SparkSession, path: str, schema: T.StructType = RECORD_SCHEMA, sep: str = ",") -> DataFrame:
+    """Read back what ``write_delimited`` wrote under ``path``, line feeds in fields included.
 
-    Well-formed lines come back typed; malformed lines are dropped unless
-    ``keep_malformed`` is set, in which case the ``malformed`` flag and ``raw``
-    text are kept as extra columns.
+    Text that does not fit the schema raises an error; no row is dropped.  A file is
+    read by one task, so the writers should leave one file per partition.
     """
-    parsed = parse_lines(read_lines(spark, path), sep, schema)
-    if keep_malformed:
-        return parsed.drop("path")
-    return parsed.filter(~F.col("malformed")).select(*[f.name for f in schema.fields])
+    reader = spark.read.schema(schema).options(**WRITE_OPTIONS).options(
+        sep=sep, emptyValue=EMPTY_MARK, multiLine="true", mode="FAILFAST", recursiveFileLookup="true")
+    texts = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
+    return reader.csv(path).select(
+        *(F.when(F.col(f.name) == EMPTY_MARK, "").otherwise(F.col(f.name)).alias(f.name) if f.name in texts else f.name for f in schema.fields))

@@ -5,6 +5,8 @@ The source is a folder that receives files of landed lines
 whole files per micro-batch.
 """
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,6 +37,11 @@ def landed_stream(spark: SparkSession, source_dir: str, files_per_batch: int | N
     return reader.parquet(source_dir)
 
 
+def _run_id(checkpoint: str, batch_id: int) -> str:
+    """The run id of a batch: streams with different checkpoints never share one."""
+    return f"stream-{hashlib.sha256(checkpoint.encode()).hexdigest()[:12]}-{batch_id}"
+
+
 def _start(df: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -80,7 +87,7 @@ def start_date_gate(
             "malformed": (layout.zone("malformed"), "append"),
         }
         parsed = parse_landing(batch).select(*PARSED_COLUMNS)
-        counts = route(batch.sparkSession, DATE_GATE, parsed, routes, f"batch-{batch_id}")
+        counts = route(batch.sparkSession, DATE_GATE, parsed, routes, _run_id(checkpoint, batch_id))
         log.publish(batch.sparkSession, messages.DATE_TOPIC, messages.MESSAGE_KEY,
                     messages.render("date_gate", counts["accepted"], counts["rejected"]))
 
@@ -100,7 +107,7 @@ def start_chain(
         classified = classify_chain(parse_landing(batch)).persist()
         try:
             routes = {zone: (layout.zone(name), "append") for zone, name in _CHAIN_ZONES.items()}
-            write_outcomes(batch.sparkSession, classified, "final_zone", routes, f"batch-{batch_id}", "chain")
+            write_outcomes(batch.sparkSession, classified, "final_zone", routes, _run_id(checkpoint, batch_id), "chain")
         finally:
             classified.unpersist()
 
