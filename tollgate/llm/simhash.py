@@ -19,20 +19,22 @@ HALVES = 0x0000000100000001  # the lowest bit of either half of a 64-bit number
 BLOCKS = 6
 
 
-def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", also: tuple[str, ...] = ()) -> DataFrame:
     """``id_col`` and ``fingerprint`` (64-bit integer), one row per distinct identifier.
 
+    ``also`` names further columns to return; rows that differ in them are told apart.
+
     Equal texts have equal fingerprints.  A text without words, NULL included, has the
     fingerprint 0.  Rows that share an identifier, or have none, vote together.
     """
     words = F.filter(F.split(ascii_lower(filled(F.col(text_col))), SEPARATORS), lambda w: w != "")
-    split = docs.select(F.col(id_col).alias("id"), words.alias("words"))
-    terms = split.select("id", F.explode_outer(F.transform("words", lambda w, i: F.struct(
+    split = docs.select(F.col(id_col).alias("id"), words.alias("words"), *also)
+    terms = split.select("id", *also, F.explode_outer(F.transform("words", lambda w, i: F.struct(
         F.xxhash64(w, F.get("words", i + 1)).alias("hash"), F.char_length(w).cast("long").alias("weight")))).alias("term"))
     # Two bits are counted in one sum, one in either half of the number.
-    terms = terms.select("id", F.col("term.hash").alias("hash"), F.coalesce("term.weight", F.lit(0)).alias("weight"))
+    terms = terms.select("id", *also, F.col("term.hash").alias("hash"), F.coalesce("term.weight", F.lit(0)).alias("weight"))
     votes = [F.sum(F.shiftright("hash", i).bitwiseAND(F.lit(HALVES)) * F.col("weight")).alias(f"v{i}") for i in range(BITS // 2)]
-    counted = terms.groupBy("id").agg(F.sum("weight").alias("total"), *votes)
+    counted = terms.groupBy("id", *also).agg(F.sum("weight").alias("total"), *votes)
 
     def majority(i: int) -> Column:
         low = F.col(f"v{i}").bitwiseAND(F.lit(0xFFFFFFFF)) * 2 > F.col("total")
@@ -43,7 +45,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     bits = majority(0)
     for i in range(1, BITS // 2):
         bits = bits.bitwiseOR(majority(i))
-    return counted.select(F.col("id").alias(id_col), F.coalesce(bits, F.lit(0)).cast("long").alias("fingerprint"))
+    return counted.select(F.col("id").alias(id_col), F.coalesce(bits, F.lit(0)).cast("long").alias("fingerprint"), *also)
 
 
 def likeness(a: Column, b: Column) -> Column:
