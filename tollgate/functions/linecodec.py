@@ -8,8 +8,8 @@ The export format is headerless delimited text in schema order:
   written as they are, spaces and Unicode included;
 * integers are plain decimals and doubles use the shortest round-trip form.
 
-Parsing is a pair of JVM-side regexes, so it stays inside whole-stage codegen:
-one validates the whole line, one splits it into fields.
+Parsing is a pair of JVM-side regexes: one validates the whole line, one splits it
+into fields.
 """
 
 import re
