@@ -8,17 +8,17 @@ in one projection without touching storage.
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollgate.functions import messages
 from tollgate.functions.linecodec import encode_line, strip_line
 from tollgate.operators import profiles
 from tollgate.operators.gate import DATE_GATE, classify_chain
-from tollgate.functions.rules import type_recover
+from tollgate.functions.rules import DATE_OK, type_recover
 from tollgate.plans.chain import run_chain
 from tollgate.plans.jobs import extract_job
-from tollgate.plans.layout import FlowLayout
+from tollgate.plans.layout import FlowLayout, query_zone
 from tollgate.plans.source_queries import classified_source, source_records
 from tollgate.schema import JOB_METRICS_SCHEMA, RECORD_COLUMNS, table_path
 from tollgate.session import new_workspace
@@ -130,6 +130,12 @@ def job_chain_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layout.zone("master").read(spark).select(*ZONE_COLUMNS)
 
 
+def master_by_sql(spark: SparkSession, tables_dir: str, view: str = "records", sql_text: str | None = None) -> DataFrame:
+    """Run the whole chain, then a SQL text over the master zone as stored; by default all of its rows."""
+    layout, _, _ = _run(spark, tables_dir, "master_by_sql")
+    return query_zone(spark, layout.zone("master"), view, sql_text or f"SELECT {', '.join(ZONE_COLUMNS)} FROM {view}")
+
+
 def job_verify_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read master back after the chain; list rows that entered through type recovery."""
     layout, _, _ = _run(spark, tables_dir, "job_verify_master")
@@ -255,6 +261,24 @@ def source_to_master(spark: SparkSession, tables_dir: str, run_id: str = "run-1"
     return layout.zone("master").read(spark).select(*RECORD_COLUMNS)
 
 
+def current_release(master: DataFrame) -> DataFrame:
+    """For every data set of ``master`` the distinct rows of its latest publication day.
+
+    A data set is a combination of type, freq, px, r and ps, NULL equal to NULL.  Days are
+    compared as text.  Differing rows of the same day all stay.
+    """
+    dated = master.select(*RECORD_COLUMNS, F.left(F.regexp_extract("publicationDate", DATE_OK, 0), F.lit(10)).alias("publication_day")).distinct()
+    latest = F.max("publication_day").over(Window.partitionBy("type", "freq", "px", "r", "ps"))
+    return dated.withColumn("latest", latest).filter("publication_day = latest").drop("latest")
+
+
+def job_current_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the source table to master and publish its current release as a zone of its own."""
+    target = f"{new_workspace(spark, 'job_current_release')}/release"
+    current_release(source_to_master(spark, tables_dir)).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 def job_extract(spark: SparkSession, tables_dir: str, sep: str = ",", n_files: int = 1) -> DataFrame:
     """Land the source table as headerless text; return the lines, one per source row."""
     layout = FlowLayout(new_workspace(spark, "job_extract"))

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from tollgate.schema import MALFORMED_SCHEMA, RECORD_SCHEMA, ZONE_SCHEMA
+from tollgate.sources import fs
 from tollgate.sources.zones import Zone
 
 # Zone name -> storage format.  Text zones use the landing line format.
@@ -52,3 +53,14 @@ def zone_sql(spark, layout: FlowLayout, sql_text: str, zones: tuple[str, ...] =
     for name in zones:
         layout.zone(name).read(spark).createOrReplaceTempView(name)
     return spark.sql(sql_text)
+
+
+def query_zone(spark, zone: Zone, view: str, sql_text: str):
+    """Run ``sql_text`` over one stored zone, read afresh and registered as ``view``.
+
+    A zone that does not exist raises an error instead of giving no rows.
+    """
+    if not fs.exists(spark, zone.root):
+        raise FileNotFoundError(f"zone {zone.name} has not been written: {zone.root}")
+    zone.read(spark).createOrReplaceTempView(view)
+    return spark.sql(sql_text)
