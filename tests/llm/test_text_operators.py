@@ -1,6 +1,7 @@
 """The text operators against plain Python statements of their results, on invented rows."""
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -86,6 +87,29 @@ def test_near_duplicates(spark, docs):
     assert {tuple(r) for r in distinct_documents(docs).collect()} == {ROWS[i] for i in kept}
 
 
+def test_near_duplicates_of_few_members_of_a_crowd(spark):
+    """Variants of one text, many of which are near a few others only."""
+    dice = random.Random(3)
+    words = [f"w{i}" for i in range(300)]
+    texts = []
+    for k in range(400):
+        own = list(dice.choice(texts) if k % 4 == 3 else words)
+        for place in dice.sample(range(300), dice.choice([1, 2, 3, 4, 5, 6])):
+            own[place] = f"x{k}-{place}"
+        texts.append(own)
+    sets = [{tuple(t[i:i + 5]) for i in range(296)} for t in texts]
+    group = list(range(400))
+    for a in range(400):
+        for b in range(a):
+            if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert 1 < len(set(group)) < 400
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
+
+
 def test_licenses(docs):
     phrases = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
     for row in license_scan(docs).collect():

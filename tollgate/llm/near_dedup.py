@@ -9,6 +9,10 @@ number of candidates per tree, however large its group.
 
 Candidates whose signatures agree are confirmed on the full sets of shingles.  Documents
 with equal sets are one node throughout, and confirmed links are joined to components.
+
+In a crowded region the nearest neighbours of a document may all be a little too different,
+while some member further away is not.  Such a document has candidates that agree but for
+the full sets.  It is then compared with every member of their component, in blocks.
 """
 
 import hashlib
@@ -31,6 +35,7 @@ DEPTH = 10  # hashes in a tree's sort key
 SHARED = 4  # of which candidates share at least so many
 NEIGHBOURS = 4  # rows before each row of a sorted tree
 DOUBT = 0.15  # signatures may underestimate the similarity by this much
+BLOCK_SHINGLES = 1 << 18  # shingles, about, of the documents that are compared as one block
 
 _random = np.random.default_rng(20)
 MULTIPLIERS = _random.integers(0, 1 << 63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -111,6 +116,62 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.binary())], names=["id", "found"])
 
 
+def _missing_links(docs: DataFrame, likely: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between components that have likely neighbours but no confirmed link yet.
+
+    ``docs`` has ``id``, ``size`` and ``component``.  Of two such components the smaller one's
+    documents are compared with the larger one, and with the others that meet it there.
+    Both sides are dealt into blocks, and every pair of blocks is a group of its own, so no
+    group grows with the component.  Returns one link (``a``, ``b``) at least for each
+    document and component that it is linked with.
+    """
+    totals = docs.groupBy("component").agg(F.count("*").alias("n"))
+    met = likely.join(docs.select(F.col("id").alias("a"), F.col("component").alias("x")), "a").join(
+        docs.select(F.col("id").alias("b"), F.col("component").alias("y")), "b").filter("x != y").select("x", "y").distinct()
+    sized = met.join(totals.toDF("x", "n_x"), "x").join(totals.toDF("y", "n_y"), "y").select(
+        F.array_sort(F.array(
+            F.struct(F.col("n_x").alias("n"), F.col("x").alias("component")), F.struct(F.col("n_y").alias("n"), F.col("y").alias("component")))).alias("pair"))
+    # Two single documents have been compared already.
+    meetings = sized.filter(F.col("pair")[1]["n"] > 1).select(
+        F.col("pair")[0]["component"].alias("component"), F.col("pair")[1]["component"].alias("arena")).distinct()
+
+    guests = docs.join(meetings, "component")
+    hosts = docs.join(meetings.select(F.col("arena").alias("component")).distinct(), "component").withColumn("arena", F.col("component"))
+    both = guests.withColumn("guest", F.lit(True)).unionByName(hosts.withColumn("guest", F.lit(False)))
+    blocks = both.groupBy("arena").agg(
+        F.ceil(F.sum(F.when(F.col("guest"), F.col("size"))) / BLOCK_SHINGLES).alias("guest_blocks"),
+        F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("all_blocks"))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        """The side's documents with their sets, once for each block of the other side."""
+        placed = side.join(blocks, "arena").withColumn(own, F.pmod(F.xxhash64("id"), f"{own}s"))
+        return placed.join(sets, "id").withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}s") - 1))).select(
+            "arena", "guest_block", "all_block", "id", "component", "found")
+
+    def compare(guests: pa.Table, everyone: pa.Table) -> pa.Table:
+        a, b = [], []
+        if guests.num_rows and everyone.num_rows:
+            ids, component = (everyone.column(name).to_numpy() for name in ("id", "component"))
+            found = [np.frombuffer(f, np.uint64) for f in everyone.column("found").to_pylist()]
+            sizes = np.array([len(f) for f in found])
+            starts, shingle = np.cumsum(sizes) - sizes, np.concatenate(found)
+            for guest, home, own in zip(*(guests.column(name).to_pylist() for name in ("id", "component", "found")), strict=True):
+                own = np.frombuffer(own, np.uint64)
+                at = np.minimum(np.searchsorted(own, shingle), len(own) - 1)
+                common = np.add.reduceat((own[at] == shingle).astype(np.int64), starts)
+                linked = np.flatnonzero((100 * common >= percent * (len(own) + sizes - common)) & (component != home))
+                one_each = linked[np.unique(component[linked], return_index=True)[1]]
+                a += [guest] * len(one_each)
+                b += ids[one_each].tolist()
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    cell = ["arena", "guest_block", "all_block"]
+    visiting = dealt(guests, "guest_block", "all_block")
+    left = visiting.toDF(*visiting.columns).groupBy(*cell)  # columns of its own, as both sides come from ``docs``
+    right = dealt(both, "all_block", "guest_block").groupBy(*cell)
+    return left.cogroup(right).applyInArrow(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85) -> DataFrame:
     """One row per input row with the group of near duplicates that it belongs to.
 
@@ -126,7 +187,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     share an identifier count as one document with several texts.
 
     The trees miss a link at the threshold with a chance below 1 in 10,000, and less above
-    it; in groups of thousands, documents are connected through their nearest neighbours.
+    it.  In groups of thousands, documents are connected through their nearest neighbours,
+    and those without a link to these are compared with the whole group.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -177,9 +239,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     full = likely.join(sets.toDF("a", "found_a"), "a").join(sets.toDF("b", "found_b"), "b")
     links = stored(full.filter(linked("found_a", "found_b")).select("a", "b"), "links")
     members = with_words.join(groups, "digest").select("id", "node")
-    component = connected_components(links, folder)
-    placed = members.join(component, "node", "left").groupBy("id").agg(F.min(F.coalesce("component", "node")).alias("component"))
-    return summary.select("id", "size").join(placed, "id", "left").select(
+    nearest = stored(connected_components(links, f"{folder}/nearest"), "nearest-components").toDF("id", "component")
+    placed = stored(nodes.join(involved, "id", "left_semi").join(nearest, "id", "left").select(
+        "id", "size", F.coalesce("component", "id").alias("component")), "placed")
+    more = stored(_missing_links(placed, likely, sets, percent), "more")
+    component = connected_components(more.union(nearest), f"{folder}/all")
+    grouped = members.join(component, "node", "left").groupBy("id").agg(F.min(F.coalesce("component", "node")).alias("component"))
+    return summary.select("id", "size").join(grouped, "id", "left").select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"),
         F.col("id").eqNullSafe(F.coalesce("component", "id")).alias("kept"))
 
