@@ -123,6 +123,27 @@ def test_replay_and_resume_keep_one_copy(spark, workdir):
     assert layout.zone("raw").read(spark).count() == 18
 
 
+def test_next_loads_add_to_the_zones(spark, workdir):
+    first, second = set(range(1, 12)), set(range(12, 23))
+    layout = FlowLayout(f"{workdir}/flow")
+    lines = _edge_lines(spark).withColumn("path", F.when(F.col("line_id") < 12, "/exports/b/part-0").otherwise("/exports/a/part-0"))
+
+    def stored():
+        return {name: sorted(r.r for r in layout.zone(name).read(spark).collect())
+                for name in ("raw", "master", "date_quarantine", "date_dead_letter", "type_quarantine", "type_dead_letter")}
+
+    loads = {r.load: r.run for r in fq.run_loads(spark, layout, lines, f"{workdir}/staged").collect()}
+    once = stored()
+    assert once["master"] == sorted(MASTER)
+    assert once["date_dead_letter"] == [5, 6, 7] and once["type_dead_letter"] == [10, 11, 12, 18, 22]
+    for load, rows in (("/exports/b", first), ("/exports/a", second)):
+        assert {r.r for r in layout.zone("master").read(spark, loads[load]).collect()} == MASTER & rows
+    fq.run_loads(spark, layout, lines, f"{workdir}/staged-again")
+    assert stored() == once
+    with pytest.raises(ZoneConflictError):
+        run_chain(spark, layout, parse_landing(lines), "another")
+
+
 def test_create_refuses_another_run(spark, workdir):
     layout = FlowLayout(workdir)
     landed = parse_landing(_edge_lines(spark))

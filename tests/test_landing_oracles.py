@@ -15,6 +15,7 @@ CASES = [
     (fq.job_type_recovery, lsql.JOB_TYPE_RECOVERY_SQL),
     (fq.job_chain, lsql.JOB_CHAIN_SQL),
     (fq.job_chain_replay, lsql.JOB_CHAIN_SQL),
+    (fq.job_next_load, lsql.JOB_NEXT_LOAD_SQL),
     (fq.job_verify_master, lsql.JOB_VERIFY_MASTER_SQL),
     (fq.row_lineage, lsql.ROW_LINEAGE_SQL),
     (fq.dead_letter_report, lsql.DEAD_LETTER_REPORT_SQL),

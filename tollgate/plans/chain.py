@@ -28,19 +28,22 @@ def run_chain(
     run_id: str,
     log: MessageLog | None = None,
     stop_after: str | None = None,
+    next_load: bool = False,
 ) -> dict[str, JobReport]:
     """Run the four jobs over parsed landing rows; return each job's report.
 
     ``stop_after`` ends the chain early after the named job (used to resume).
+    ``next_load`` adds the run to the zones that earlier runs filled; without it,
+    zones that hold another run are refused.
     """
     if log is None:
         log = MessageLog(path=layout.messages_path)
     reports = {}
     steps = [
-        ("date_gate", lambda: date_gate_job(spark, layout, landed, run_id, log)),
-        ("date_repair", lambda: date_repair_job(spark, layout, run_id, log)),
-        ("type_gate", lambda: type_gate_job(spark, layout, run_id, log)),
-        ("type_recovery", lambda: type_recovery_job(spark, layout, run_id, log)),
+        ("date_gate", lambda: date_gate_job(spark, layout, landed, run_id, log, next_load)),
+        ("date_repair", lambda: date_repair_job(spark, layout, run_id, log, next_load)),
+        ("type_gate", lambda: type_gate_job(spark, layout, run_id, log, next_load)),
+        ("type_recovery", lambda: type_recovery_job(spark, layout, run_id, log, next_load)),
     ]
     for job, step in steps:
         reports[job] = step()

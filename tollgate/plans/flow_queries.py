@@ -117,6 +117,34 @@ def job_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layout.zone("master").read(spark).select(*ZONE_COLUMNS)
 
 
+def run_loads(spark: SparkSession, layout: FlowLayout, lines: DataFrame, staging: str) -> DataFrame:
+    """Take each export in ``lines`` through the chain, one after another, into the same zones.
+
+    An export is a folder of landed files.  Its run id follows from the folder's name, so an
+    export that comes again changes nothing.  The lines are dealt by export once, into
+    the new folder ``staging``, and each run reads its own part.  Returns ``run`` and ``load``
+    (the folder), one row per export.
+    """
+    load = F.regexp_replace(F.coalesce("path", F.lit("")), "/[^/]*$", "")
+    dealt = lines.select("line_id", "line", load.alias("load"), F.concat(F.lit("load-"), F.left(F.sha2(load, 256), F.lit(16))).alias("run"))
+    dealt.write.partitionBy("run").parquet(staging)
+    staged = spark.read.schema(dealt.schema).parquet(staging)
+    loads = staged.select("run", "load").distinct().orderBy("load").collect()
+    for run, _ in loads:
+        run_chain(spark, layout, parse_landing(staged.filter(F.col("run") == run)), run, next_load=True)
+    return spark.createDataFrame(loads, "run string, load string")
+
+
+def job_next_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run export after export into the same zones; deliver master with each row's export."""
+    folder = new_workspace(spark, "job_next_load")
+    layout = FlowLayout(folder)
+    loads = run_loads(spark, layout, landed_lines(spark, tables_dir), f"{folder}/_staged_lines")
+    run = F.regexp_extract(F.input_file_name(), "/run=([^/]+)/", 1)
+    master = layout.zone("master").read(spark).withColumn("run", run)
+    return master.join(loads, "run").select("line_id", "load", *RECORD_COLUMNS)
+
+
 def job_chain_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stop the chain after the repair, resume it, then replay it whole, same run id.
 

@@ -5,12 +5,17 @@ Every job follows the same plan:
 1. skip if the run already holds this job's completion row;
 2. tag its input with the gate (one projection, no shuffle);
 3. persist the tagged rows so that each outcome's write reuses one scan;
-4. write each outcome to its zone as concurrent Spark jobs, counting each with
-   an ``Observation`` on the write itself (no extra pass);
+4. write each outcome to its zone, the first alone (its scan fills the cache) and the
+   others as concurrent Spark jobs, counting each with an ``Observation`` on the write
+   itself (no extra pass);
 5. publish the job's message, then write the completion row with the counts.
 
 A job that fails in a write raises before anything is published, and a replay
 with the same run id rewrites only that run's own sub-folders.
+
+By default a job creates its zones and refuses those that hold another run.  With
+``next_load`` it adds to the zones of earlier runs instead, and reads only what its own
+run has written, so no row is judged twice.
 """
 
 import uuid
@@ -86,7 +91,9 @@ def finish(spark: SparkSession, layout: FlowLayout, report: JobReport, log: Mess
 def write_outcomes(
     spark: SparkSession, tagged: DataFrame, outcome_col: str, routes: dict, run_id: str, job: str
 ) -> dict[str, int]:
-    """Write the rows of each outcome of ``tagged`` to its zone, as concurrent Spark jobs.
+    """Write the rows of each outcome of ``tagged`` to its zone.
+
+    The first write fills the cache of ``tagged``; the others then run side by side.
 
     ``routes`` maps an outcome to ``(zone, "create" | "append")``; creates refuse
     a zone holding another run's data before anything is written.  ``tagged``
@@ -95,9 +102,9 @@ def write_outcomes(
     """
     for zone, mode in routes.values():
         if mode == "create":
-            others = zone.other_runs(spark, run_id)
-            if others:
-                raise ZoneConflictError(f"zone {zone.name} at {zone.root} holds other data: {others}")
+            conflicts = zone.other_runs(spark, run_id)
+            if conflicts:
+                raise ZoneConflictError(f"zone {zone.name} at {zone.root} holds other data: {conflicts}")
 
     def write(outcome: str, zone) -> int:
         obs = Observation(f"{job}_{outcome}_{uuid.uuid4().hex}")
@@ -105,9 +112,11 @@ def write_outcomes(
         zone.append(spark, part, run_id, job)
         return int(obs.get["n"])
 
+    first, *others = routes
+    counts = {first: write(first, routes[first][0])}
     with ThreadPoolExecutor(max_workers=len(routes)) as pool:
-        futures = {o: pool.submit(write, o, z) for o, (z, _) in routes.items()}
-    return {o: f.result() for o, f in futures.items()}
+        futures = {o: pool.submit(write, o, routes[o][0]) for o in others}
+    return counts | {o: f.result() for o, f in futures.items()}
 
 
 def route(
@@ -132,8 +141,12 @@ def _with_line_id(df: DataFrame) -> DataFrame:
     return df if "line_id" in df.columns else df.withColumn("line_id", F.lit(None).cast("bigint"))
 
 
+def _first_mode(next_load: bool) -> str:
+    return "append" if next_load else "create"
+
+
 def date_gate_job(
-    spark: SparkSession, layout: FlowLayout, landed: DataFrame, run_id: str, log: MessageLog | None
+    spark: SparkSession, layout: FlowLayout, landed: DataFrame, run_id: str, log: MessageLog | None, next_load: bool = False
 ) -> JobReport:
     """Split parsed landing rows by the date rule into raw and the date quarantine.
 
@@ -145,10 +158,10 @@ def date_gate_job(
     if done:
         return done
     routes = {
-        "accepted": (layout.zone("raw"), "create"),
-        "rejected": (layout.zone("date_quarantine"), "create"),
-        "unknown": (layout.zone("date_unknown"), "create"),
-        "malformed": (layout.zone("malformed"), "create"),
+        "accepted": (layout.zone("raw"), _first_mode(next_load)),
+        "rejected": (layout.zone("date_quarantine"), _first_mode(next_load)),
+        "unknown": (layout.zone("date_unknown"), _first_mode(next_load)),
+        "malformed": (layout.zone("malformed"), _first_mode(next_load)),
     }
     counts = route(spark, DATE_GATE, _with_line_id(landed), routes, run_id)
     total = sum(counts.values())
@@ -156,8 +169,10 @@ def date_gate_job(
     return finish(spark, layout, report, log)
 
 
-def date_repair_job(spark: SparkSession, layout: FlowLayout, run_id: str, log: MessageLog | None) -> JobReport:
-    """Rewrite day-first dates of the whole date quarantine and recheck them.
+def date_repair_job(
+    spark: SparkSession, layout: FlowLayout, run_id: str, log: MessageLog | None, next_load: bool = False
+) -> JobReport:
+    """Rewrite day-first dates of the date quarantine and recheck them.
 
     Repaired rows are appended to raw (once per run id); the rest go, rewritten,
     to the date dead letter.
@@ -167,33 +182,37 @@ def date_repair_job(spark: SparkSession, layout: FlowLayout, run_id: str, log: M
         return done
     routes = {
         "repaired": (layout.zone("raw"), "append"),
-        "dead": (layout.zone("date_dead_letter"), "create"),
+        "dead": (layout.zone("date_dead_letter"), _first_mode(next_load)),
     }
-    quarantine = layout.zone("date_quarantine").read(spark)
+    quarantine = layout.zone("date_quarantine").read(spark, run_id if next_load else None)
     counts = route(spark, DATE_REPAIR, quarantine, routes, run_id)
     total = counts["repaired"] + counts["dead"]
     report = JobReport(run_id, DATE_REPAIR.job, total, counts["repaired"], counts["dead"])
     return finish(spark, layout, report, log)
 
 
-def type_gate_job(spark: SparkSession, layout: FlowLayout, run_id: str, log: MessageLog | None) -> JobReport:
+def type_gate_job(
+    spark: SparkSession, layout: FlowLayout, run_id: str, log: MessageLog | None, next_load: bool = False
+) -> JobReport:
     """Split the raw zone by the type rule into master and the type quarantine."""
     done = finished_report(spark, layout, run_id, TYPE_GATE.job)
     if done:
         return done
     routes = {
-        "accepted": (layout.zone("master"), "create"),
-        "rejected": (layout.zone("type_quarantine"), "create"),
-        "unknown": (layout.zone("type_unknown"), "create"),
+        "accepted": (layout.zone("master"), _first_mode(next_load)),
+        "rejected": (layout.zone("type_quarantine"), _first_mode(next_load)),
+        "unknown": (layout.zone("type_unknown"), _first_mode(next_load)),
     }
-    raw = layout.zone("raw").read(spark)
+    raw = layout.zone("raw").read(spark, run_id if next_load else None)
     counts = route(spark, TYPE_GATE, raw, routes, run_id)
     total = sum(counts.values())
     report = JobReport(run_id, TYPE_GATE.job, total, counts["accepted"], counts["rejected"], counts["unknown"])
     return finish(spark, layout, report, log)
 
 
-def type_recovery_job(spark: SparkSession, layout: FlowLayout, run_id: str, log: MessageLog | None) -> JobReport:
+def type_recovery_job(
+    spark: SparkSession, layout: FlowLayout, run_id: str, log: MessageLog | None, next_load: bool = False
+) -> JobReport:
     """Append quarantined types with a hyphen and two digits to master, unchanged.
 
     The rest go to the type dead letter.  A failed append raises, so nothing is
@@ -204,9 +223,9 @@ def type_recovery_job(spark: SparkSession, layout: FlowLayout, run_id: str, log:
         return done
     routes = {
         "recovered": (layout.zone("master"), "append"),
-        "unrecovered": (layout.zone("type_dead_letter"), "create"),
+        "unrecovered": (layout.zone("type_dead_letter"), _first_mode(next_load)),
     }
-    quarantine = layout.zone("type_quarantine").read(spark)
+    quarantine = layout.zone("type_quarantine").read(spark, run_id if next_load else None)
     counts = route(spark, TYPE_RECOVERY, quarantine, routes, run_id)
     total = counts["recovered"] + counts["unrecovered"]
     report = JobReport(run_id, TYPE_RECOVERY.job, total, counts["recovered"], counts["unrecovered"])

@@ -130,6 +130,10 @@ JOB_TYPE_RECOVERY_SQL = f"SELECT line_id, type_recovery AS outcome FROM ({_CLASS
 
 JOB_CHAIN_SQL = f"SELECT {_ZONE_COLS} FROM ({_CLASSIFIED}) WHERE final_zone = 'master'"
 
+JOB_NEXT_LOAD_SQL = f"""
+SELECT m.line_id, regexp_replace(l.path, '/[^/]*$', '') AS load, m.* EXCLUDE (line_id) FROM ({JOB_CHAIN_SQL}) m JOIN landing_lines l USING (line_id)
+"""
+
 JOB_VERIFY_MASTER_SQL = f"""
 SELECT line_id, type, (SELECT count(*) FROM ({JOB_CHAIN_SQL})) AS master_rows
 FROM ({JOB_CHAIN_SQL}) WHERE regexp_matches(type, {_TYPE_RECOVER})

@@ -4,7 +4,7 @@ Each run of a job writes into its own sub-folder ``run=<run id>/job=<job>`` of t
 zone.  A replay of the same run id overwrites only that sub-folder, so a job can be
 re-run after a stop without losing or doubling rows, and an append happens at most
 once per run id.  Creating a zone that already holds another run's data fails and
-changes nothing.  Readers take the zone whole.
+changes nothing.  Readers take the zone whole, or the rows of one run.
 """
 
 from dataclasses import dataclass
@@ -67,13 +67,14 @@ class Zone:
         """Add ``df`` to the zone, once per run id and job."""
         self._write(spark, df, self.run_path(run_id, job))
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The whole zone as stored, read afresh."""
-        if not fs.exists(spark, self.root):
+    def read(self, spark: SparkSession, run_id: str | None = None) -> DataFrame:
+        """The zone as stored, read afresh: whole, or what the run ``run_id`` wrote."""
+        root = self.root if run_id is None else f"{self.root}/run={run_id}"
+        if not fs.exists(spark, root):
             return spark.createDataFrame([], self.schema)
         if self.fmt == "text":
-            return read_delimited(spark, self.root, self.schema)
+            return read_delimited(spark, root, self.schema)
         reader = spark.read.schema(self.schema).option("recursiveFileLookup", "true")
         if self.fmt == "avro":
-            return reader.format(avro_format(spark)).load(self.root)
-        return reader.parquet(self.root)
+            return reader.format(avro_format(spark)).load(root)
+        return reader.parquet(root)
