@@ -71,43 +71,24 @@ def test_message_texts_round_trip(spark):
     assert all(r.job is None and r.a is None for r in got[4:])
 
 
-def _brute_runs(parsed, redelivered, lookback_s=24 * 3600):
-    msgs = [m for m in parsed if m.job is not None and (m.topic, m.partition, m.offset) not in redelivered]
-    starts = sorted((m for m in msgs if m.job == "date_gate"), key=lambda m: (m.timestamp, m.offset))
-    runs = {}
-    for s in starts:
-        runs[(s.topic, s.partition, s.offset)] = {"start": s, "jobs": {}}
-    for m in sorted(msgs, key=lambda m: (m.timestamp, m.offset)):
-        if m.job == "date_gate":
-            continue
-        before = [s for s in starts if s.timestamp <= m.timestamp]
-        if not before:
-            continue
-        s = max(before, key=lambda s: (s.timestamp, s.offset))
-        if (m.timestamp - s.timestamp).total_seconds() > lookback_s:
-            continue
-        runs[(s.topic, s.partition, s.offset)]["jobs"].setdefault(m.job, m)
-    out = []
-    for key, run in runs.items():
-        j = run["jobs"]
-
-        def get(job, field):
-            return getattr(j[job], field) if job in j else None
-
-        out.append((*key, get("date_repair", "passed"), get("type_gate", "failed"), get("type_recovery", "passed"),
-                    len(j) == 3))
-    return out
-
-
-def test_run_reconstruction_matches_brute_force(spark):
-    from tests.conftest import tables_dir
-    from tollgate.plans import metric_queries as mq
-
-    sf = tables_dir("sf0.001")
-    parsed = mq.metrics_parse(spark, sf).collect()
-    redelivered = {(r.topic, r.partition, r.offset) for r in mq.metrics_redeliveries(spark, sf).collect()}
-    got = [
-        (r.topic, r.partition, r.offset, r.date_repaired, r.type_rejected, r.type_recovered, r.complete)
-        for r in mq.metrics_run_reconstruct(spark, sf).collect()
+def test_overlapping_runs_are_linked_by_their_counts(spark):
+    # Invented messages: (run, minute, job, passed, failed).  Run b starts before run a ends.
+    sent = [
+        ("a", 0, "date_gate", 90, 10), ("b", 1, "date_gate", 70, 30), ("b", 2, "date_repair", 20, 10), ("a", 3, "date_repair", 4, 6),
+        ("b", 4, "type_gate", 85, 5), ("a", 5, "type_gate", 87, 7), ("a", 6, "type_recovery", 3, 4), ("b", 7, "type_recovery", 5, 0),
+        ("c", 8, "date_gate", 50, 0), ("d", 9, "type_recovery", 500, 1), ("e", 9, "date_repair", 900, 1), ("f", 5000, "date_repair", 29, 1),
     ]
-    assert normalized(got) == normalized(_brute_runs(parsed, redelivered))
+    rows = [("test", 0, i, BASE + dt.timedelta(minutes=m), job, passed, failed, None) for i, (_, m, job, passed, failed) in enumerate(sent)]
+    rows.append(("test", 0, 99, BASE, "date_gate", 1, 1, 0))  # a redelivery
+    flagged = spark.createDataFrame(
+        rows, "topic string, partition int, offset long, timestamp timestamp, job string, passed long, failed long, original_offset long")
+    counts = {r.offset: tuple(r)[4:] for r in ma.reconstruct_runs(flagged).collect()}
+    none = (None, None)
+    assert counts == {
+        0: (90, 10, 4, 6, 87, 7, 3, 4, True, True),
+        1: (70, 30, 20, 10, 85, 5, 5, 0, True, True),
+        8: (50, 0, *none, *none, *none, False, False),
+        9: (*none, *none, *none, 500, 1, False, False),
+        10: (*none, 900, 1, *none, *none, False, False),
+        11: (*none, 29, 1, *none, *none, False, False),
+    }

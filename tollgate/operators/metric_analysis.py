@@ -10,18 +10,18 @@ group of equal messages into one task:
   time;
 * late records use a two-level prefix maximum: per offset chunk, then across
   chunk summaries;
-* runs are linked by a running maximum over range-partitioned time slices.
+* runs are linked by equal row counts, matched day by day.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollgate.functions import messages
-from tollgate.session import shared_dir
 
 REDELIVERY_TOLERANCE_MS = 10_000
 _TIME_BUCKET_MS = 60_000
 _OFFSET_CHUNK = 1 << 16
+_DAY_MS = 86_400_000
 RUN_LOOKBACK_HOURS = 24
 
 
@@ -170,80 +170,74 @@ def recovery_rates(flagged: DataFrame) -> DataFrame:
     return out.withColumn("recovery_share", F.when(denom != 0, F.col("recovered") / denom))
 
 
-def reconstruct_runs(flagged: DataFrame, lookback_hours: int = RUN_LOOKBACK_HOURS) -> DataFrame:
-    """Group parsed messages into chain runs and check that their counts agree.
-
-    A run starts at a date gate message; each message of the other three jobs
-    belongs to the latest date gate message at or before it (by timestamp, then
-    offset), provided that one is at most ``lookback_hours`` older, and the first
-    such message per job is the run's.  Redeliveries are left out.
-
-    The latest start is a running maximum in time order, computed in two levels
-    so no task holds the whole topic: within range-partitioned time slices, and
-    across the small table of per-slice last starts.  ``counts_agree`` holds when the repair saw
-    exactly the date gate's rejects, the recovery exactly the type gate's rejects,
-    and the type gate no more rows than the date jobs let into raw.  Input:
-    ``parse_and_flag`` output.
+def _linked(starts: DataFrame, followers: DataFrame, lookback_hours: int) -> DataFrame:
+    """Pairs ``start_id``, ``follower_id`` of messages that report the same number of rows.
+
+    ``starts`` has ``id``, ``at`` (milliseconds) and ``totals``, the numbers of rows it may
+    have handed on; ``followers`` has ``id``, ``at`` and ``total``.  A follower belongs to the
+    latest start with its total in the hours before it, and each start has one follower, the
+    earliest.  Totals are matched day by day, so a common total such as 0 fills no task.
     """
-    msgs = flagged.filter(F.col("job").isNotNull() & F.col("original_offset").isNull()).select(
-        "topic", "partition", "offset", "timestamp", "job", "passed", "failed",
-        (F.col("job") == "date_gate").cast("int").alias("_is_start"),
-    )
-    start = F.when(
-        F.col("_is_start") == 1,
-        F.struct(
-            F.col("timestamp").alias("ts"), F.col("offset").alias("o"), F.col("topic").alias("t"),
-            F.col("partition").alias("p"), F.col("passed").alias("a"), F.col("failed").alias("b"),
-        ),
-    )
-    # Range partitioning on the time order gives equal-sized, ordered slices
-    # whatever the time distribution; each slice scans its own rows in order.
-    order = [F.col("timestamp"), F.col("_is_start").desc(), F.col("offset"), F.col("topic"), F.col("partition")]
-    n = int(flagged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = msgs.withColumn("_start", start).repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id())
-    # Range bounds come from sampling, so two computations could slice differently;
-    # a reliable checkpoint in the shared folder fixes one slicing for both uses.
-    shared_dir(flagged.sparkSession)
-    sliced = sliced.checkpoint()
-    within = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = sliced.withColumn("_local", F.max("_start").over(within))
-    last_per_slice = sliced.groupBy("_slice").agg(F.max("_start").alias("_last"))
-    # One row per slice: bounded by the number of slices, not by the data.
-    carry_w = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carry = last_per_slice.withColumn("_carry", F.max("_last").over(carry_w)).select("_slice", "_carry")
-    assigned = local.join(F.broadcast(carry), "_slice", "left").withColumn(
-        "run", F.coalesce(F.col("_local"), F.col("_carry"))
-    )
-    assigned = assigned.filter(
-        F.col("run").isNotNull()
-        & (F.unix_seconds("timestamp") - F.unix_seconds(F.col("run.ts")) <= lookback_hours * 3600)
-    )
+    day = F.floor(F.col("at") / _DAY_MS)
+    offers = starts.select("id", "at", F.explode(F.array_distinct(F.array_compact("totals"))).alias("total"))
+    offers = offers.select("total", F.explode(F.array(day, day + 1)).alias("day"), "at", F.lit(False).alias("follows"), "id")
+    both = offers.union(followers.select("total", day, "at", F.lit(True), "id"))
+    so_far = Window.partitionBy("total", "day").orderBy("at", "follows", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = F.last(F.when(~F.col("follows"), F.struct("at", "id")), ignorenulls=True).over(so_far)
+    near = both.withColumn("start", latest).filter(F.col("follows") & (F.col("at") - F.col("start.at") <= lookback_hours * 3_600_000))
+    return near.groupBy(F.col("start.id").alias("start_id")).agg(F.min(F.struct("at", "id"))["id"].alias("follower_id"))
 
-    def first_of(job: str, field: str):
-        return F.min_by(F.col(field), F.when(F.col("job") == job, F.struct("timestamp", "offset")))
-
-    runs = assigned.groupBy(
-        F.col("run.t").alias("topic"), F.col("run.p").alias("partition"), F.col("run.o").alias("offset"),
-        F.col("run.ts").alias("run_start"), F.col("run.a").alias("date_accepted"), F.col("run.b").alias("date_rejected"),
-    ).agg(
-        first_of("date_repair", "passed").alias("date_repaired"),
-        first_of("date_repair", "failed").alias("date_unrepaired"),
-        first_of("type_gate", "passed").alias("type_accepted"),
-        first_of("type_gate", "failed").alias("type_rejected"),
-        first_of("type_recovery", "passed").alias("type_recovered"),
-        first_of("type_recovery", "failed").alias("type_unrecovered"),
-        F.count_if(F.col("job") == "date_repair").alias("_n_repair"),
-        F.count_if(F.col("job") == "type_gate").alias("_n_type"),
-        F.count_if(F.col("job") == "type_recovery").alias("_n_recovery"),
-    )
-    complete = (F.col("_n_repair") > 0) & (F.col("_n_type") > 0) & (F.col("_n_recovery") > 0)
-    agree = (
-        (F.col("date_repaired") + F.col("date_unrepaired") == F.col("date_rejected"))
-        & (F.col("type_recovered") + F.col("type_unrecovered") == F.col("type_rejected"))
-        & (F.col("type_accepted") + F.col("type_rejected") <= F.col("date_accepted") + F.col("date_repaired"))
-    )
+
+def reconstruct_runs(flagged: DataFrame, lookback_hours: int = RUN_LOOKBACK_HOURS) -> DataFrame:
+    """Link the messages of each chain run by their counts.
+
+    A repair reports as many rows as its date gate rejected, and a recovery as many as its
+    type gate rejected.  A type gate reports the rows that the date gate accepted, with the
+    repaired ones unless the repair came later.  Time settles ties: see ``_linked``.  A type
+    gate's message leaves out rows without a type, so type gates that fit no date gate
+    exactly go to the latest one before them that is still free.
+
+    One row per run, named by its first job's message.  Every parsed message that is no
+    redelivery appears in one row; one that fits no other message has a row of its own.
+    ``complete`` tells whether all four messages were found, ``counts_agree`` whether the
+    type gate of a complete run reports no more rows than the date jobs let through.  Input: ``parse_and_flag`` output.
+    """
+    messages_of_runs = flagged.filter(F.col("job").isNotNull() & F.col("original_offset").isNull())
+    message = F.struct(
+        F.struct("topic", "partition", "offset").alias("id"), F.unix_millis("timestamp").alias("at"), "timestamp", "passed", "failed")
+
+    def of(job: str) -> DataFrame:
+        return messages_of_runs.filter(F.col("job") == job).select(message.alias(job))
+
+    def joined(first: DataFrame, start: str, second: DataFrame, follower: str, totals: list, rest_by_time: bool = False) -> DataFrame:
+        """``first`` and ``second`` side by side where linked, and the rest of both."""
+        starts = first.filter(F.col(start).isNotNull()).select(f"{start}.id", f"{start}.at", F.array(*totals).alias("totals"))
+        followers = second.filter(F.col(follower).isNotNull()).select(
+            f"{follower}.id", f"{follower}.at", (F.col(f"{follower}.passed") + F.col(f"{follower}.failed")).alias("total"))
+        links = _linked(starts, followers, lookback_hours)
+        if rest_by_time:
+            free_starts = starts.join(links, F.col("id") == F.col("start_id"), "left_anti").withColumn("totals", F.array(F.lit(0).cast("long")))
+            free_followers = followers.join(links, F.col("id") == F.col("follower_id"), "left_anti").withColumn("total", F.lit(0).cast("long"))
+            links = links.union(_linked(free_starts, free_followers, lookback_hours))
+        led = first.join(links, F.col(f"{start}.id") == F.col("start_id"), "left")
+        return led.join(second, F.col("follower_id") == F.col(f"{follower}.id"), "full").drop("start_id", "follower_id")
+
+    dates = joined(of("date_gate"), "date_gate", of("date_repair"), "date_repair", [F.col("date_gate.failed")])
+    types = joined(of("type_gate"), "type_gate", of("type_recovery"), "type_recovery", [F.col("type_gate.failed")])
+    accepted = F.col("date_gate.passed")
+    runs = joined(dates, "date_gate", types, "type_gate", [accepted + F.col("date_repair.passed"), accepted], rest_by_time=True)
+
+    jobs = ("date_gate", "date_repair", "type_gate", "type_recovery")
+    complete = F.lit(True)
+    for job in jobs:
+        complete = complete & F.col(job).isNotNull()
+    fits = F.col("type_gate.passed") + F.col("type_gate.failed") <= accepted + F.col("date_repair.passed")
+    first = F.coalesce(*jobs)
     return runs.select(
-        "topic", "partition", "offset", "run_start", "date_accepted", "date_rejected",
-        "date_repaired", "date_unrepaired", "type_accepted", "type_rejected", "type_recovered", "type_unrecovered",
-        complete.alias("complete"), F.coalesce(agree, F.lit(False)).alias("counts_agree"),
-    )
+        first["id"]["topic"].alias("topic"), first["id"]["partition"].alias("partition"), first["id"]["offset"].alias("offset"),
+        first["timestamp"].alias("run_start"),
+        accepted.alias("date_accepted"), F.col("date_gate.failed").alias("date_rejected"),
+        F.col("date_repair.passed").alias("date_repaired"), F.col("date_repair.failed").alias("date_unrepaired"),
+        F.col("type_gate.passed").alias("type_accepted"), F.col("type_gate.failed").alias("type_rejected"),
+        F.col("type_recovery.passed").alias("type_recovered"), F.col("type_recovery.failed").alias("type_unrecovered"),
+        complete.alias("complete"), F.coalesce(complete & fits, F.lit(False)).alias("counts_agree"))

@@ -88,40 +88,47 @@ SELECT topic, job, count(*) AS messages, sum(passed) AS passed_sum, sum(failed)
 FROM ({_FLAGGED}) WHERE NOT redelivered GROUP BY 1, 2
 """
 
-# Chain runs: each non-redelivered message of the three later jobs belongs to the
-# latest date-gate message at or before it (timestamp, then offset) within 24 hours;
-# the first message of each job per run counts.
+def _linked(starts: str, followers: str) -> str:
+    """Each follower with the latest start of its total within 24 hours; of several, the earliest stays."""
+    return f"""
+SELECT start, arg_min(id, (ms, id)) AS id FROM (
+  SELECT f.id, f.ms, arg_max(s.id, (s.ms, s.id)) AS start
+  FROM ({followers}) f JOIN ({starts}) s ON s.total = f.passed + f.failed AND f.ms - s.ms BETWEEN 0 AND 86400000
+  GROUP BY f.id, f.ms
+) GROUP BY start
+"""
+
+
+# Chain runs: messages that report the same number of rows belong together.
 METRICS_RUN_RECONSTRUCT_SQL = f"""
 WITH m AS (
-  SELECT * FROM ({_FLAGGED}) WHERE job IS NOT NULL AND NOT redelivered
-), o AS (
-  SELECT *, max(CASE WHEN job = 'date_gate' THEN {{'ts': "timestamp", 'o': "offset", 't': topic, 'p': "partition",
-                                                   'a': passed, 'b': failed}} END)
-              OVER (ORDER BY "timestamp", (job = 'date_gate') DESC, "offset", topic, "partition"
-                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
-  FROM m
-), a AS (
-  SELECT * FROM o WHERE run IS NOT NULL AND epoch("timestamp") - epoch(run.ts) <= 24 * 3600
-), f AS (
-  SELECT run, job, arg_min(passed, ("timestamp", "offset")) AS passed, arg_min(failed, ("timestamp", "offset")) AS failed
-  FROM a GROUP BY run, job
+  SELECT job, passed, failed, "timestamp" AS ts, epoch_ms("timestamp") AS ms, {{'t': topic, 'p': "partition", 'o': "offset"}} AS id
+  FROM ({_FLAGGED}) WHERE job IS NOT NULL AND NOT redelivered
+), dg AS (SELECT * FROM m WHERE job = 'date_gate'
+), dr AS (SELECT * FROM m WHERE job = 'date_repair'
+), tg AS (SELECT * FROM m WHERE job = 'type_gate'
+), tr AS (SELECT * FROM m WHERE job = 'type_recovery'
+), d AS (
+  SELECT dg.id, dg.ms, dg.ts, dg.passed AS a, dg.failed AS b, dr.id AS id2, dr.ts AS ts2, dr.passed AS a2, dr.failed AS b2
+  FROM dg LEFT JOIN ({_linked("SELECT *, failed AS total FROM dg", "SELECT * FROM dr")}) l ON dg.id = l.start FULL JOIN dr ON dr.id = l.id
+), t AS (
+  SELECT tg.id, tg.ts, tg.passed AS a3, tg.failed AS b3, tr.id AS id4, tr.ts AS ts4, tr.passed AS a4, tr.failed AS b4
+  FROM tg LEFT JOIN ({_linked("SELECT *, failed AS total FROM tg", "SELECT * FROM tr")}) l ON tg.id = l.start FULL JOIN tr ON tr.id = l.id
+), exact AS (
+  {_linked("SELECT id, ms, a AS total FROM d UNION SELECT id, ms, a + a2 FROM d", "SELECT * FROM tg")}
+), by_time AS (
+  {_linked("SELECT id, ms, 0 AS total FROM dg WHERE id NOT IN (SELECT start FROM exact)",
+           "SELECT id, ms, 0 AS passed, 0 AS failed FROM tg WHERE id NOT IN (SELECT id FROM exact)")}
 ), r AS (
-  SELECT run,
-         max(passed) FILTER (WHERE job = 'date_repair') AS date_repaired,
-         max(failed) FILTER (WHERE job = 'date_repair') AS date_unrepaired,
-         max(passed) FILTER (WHERE job = 'type_gate') AS type_accepted,
-         max(failed) FILTER (WHERE job = 'type_gate') AS type_rejected,
-         max(passed) FILTER (WHERE job = 'type_recovery') AS type_recovered,
-         max(failed) FILTER (WHERE job = 'type_recovery') AS type_unrecovered,
-         count(*) FILTER (WHERE job <> 'date_gate') = 3 AS complete
-  FROM f GROUP BY run
+  SELECT d.*, t.* EXCLUDE (id, ts), t.id AS id3, t.ts AS ts3
+  FROM d LEFT JOIN (FROM exact UNION ALL FROM by_time) l ON d.id = l.start FULL JOIN t ON t.id = l.id
+), n AS (
+  SELECT *, coalesce(id, id2, id3, id4) AS first, id IS NOT NULL AND id2 IS NOT NULL AND id3 IS NOT NULL AND id4 IS NOT NULL AS complete
+  FROM r
 )
-SELECT run.t AS topic, run.p AS "partition", run.o AS "offset", run.ts AS run_start,
-       run.a AS date_accepted, run.b AS date_rejected,
-       date_repaired, date_unrepaired, type_accepted, type_rejected, type_recovered, type_unrecovered,
-       complete,
-       coalesce(date_repaired + date_unrepaired = run.b
-                AND type_recovered + type_unrecovered = type_rejected
-                AND type_accepted + type_rejected <= run.a + date_repaired, FALSE) AS counts_agree
-FROM r
+SELECT first.t AS topic, first.p AS "partition", first.o AS "offset", coalesce(ts, ts2, ts3, ts4) AS run_start,
+       a AS date_accepted, b AS date_rejected, a2 AS date_repaired, b2 AS date_unrepaired,
+       a3 AS type_accepted, b3 AS type_rejected, a4 AS type_recovered, b4 AS type_unrecovered,
+       complete, complete AND coalesce(a3 + b3 <= a + a2, FALSE) AS counts_agree
+FROM n
 """
