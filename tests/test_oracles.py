@@ -4,6 +4,7 @@ import pytest
 
 from tests.conftest import duck, normalized, tables_dir
 from tollgate.plans import flow_queries as fq
+from tollgate.plans import message_gate as mg
 from tollgate.plans import metric_queries as mq
 from tollgate.plans import metric_sql as msql
 from tollgate.plans import source_queries as sq
@@ -43,6 +44,8 @@ CASES = [
     (sq.parquet_append, ssql.PARQUET_APPEND_SQL),
     (sq.count_append_delta, ssql.COUNT_APPEND_DELTA_SQL),
     (fq.landing_write, ssql.SOURCE_TABLE_SQL),
+    (fq.job_extract, ssql.JOB_EXTRACT_SQL),
+    (mg.job_message_gate, mg.MESSAGE_OUTCOMES_SQL),
     (mq.metrics_replay, msql.METRICS_REPLAY_SQL),
     (mq.metrics_parse, msql.METRICS_PARSE_SQL),
     (mq.metrics_redeliveries, msql.METRICS_REDELIVERIES_SQL),

@@ -35,8 +35,8 @@ JOB_TOPIC = {
 
 
 def render(job: str, a: int, b: int) -> str:
-    """Message text of ``job`` with its two counts."""
-    return JOB_TEMPLATE[job].format(a=int(a), b=int(b))
+    """Message text of ``job`` with its two counts; other tables' jobs use the gates' wording."""
+    return JOB_TEMPLATE.get(job, GATE_TEMPLATE).format(a=int(a), b=int(b))
 
 
 def render_column(job: Column, a: Column, b: Column) -> Column:

@@ -43,6 +43,11 @@ class Gate:
             labels.append(self.null_outcome)
         return labels
 
+    def outcome(self, tested: Column) -> Column:
+        """The label of a value that has been through the repair, if any."""
+        judged = F.when(self.passes(tested), self.accepted).otherwise(self.rejected)
+        return F.when(tested.isNull(), self.null_outcome).otherwise(judged) if self.null_outcome else judged
+
     def tag(self, df: DataFrame, outcome_col: str = "outcome") -> DataFrame:
         """Apply the repair, if any, and add the outcome column.
 
@@ -50,20 +55,12 @@ class Gate:
         """
         if self.repair is not None:
             df = df.withColumn(self.column, self.repair(F.col(self.column)))
-        tested = F.col(self.column)
-        outcome = None
+        outcome = self.outcome(F.col(self.column))
         if "malformed" in df.columns:
-            outcome = F.when(F.col("malformed"), F.lit(MALFORMED))
-        if self.null_outcome:
-            outcome = _chain(outcome, tested.isNull(), F.lit(self.null_outcome))
-        outcome = _chain(outcome, self.passes(tested), F.lit(self.accepted)).otherwise(F.lit(self.rejected))
+            outcome = F.when(F.col("malformed"), MALFORMED).otherwise(outcome)
         return df.withColumn(outcome_col, outcome)
 
 
-def _chain(acc, cond, value):
-    return F.when(cond, value) if acc is None else acc.when(cond, value)
-
-
 DATE_GATE = Gate("date_gate", DATE_COLUMN, rules.date_ok)
 DATE_REPAIR = Gate(
     "date_repair", DATE_COLUMN, rules.date_ok, "repaired", "dead", repair=rules.date_rewrite, null_outcome=None
@@ -71,11 +68,6 @@ DATE_REPAIR = Gate(
 TYPE_GATE = Gate("type_gate", TYPE_COLUMN, lambda c: ~rules.type_bad(c))
 TYPE_RECOVERY = Gate("type_recovery", TYPE_COLUMN, rules.type_recover, "recovered", "unrecovered", null_outcome=None)
 
-GATES = {g.job: g for g in (DATE_GATE, DATE_REPAIR, TYPE_GATE, TYPE_RECOVERY)}
-
-# Final zones of a row after the whole chain.
-FINAL_ZONES = ["master", "date_dead_letter", "type_dead_letter", "date_unknown", "type_unknown", "malformed"]
-
 
 def classify_chain(df: DataFrame) -> DataFrame:
     """Run the four gates over every row in one projection.
@@ -88,18 +80,18 @@ def classify_chain(df: DataFrame) -> DataFrame:
     pd = F.col(DATE_COLUMN)
     typ = F.col(TYPE_COLUMN)
     malformed = F.col("malformed") if "malformed" in df.columns else F.lit(False)
-    date_gate = F.when(malformed, MALFORMED).when(pd.isNull(), UNKNOWN).when(rules.date_ok(pd), ACCEPTED).otherwise(REJECTED)
+    date_gate = F.when(malformed, MALFORMED).otherwise(DATE_GATE.outcome(pd))
     tagged = df.withColumn("date_gate", date_gate)
     g = F.col("date_gate")
     # Only rejected dates reach the repair, so only they are rewritten.
-    tagged = tagged.withColumn("_rewritten", F.when(g == REJECTED, rules.date_rewrite(pd)))
-    date_repair = F.when(g == REJECTED, F.when(rules.date_ok(F.col("_rewritten")), "repaired").otherwise("dead"))
+    tagged = tagged.withColumn("_rewritten", F.when(g == REJECTED, DATE_REPAIR.repair(pd)))
+    date_repair = F.when(g == REJECTED, DATE_REPAIR.outcome(F.col("_rewritten")))
     tagged = tagged.withColumn("date_repair", date_repair)
     in_raw = (g == ACCEPTED) | (F.col("date_repair") == "repaired")
-    type_gate = F.when(in_raw, F.when(typ.isNull(), UNKNOWN).when(rules.type_bad(typ), REJECTED).otherwise(ACCEPTED))
+    type_gate = F.when(in_raw, TYPE_GATE.outcome(typ))
     tagged = tagged.withColumn("type_gate", type_gate)
     t = F.col("type_gate")
-    type_recovery = F.when(t == REJECTED, F.when(rules.type_recover(typ), "recovered").otherwise("unrecovered"))
+    type_recovery = F.when(t == REJECTED, TYPE_RECOVERY.outcome(typ))
     tagged = tagged.withColumn("type_recovery", type_recovery)
     final_zone = (
         F.when(g == MALFORMED, "malformed")

@@ -18,8 +18,6 @@ from tollgate.plans.jobs import (
 from tollgate.plans.layout import FlowLayout
 from tollgate.sources.messages import MessageLog
 
-CHAIN_JOBS = ["date_gate", "date_repair", "type_gate", "type_recovery"]
-
 
 def run_chain(
     spark: SparkSession,

@@ -6,8 +6,6 @@ only need each line's fate use ``classify_chain``, which gives the same verdicts
 in one projection without touching storage.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +23,6 @@ from tollgate.session import new_workspace
 from tollgate.sources.landing import parse_landing, read_landing_folder, read_landing_lines
 from tollgate.sources.messages import MessageLog, decode_records
 from tollgate.sources.textfiles import parse_lines, read_delimited, write_delimited
-from tollgate.sources.zones import Zone
 
 ZONE_COLUMNS = ["line_id", *RECORD_COLUMNS]
 
@@ -68,18 +65,13 @@ def job_date_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _read_job_part(spark: SparkSession, layout: FlowLayout, zone: str, run_id: str, job: str) -> DataFrame:
-    z = layout.zone(zone)
-    return Zone(z.name, z.run_path(run_id, job), z.fmt, z.schema).read(spark)
-
-
 def job_date_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the date gate and repair; report each quarantined line's outcome and date."""
     layout, _, run_id = _run(spark, tables_dir, "job_date_repair", stop_after="date_repair")
     return _outcomes(
         spark,
         [
-            ("repaired", _read_job_part(spark, layout, "raw", run_id, "date_repair")),
+            ("repaired", layout.zone("raw").read(spark, run_id, "date_repair")),
             ("dead", layout.zone("date_dead_letter").read(spark)),
         ],
         extra=["publicationDate"],
@@ -105,7 +97,7 @@ def job_type_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _outcomes(
         spark,
         [
-            ("recovered", _read_job_part(spark, layout, "master", run_id, "type_recovery")),
+            ("recovered", layout.zone("master").read(spark, run_id, "type_recovery")),
             ("unrecovered", layout.zone("type_dead_letter").read(spark)),
         ],
     )
@@ -307,12 +299,15 @@ def job_current_release(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
-def job_extract(spark: SparkSession, tables_dir: str, sep: str = ",", n_files: int = 1) -> DataFrame:
-    """Land the source table as headerless text; return the lines, one per source row."""
+def job_extract(spark: SparkSession, tables_dir: str, sep: str = ",", n_files: int | None = None) -> DataFrame:
+    """Land the source table as headerless text and return the lines as landed, one per source row.
+
+    Every split of the source table is copied by its own task into its own file;
+    ``n_files`` gathers the rows in that many files instead.
+    """
     layout = FlowLayout(new_workspace(spark, "job_extract"))
-    records = source_records(spark, tables_dir)
-    extract_job(spark, records, layout, f"extract-{uuid.uuid4().hex[:8]}", sep=sep, n_files=n_files)
-    return records.select(encode_line(sep).alias("line"))
+    landed = extract_job(spark, source_records(spark, tables_dir), layout, "extract", sep=sep, n_files=n_files)
+    return read_delimited(spark, landed, sep=sep).select(encode_line(sep).alias("line"))
 
 
 def landing_write(spark: SparkSession, tables_dir: str, sep: str = "|", n_files: int = 4) -> DataFrame:

@@ -13,7 +13,7 @@ interrupted batch rewrites its own rows instead of adding them again.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.plans.jobs import JobReport, finish, finished_report, route
+from tollgate.plans.jobs import JobReport, finished_report, gate_job
 from tollgate.operators.gate import DATE_GATE
 from tollgate.plans.layout import FlowLayout
 from tollgate.sources import fs
@@ -81,9 +81,5 @@ def run_incremental_date_gate(
             "unknown": (layout.zone("date_unknown"), "append"),
             "malformed": (layout.zone("malformed"), "append"),
         }
-        counts = route(spark, DATE_GATE, parse_landing(batch_lines), routes, run_id)
-        report = JobReport(
-            run_id, DATE_GATE.job, sum(counts.values()), counts["accepted"], counts["rejected"], counts["unknown"], counts["malformed"]
-        )
-        reports.append(finish(spark, layout, report, log))
+        reports.append(gate_job(spark, layout, DATE_GATE, parse_landing(batch_lines), routes, run_id, log))
     return reports

@@ -27,13 +27,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.functions import messages
-from tollgate.operators.gate import DATE_GATE, DATE_REPAIR, TYPE_GATE, TYPE_RECOVERY, Gate
+from tollgate.operators.gate import DATE_GATE, DATE_REPAIR, MALFORMED, TYPE_GATE, TYPE_RECOVERY, UNKNOWN, Gate
 from tollgate.plans.layout import FlowLayout
 from tollgate.schema import JOB_METRICS_SCHEMA
 from tollgate.sources import fs
 from tollgate.sources.messages import MessageLog
 from tollgate.sources.textfiles import write_delimited
-from tollgate.sources.zones import ZoneConflictError
+from tollgate.sources.zones import Zone, ZoneConflictError
 
 
 @dataclass(frozen=True)
@@ -73,14 +73,16 @@ def finished_report(spark: SparkSession, layout: FlowLayout, run_id: str, job: s
     return JobReport(row.run_id, row.job, row.total, row.accepted, row.rejected, row.unknown, row.malformed)
 
 
-def finish(spark: SparkSession, layout: FlowLayout, report: JobReport, log: MessageLog | None) -> JobReport:
-    """Publish the job's message, then write its completion row.
+def finish(
+    spark: SparkSession, layout: FlowLayout, report: JobReport, log: MessageLog | None, topic: str | None = None
+) -> JobReport:
+    """Publish the job's message to ``topic`` (default: the job's own), then write its completion row.
 
     The row goes last: a stop between the two leaves the job unfinished, so a
     replay publishes again (at least once) rather than never.
     """
     if log is not None:
-        log.publish(spark, report.topic, messages.MESSAGE_KEY, report.message)
+        log.publish(spark, topic or report.topic, messages.MESSAGE_KEY, report.message)
     row = (report.run_id, report.job, report.total, report.accepted, report.rejected, report.unknown, report.malformed)
     spark.createDataFrame([row], JOB_METRICS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
         _job_path(layout, report.run_id, report.job)
@@ -137,6 +139,60 @@ def route(
         tagged.unpersist()
 
 
+def gate_job(
+    spark: SparkSession,
+    layout: FlowLayout,
+    gate: Gate,
+    rows: DataFrame,
+    routes: dict,
+    run_id: str,
+    log: MessageLog | None,
+    topic: str | None = None,
+) -> JobReport:
+    """Run ``gate`` over ``rows`` as one job of ``run_id``, unless it has finished before.
+
+    Rule, repair, table, zones and topic are all the caller's; ``layout`` only says where
+    completion rows are kept.  ``routes`` is as for ``write_outcomes``.
+    """
+    done = finished_report(spark, layout, run_id, gate.job)
+    if done:
+        return done
+    counts = route(spark, gate, rows, routes, run_id)
+    report = JobReport(
+        run_id, gate.job, sum(counts.values()), counts[gate.accepted], counts[gate.rejected],
+        counts.get(UNKNOWN, 0), counts.get(MALFORMED, 0))
+    return finish(spark, layout, report, log, topic)
+
+
+def gate_and_repair(
+    spark: SparkSession,
+    layout: FlowLayout,
+    rows: DataFrame,
+    gate: Gate,
+    repair: Gate,
+    zones: dict[str, Zone],
+    run_id: str,
+    log: MessageLog | None,
+    topic: str,
+) -> list[JobReport]:
+    """Bring any table under a rule: gate its rows, repair those that fail, keep the rest apart.
+
+    ``zones`` names where rows go: ``accepted`` (those that pass at once or after the
+    repair), ``quarantine`` (those that fail at first), ``dead_letter`` (those that
+    still fail) and ``unknown`` (NULL in the tested column).  Returns one report per job.
+    """
+    first = gate_job(spark, layout, gate, rows, {
+        gate.accepted: (zones["accepted"], "create"),
+        gate.rejected: (zones["quarantine"], "create"),
+        gate.null_outcome: (zones["unknown"], "create"),
+    }, run_id, log, topic)
+    second = gate_job(spark, layout, repair, zones["quarantine"].read(spark, run_id), {
+        repair.accepted: (zones["accepted"], "append"),
+        repair.rejected: (zones["dead_letter"], "create"),
+    }, run_id, log, topic)
+    return [first, second]
+
+
 def _with_line_id(df: DataFrame) -> DataFrame:
     return df if "line_id" in df.columns else df.withColumn("line_id", F.lit(None).cast("bigint"))
 
@@ -154,19 +210,13 @@ def date_gate_job(
     columns and ``raw``, optionally ``line_id``).  NULL dates go to the date
     unknown zone and malformed lines to the malformed zone.
     """
-    done = finished_report(spark, layout, run_id, DATE_GATE.job)
-    if done:
-        return done
     routes = {
         "accepted": (layout.zone("raw"), _first_mode(next_load)),
         "rejected": (layout.zone("date_quarantine"), _first_mode(next_load)),
         "unknown": (layout.zone("date_unknown"), _first_mode(next_load)),
         "malformed": (layout.zone("malformed"), _first_mode(next_load)),
     }
-    counts = route(spark, DATE_GATE, _with_line_id(landed), routes, run_id)
-    total = sum(counts.values())
-    report = JobReport(run_id, DATE_GATE.job, total, counts["accepted"], counts["rejected"], counts["unknown"], counts["malformed"])
-    return finish(spark, layout, report, log)
+    return gate_job(spark, layout, DATE_GATE, _with_line_id(landed), routes, run_id, log)
 
 
 def date_repair_job(
@@ -177,37 +227,25 @@ def date_repair_job(
     Repaired rows are appended to raw (once per run id); the rest go, rewritten,
     to the date dead letter.
     """
-    done = finished_report(spark, layout, run_id, DATE_REPAIR.job)
-    if done:
-        return done
     routes = {
         "repaired": (layout.zone("raw"), "append"),
         "dead": (layout.zone("date_dead_letter"), _first_mode(next_load)),
     }
     quarantine = layout.zone("date_quarantine").read(spark, run_id if next_load else None)
-    counts = route(spark, DATE_REPAIR, quarantine, routes, run_id)
-    total = counts["repaired"] + counts["dead"]
-    report = JobReport(run_id, DATE_REPAIR.job, total, counts["repaired"], counts["dead"])
-    return finish(spark, layout, report, log)
+    return gate_job(spark, layout, DATE_REPAIR, quarantine, routes, run_id, log)
 
 
 def type_gate_job(
     spark: SparkSession, layout: FlowLayout, run_id: str, log: MessageLog | None, next_load: bool = False
 ) -> JobReport:
     """Split the raw zone by the type rule into master and the type quarantine."""
-    done = finished_report(spark, layout, run_id, TYPE_GATE.job)
-    if done:
-        return done
     routes = {
         "accepted": (layout.zone("master"), _first_mode(next_load)),
         "rejected": (layout.zone("type_quarantine"), _first_mode(next_load)),
         "unknown": (layout.zone("type_unknown"), _first_mode(next_load)),
     }
     raw = layout.zone("raw").read(spark, run_id if next_load else None)
-    counts = route(spark, TYPE_GATE, raw, routes, run_id)
-    total = sum(counts.values())
-    report = JobReport(run_id, TYPE_GATE.job, total, counts["accepted"], counts["rejected"], counts["unknown"])
-    return finish(spark, layout, report, log)
+    return gate_job(spark, layout, TYPE_GATE, raw, routes, run_id, log)
 
 
 def type_recovery_job(
@@ -218,18 +256,12 @@ def type_recovery_job(
     The rest go to the type dead letter.  A failed append raises, so nothing is
     reported for it.
     """
-    done = finished_report(spark, layout, run_id, TYPE_RECOVERY.job)
-    if done:
-        return done
     routes = {
         "recovered": (layout.zone("master"), "append"),
         "unrecovered": (layout.zone("type_dead_letter"), _first_mode(next_load)),
     }
     quarantine = layout.zone("type_quarantine").read(spark, run_id if next_load else None)
-    counts = route(spark, TYPE_RECOVERY, quarantine, routes, run_id)
-    total = counts["recovered"] + counts["unrecovered"]
-    report = JobReport(run_id, TYPE_RECOVERY.job, total, counts["recovered"], counts["unrecovered"])
-    return finish(spark, layout, report, log)
+    return gate_job(spark, layout, TYPE_RECOVERY, quarantine, routes, run_id, log)
 
 
 def extract_job(

@@ -11,19 +11,18 @@ METRIC_TOPICS = ["test", "kafkatopic1"]
 
 
 def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The metrics topics in the broker's record layout (key and value as bytes)."""
-    records = spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(table_path(tables_dir, "metric_log"))
-    return records.filter(F.col("topic").isin(METRIC_TOPICS))
+    """All metrics records in the broker's record layout (key and value as bytes)."""
+    return spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(table_path(tables_dir, "metric_log"))
 
 
 def metrics_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record of both topics with key and value decoded as text."""
-    return decode_records(topic_records(spark, tables_dir))
+    return decode_records(topic_records(spark, tables_dir).filter(F.col("topic").isin(METRIC_TOPICS)))
 
 
 def metrics_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each topic record turned back into its job and two counts, NULL when unparsed."""
-    return ma.parse_records(metrics_replay(spark, tables_dir))
+    return ma.parse_records(decode_records(topic_records(spark, tables_dir)))
 
 
 def metrics_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,10 +1,8 @@
 """DuckDB SQL stating the results of the metrics-topic jobs, over a ``metric_log`` view."""
 
-_TOPICS = "topic IN ('test', 'kafkatopic1')"
-
-METRICS_REPLAY_SQL = f"""
+METRICS_REPLAY_SQL = """
 SELECT topic, "partition", "offset", "timestamp", decode(key) AS key, decode(value) AS value
-FROM metric_log WHERE {_TOPICS}
+FROM metric_log WHERE topic IN ('test', 'kafkatopic1')
 """
 
 _GATE = r"'^Registros sin errores: ([0-9]+) Registros con errores: ([0-9]+)$'"
@@ -13,10 +11,10 @@ _RECOVERY = r"'^Proceso de recuoperacion: Registros recuperadps: ([0-9]+) Regist
 
 METRICS_PARSE_SQL = f"""
 WITH d AS (
-  SELECT topic, "partition", "offset", "timestamp", decode(value) AS v FROM metric_log WHERE {_TOPICS}
+  SELECT topic, "partition", "offset", "timestamp", decode(value) AS v FROM metric_log
 ), m AS (
   SELECT *,
-    CASE WHEN regexp_full_match(v, {_GATE}) THEN (CASE topic WHEN 'test' THEN 'date_gate' ELSE 'type_gate' END)
+    CASE WHEN regexp_full_match(v, {_GATE}) THEN (CASE topic WHEN 'test' THEN 'date_gate' WHEN 'kafkatopic1' THEN 'type_gate' END)
          WHEN regexp_full_match(v, E{_REPAIR}) THEN 'date_repair'
          WHEN regexp_full_match(v, {_RECOVERY}) THEN 'type_recovery' END AS job,
     CASE WHEN regexp_full_match(v, {_GATE}) THEN {_GATE}
@@ -30,13 +28,12 @@ SELECT topic, "partition", "offset", "timestamp", job,
 FROM m
 """
 
-METRICS_REDELIVERIES_SQL = f"""
+METRICS_REDELIVERIES_SQL = """
 SELECT x.topic, x."partition", x."offset", min(y."offset") AS original_offset
 FROM metric_log x JOIN metric_log y
   ON x.topic = y.topic AND x."partition" = y."partition" AND y."offset" < x."offset"
  AND x.key IS NOT DISTINCT FROM y.key AND x.value IS NOT DISTINCT FROM y.value
  AND abs(epoch_ms(x."timestamp") - epoch_ms(y."timestamp")) <= 10000
-WHERE x.{_TOPICS}
 GROUP BY 1, 2, 3
 """
 
@@ -47,11 +44,11 @@ SELECT job, topic, "partition", "offset", "timestamp", passed, failed FROM (
 ) WHERE rn = 1
 """
 
-METRICS_LATE_RECORDS_SQL = f"""
+METRICS_LATE_RECORDS_SQL = """
 SELECT topic, "partition", "offset", "timestamp", epoch_ms(prev_max) - epoch_ms("timestamp") AS lateness_ms FROM (
   SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
-  FROM metric_log WHERE {_TOPICS}
+  FROM metric_log
 ) WHERE prev_max > "timestamp"
 """
 

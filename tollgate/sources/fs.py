@@ -43,13 +43,3 @@ def holds_data(spark: SparkSession, path: str, skip: tuple[str, ...] = ()) -> bo
             else:
                 return True
     return False
-
-
-def count_data_files(spark: SparkSession, path: str) -> int:
-    """Number of non-hidden files directly under ``path``."""
-    fs, p = _fs_path(spark, path)
-    return sum(
-        1
-        for s in fs.listStatus(p)
-        if s.isFile() and not s.getPath().getName().startswith(("_", "."))
-    )

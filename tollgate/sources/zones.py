@@ -56,20 +56,13 @@ class Zone:
         else:
             out.write.mode("overwrite").parquet(path)
 
-    def create(self, spark: SparkSession, df: DataFrame, run_id: str, job: str) -> None:
-        """Write ``df`` as the run's contribution to a zone it creates."""
-        others = self.other_runs(spark, run_id)
-        if others:
-            raise ZoneConflictError(f"zone {self.name} at {self.root} holds other data: {others}")
-        self._write(spark, df, self.run_path(run_id, job))
-
     def append(self, spark: SparkSession, df: DataFrame, run_id: str, job: str) -> None:
         """Add ``df`` to the zone, once per run id and job."""
         self._write(spark, df, self.run_path(run_id, job))
 
-    def read(self, spark: SparkSession, run_id: str | None = None) -> DataFrame:
-        """The zone as stored, read afresh: whole, or what the run ``run_id`` wrote."""
-        root = self.root if run_id is None else f"{self.root}/run={run_id}"
+    def read(self, spark: SparkSession, run_id: str | None = None, job: str | None = None) -> DataFrame:
+        """The zone as stored, read afresh: whole, or what the run ``run_id`` (or one job of it) wrote."""
+        root = self.root if run_id is None else f"{self.root}/run={run_id}" if job is None else self.run_path(run_id, job)
         if not fs.exists(spark, root):
             return spark.createDataFrame([], self.schema)
         if self.fmt == "text":
