@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollgate.llm.components import connected_components
-from tollgate.llm.text import filled
+from tollgate.llm.text import each, filled
 from tollgate.session import new_workspace, ship_package
 
 SHINGLE_WORDS = 5
@@ -72,7 +72,7 @@ def signature(found: np.ndarray) -> bytes:
 def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, digests, signatures = [], [], []
-        for text in batch.column("text").to_pylist():
+        for text in each(batch.column("text")):
             found = shingles(text)
             sizes.append(len(found))
             digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
@@ -112,7 +112,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [shingles(text).tobytes() for text in batch.column("text").to_pylist()]
+        found = [shingles(text).tobytes() for text in each(batch.column("text"))]
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.binary())], names=["id", "found"])
 
 

@@ -11,13 +11,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollgate.llm.mixing import uniform
-from tollgate.llm.text import filled
+from tollgate.llm.text import each, filled
 from tollgate.session import ship_package
 
 TRAINING_ROWS = 8000  # documents, about, that the scorer is trained on
@@ -130,7 +129,7 @@ def train(rows: list[tuple[np.ndarray, np.ndarray, float]], steps: int = 300, ra
 def _per_text(function, field: pa.Field):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            results = [function(text) for text in batch.column("text").to_pylist()]
+            results = [function(text) for text in each(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(results, field.type)], names=["id", field.name])
 
     return run
@@ -179,8 +178,8 @@ def good_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """The rows of ``docs``, all columns included, that a scorer fitted to them keeps."""
     scorer = fit_scorer(docs, id_col, text_col)
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series([scorer.score(text) for text in texts], dtype=float)
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(map(scorer.score, each(texts)), pa.float64())
 
     return docs.filter(score(F.encode(filled(F.col(text_col)), "UTF-8")) >= threshold)

@@ -1,5 +1,8 @@
 """Column helpers shared by the text operators."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,3 +20,8 @@ def ascii_lower(text: Column) -> Column:
     the time.
     """
     return F.java_method(F.lit("com.google.common.base.Ascii"), F.lit("toLowerCase"), text)
+
+
+def each(column: pa.Array) -> Iterator:
+    """The values of an Arrow column one at a time, so that a batch of texts is not held twice."""
+    return (value.as_py() for value in column)
