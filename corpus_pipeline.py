@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.llm.exact_dedup import unique_documents
-from tollgate.llm.jobs import SOURCE_WEIGHTS
 from tollgate.llm.mixing import mix_sources
 from tollgate.llm.near_dedup import distinct_documents
 from tollgate.llm.quality import good_documents
@@ -34,7 +33,7 @@ def near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def source_shares(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents repeated so that all sources have equal shares, in random order."""
-    return mix_sources(docs, SOURCE_WEIGHTS)
+    return mix_sources(docs)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -167,6 +167,15 @@ def test_mixing(spark, nothing):
     assert mix_sources(nothing, {"fr": 1}).count() == 0
 
 
+def test_mixing_takes_the_sources_that_the_table_holds(spark):
+    rows = [(i, "x" * 10, ("web", "books", None)[min(i % 8, 2)]) for i in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    share = Counter(r.source for r in mix_sources(docs).collect())
+    assert set(share) == {"web", "books", None} and all(abs(n - 8000 / 3) < 300 for n in share.values())
+    tiny = spark.createDataFrame([(1, "x" * 900_000, "web"), (2, "yyy", None)], "doc_id long, text string, source string")
+    assert abs(mix_sources(tiny).filter("source is null").count() - 150_000) < 2000  # as many characters as the long text
+
+
 def test_quality_on_held_out_rows(spark, docs):
     good = [(i, " ".join(WORDS[i % 300:i % 300 + 60]) + ".") for i in range(400)]
     junk = ["$$$ ".join(WORDS[:50]), "SHOUT!! " * 50, "same " * 80, " | ".join(WORDS[:50])]

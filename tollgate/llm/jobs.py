@@ -14,9 +14,6 @@ from tollgate.llm.url_rules import filter_urls
 from tollgate.llm.warc import read_archives, write_archives
 from tollgate.session import new_workspace
 
-# The twenty sources of the corpus in equal shares.
-SOURCE_WEIGHTS = {f"src{i}": 1.0 for i in range(20)}
-
 # (host, path, verdict)
 URL_RULES = [
     ("net", "/", "block"),
@@ -64,7 +61,7 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents repeated so that all sources have equal shares, in random order."""
-    return mix_sources(_documents(spark, tables_dir), SOURCE_WEIGHTS)
+    return mix_sources(_documents(spark, tables_dir))
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
