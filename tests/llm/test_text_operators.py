@@ -110,6 +110,14 @@ def test_near_duplicates_of_few_members_of_a_crowd(spark):
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
 
 
+def test_near_duplicates_in_pairs_within_a_crowd(spark):
+    """Texts with a common start, 84 % alike; the first forty are 86 % alike in pairs."""
+    start, group = [f"w{i}" for i in range(404)], [i // 2 * 2 if i < 40 else i for i in range(1500)]
+    rows = [(i, " ".join(start + [f"p{group[i]}-{k}" for k in range(5)] + [f"o{i}-{k}" for k in range(33)])) for i in range(1500)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(8), percent=85).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
+
+
 def test_licenses(docs):
     phrases = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
     for row in license_scan(docs).collect():

@@ -12,7 +12,8 @@ with equal sets are one node throughout, and confirmed links are joined to compo
 
 In a crowded region the nearest neighbours of a document may all be a little too different,
 while some member further away is not.  Such a document has candidates that agree but for
-the full sets.  It is then compared with every member of their component, in blocks.
+the full sets.  Documents joined by such likely pairs are a region, and those outside its
+largest component are compared with the whole region, in blocks.
 """
 
 import hashlib
@@ -36,6 +37,8 @@ SHARED = 4  # of which candidates share at least so many
 NEIGHBOURS = 4  # rows before each row of a sorted tree
 DOUBT = 0.15  # signatures may underestimate the similarity by this much
 BLOCK_SHINGLES = 1 << 18  # shingles, about, of the documents that are compared as one block
+LEAST_SHINGLES = 128  # that a document counts for there, so that a block has few documents
+FREQUENT = 1024  # pairs of documents with a common shingle, from which a matrix counts them
 
 _random = np.random.default_rng(20)
 MULTIPLIERS = _random.integers(0, 1 << 63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -116,59 +119,82 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.binary())], names=["id", "found"])
 
 
+def _common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set on the left has in common with each on the right."""
+    sides = []
+    for found in (left, right):
+        flat, row = np.concatenate(found), np.repeat(np.arange(len(found)), [len(f) for f in found])
+        order = np.argsort(flat, kind="stable")
+        sides.append((flat[order], row[order]))
+    both = np.intersect1d(np.unique(sides[0][0]), np.unique(sides[1][0]), assume_unique=True)
+    (first, n), (first_right, n_right) = (
+        (np.searchsorted(flat, both), np.searchsorted(flat, both, "right") - np.searchsorted(flat, both)) for flat, _ in sides)
+
+    def entries(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """All places of the runs that start there."""
+        return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+    # Shingles of few pairs are counted pair by pair, the others as a product of matrices.
+    rare = n * n_right < FREQUENT
+    mine = entries(first[rare], n[rare])
+    partners = np.repeat(n_right[rare], n[rare])
+    theirs = entries(np.repeat(first_right[rare], n[rare]), partners)
+    cells = np.repeat(sides[0][1][mine], partners) * len(right) + sides[1][1][theirs]
+    common = np.bincount(cells, minlength=len(left) * len(right)).reshape(len(left), len(right))
+    often = np.flatnonzero(~rare)
+    for start in range(0, len(often), 1024):
+        columns, factors = often[start:start + 1024], []
+        for (_, row), starts, lengths, height in ((sides[0], first, n, len(left)), (sides[1], first_right, n_right, len(right))):
+            factor = np.zeros((height, len(columns)), np.float32)
+            factor[row[entries(starts[columns], lengths[columns])], np.repeat(np.arange(len(columns)), lengths[columns])] = 1
+            factors.append(factor)
+        common += (factors[0] @ factors[1].T).astype(np.int64)
+    return common
+
+
 def _missing_links(docs: DataFrame, likely: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between components that have likely neighbours but no confirmed link yet.
+    """Links between different components of a region.
 
-    ``docs`` has ``id``, ``size`` and ``component``.  Of two such components the smaller one's
-    documents are compared with the larger one, and with the others that meet it there.
-    Both sides are dealt into blocks, and every pair of blocks is a group of its own, so no
-    group grows with the component.  Returns one link (``a``, ``b``) at least for each
-    document and component that it is linked with.
+    ``docs`` has ``id``, ``size``, ``component`` and ``region``.  The documents outside the largest
+    component of a region are compared with the whole region, so no two components of it
+    stay uncompared.  Both sides are dealt into blocks, and every pair of blocks is a group
+    of its own, so no group grows with the region.  Returns one link (``a``, ``b``) at least
+    for each document and component that it is linked with.
     """
-    totals = docs.groupBy("component").agg(F.count("*").alias("n"))
-    met = likely.join(docs.select(F.col("id").alias("a"), F.col("component").alias("x")), "a").join(
-        docs.select(F.col("id").alias("b"), F.col("component").alias("y")), "b").filter("x != y").select("x", "y").distinct()
-    sized = met.join(totals.toDF("x", "n_x"), "x").join(totals.toDF("y", "n_y"), "y").select(
-        F.array_sort(F.array(
-            F.struct(F.col("n_x").alias("n"), F.col("x").alias("component")), F.struct(F.col("n_y").alias("n"), F.col("y").alias("component")))).alias("pair"))
-    # Two single documents have been compared already.
-    meetings = sized.filter(F.col("pair")[1]["n"] > 1).select(
-        F.col("pair")[0]["component"].alias("component"), F.col("pair")[1]["component"].alias("arena")).distinct()
-
-    guests = docs.join(meetings, "component")
-    hosts = docs.join(meetings.select(F.col("arena").alias("component")).distinct(), "component").withColumn("arena", F.col("component"))
-    both = guests.withColumn("guest", F.lit(True)).unionByName(hosts.withColumn("guest", F.lit(False)))
-    blocks = both.groupBy("arena").agg(
-        F.ceil(F.sum(F.when(F.col("guest"), F.col("size"))) / BLOCK_SHINGLES).alias("guest_blocks"),
-        F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("all_blocks"))
+    weight = F.sum(F.greatest("size", F.lit(LEAST_SHINGLES)))
+    parts = docs.groupBy("region", "component").agg(F.count("*").alias("n"), weight.alias("weight"))
+    regions = parts.groupBy("region").agg(
+        F.max(F.struct("n", "component", "weight")).alias("main"), F.count("*").alias("parts"), F.sum("n").alias("n"), F.sum("weight").alias("weight"))
+    compared = likely.join(docs.select(F.col("id").alias("a"), "region"), "a").groupBy("region").agg(F.count("*").alias("pairs"))
+    # Where every pair was a likely one, all have been compared already.
+    blocks = regions.join(compared, "region").filter("parts > 1 and 2 * pairs < n * (n - 1)").select(
+        "region", F.col("main.component").alias("main"),
+        F.ceil((F.col("weight") - F.col("main.weight")) / BLOCK_SHINGLES).alias("guest_blocks"), F.ceil(F.col("weight") / BLOCK_SHINGLES).alias("all_blocks"))
+    everyone = docs.join(blocks, "region")
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
         """The side's documents with their sets, once for each block of the other side."""
-        placed = side.join(blocks, "arena").withColumn(own, F.pmod(F.xxhash64("id"), f"{own}s"))
+        placed = side.withColumn(own, F.pmod(F.xxhash64("id"), f"{own}s"))
         return placed.join(sets, "id").withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}s") - 1))).select(
-            "arena", "guest_block", "all_block", "id", "component", "found")
+            "region", "guest_block", "all_block", "id", "component", "found")
 
     def compare(guests: pa.Table, everyone: pa.Table) -> pa.Table:
-        a, b = [], []
+        a, b = np.array([], np.int64), np.array([], np.int64)
         if guests.num_rows and everyone.num_rows:
-            ids, component = (everyone.column(name).to_numpy() for name in ("id", "component"))
-            found = [np.frombuffer(f, np.uint64) for f in everyone.column("found").to_pylist()]
-            sizes = np.array([len(f) for f in found])
-            starts, shingle = np.cumsum(sizes) - sizes, np.concatenate(found)
-            for guest, home, own in zip(*(guests.column(name).to_pylist() for name in ("id", "component", "found")), strict=True):
-                own = np.frombuffer(own, np.uint64)
-                at = np.minimum(np.searchsorted(own, shingle), len(own) - 1)
-                common = np.add.reduceat((own[at] == shingle).astype(np.int64), starts)
-                linked = np.flatnonzero((100 * common >= percent * (len(own) + sizes - common)) & (component != home))
-                one_each = linked[np.unique(component[linked], return_index=True)[1]]
-                a += [guest] * len(one_each)
-                b += ids[one_each].tolist()
+            (a, home, own), (b, component, found) = (
+                (side.column("id").to_numpy(), side.column("component").to_numpy(), [np.frombuffer(f, np.uint64) for f in side.column("found").to_pylist()])
+                for side in (guests, everyone))
+            common = _common(own, found)
+            sizes = np.array([len(f) for f in own])[:, None] + np.array([len(f) for f in found])
+            guest, host = np.nonzero((100 * common >= percent * (sizes - common)) & (home[:, None] != component))
+            one_each = np.unique(np.stack([guest, component[host]]), axis=1, return_index=True)[1]
+            a, b = a[guest[one_each]], b[host[one_each]]
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    cell = ["arena", "guest_block", "all_block"]
-    visiting = dealt(guests, "guest_block", "all_block")
+    cell = ["region", "guest_block", "all_block"]
+    visiting = dealt(everyone.filter("component != main"), "guest_block", "all_block")
     left = visiting.toDF(*visiting.columns).groupBy(*cell)  # columns of its own, as both sides come from ``docs``
-    right = dealt(both, "all_block", "guest_block").groupBy(*cell)
+    right = dealt(everyone, "all_block", "guest_block").groupBy(*cell)
     return left.cogroup(right).applyInArrow(compare, "a long, b long")
 
 
@@ -187,8 +213,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     share an identifier count as one document with several texts.
 
     The trees miss a link at the threshold with a chance below 1 in 10,000, and less above
-    it.  In groups of thousands, documents are connected through their nearest neighbours,
-    and those without a link to these are compared with the whole group.
+    it.  Among thousands of similar documents, most are connected through their nearest
+    neighbours, and those that are not are compared with all of them.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -240,8 +266,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = stored(full.filter(linked("found_a", "found_b")).select("a", "b"), "links")
     members = with_words.join(groups, "digest").select("id", "node")
     nearest = stored(connected_components(links, f"{folder}/nearest"), "nearest-components").toDF("id", "component")
-    placed = stored(nodes.join(involved, "id", "left_semi").join(nearest, "id", "left").select(
-        "id", "size", F.coalesce("component", "id").alias("component")), "placed")
+    regions = stored(connected_components(likely, f"{folder}/likely-rounds"), "regions").toDF("id", "region")
+    placed = stored(nodes.join(regions, "id").join(nearest, "id", "left").select(
+        "id", "size", "region", F.coalesce("component", "id").alias("component")), "placed")
     more = stored(_missing_links(placed, likely, sets, percent), "more")
     component = connected_components(more.union(nearest), f"{folder}/all")
     grouped = members.join(component, "node", "left").groupBy("id").agg(F.min(F.coalesce("component", "node")).alias("component"))
