@@ -28,7 +28,7 @@ def exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return distinct_documents(docs)
+    return distinct_documents(docs, percent=80)
 
 
 def source_shares(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from corpus_pipeline import near_copies
 from tollgate.llm import warc
 from tollgate.llm.exact_dedup import duplicate_groups, unique_documents
 from tollgate.llm.licenses import license_scan
@@ -61,7 +62,7 @@ def test_exact_duplicates_of_a_frequent_text_repeated_rows_and_missing_ids(spark
     assert sorted((r.group_size, r.keep_id or -1) for r in found if r.kept) == [(1, -1), (2, 1000), (302, 299)]
 
 
-def plain_groups(rows):
+def plain_groups(rows, percent=85):
     sets = {}
     for i, text in rows:
         words = (text or "").encode().lower().split()
@@ -72,7 +73,7 @@ def plain_groups(rows):
         for a in sets:
             for b in sets:
                 both = len(sets[a] & sets[b])
-                if both and 100 * both >= 85 * len(sets[a] | sets[b]):
+                if both and 100 * both >= percent * len(sets[a] | sets[b]):
                     label[a] = label[b] = min(label[a], label[b])
     return {(i, len(sets[i]), label[i], label[i] == i) for i in sets}
 
@@ -81,12 +82,17 @@ def test_near_duplicates(spark, docs):
     rows = [(i, text) for i, text, *_ in ROWS]
     for k in range(1, 12):  # a chain of texts, each near the one before it only
         rows.append((100 + k, " ".join(WORDS[2 * k:2 * k + 100])))
-    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), percent=85).collect()
     assert {tuple(r) for r in found} == plain_groups(rows)
-    kept = {i for i, _, _, stays in plain_groups([(i, text) for i, text, *_ in ROWS]) if stays}
+    kept = {i for i, _, _, stays in plain_groups([(i, text) for i, text, *_ in ROWS], 80) if stays}
     assert {tuple(r) for r in distinct_documents(docs).collect()} == {ROWS[i] for i in kept}
 
 
+def test_near_copies_of_the_corpus_are_four_fifths_alike(spark):
+    rows = [(i, " ".join(WORDS[:100] + [f"x{i}-{k}" for k in range(10)])) for i in range(2)]  # 96 of 116 shingles in common
+    assert [r.doc_id for r in near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()] == [0]
+
+
 def test_near_duplicates_of_few_members_of_a_crowd(spark):
     """Variants of one text, many of which are near a few others only."""
     dice = random.Random(3)
@@ -105,7 +111,7 @@ def test_near_duplicates_of_few_members_of_a_crowd(spark):
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
     rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
-    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), percent=85).collect()
     assert 1 < len(set(group)) < 400
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
 

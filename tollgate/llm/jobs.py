@@ -51,7 +51,7 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group of near duplicates."""
-    return near_duplicates(_documents(spark, tables_dir))
+    return near_duplicates(_documents(spark, tables_dir), percent=85)
 
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ SHINGLE_WORDS = 5
 HASHES = 64
 TREES = 16
 DEPTH = 10  # hashes in a tree's sort key
-SHARED = 4  # of which candidates share at least so many
+SHARED = 3  # of which candidates share at least so many
 NEIGHBOURS = 4  # rows before each row of a sorted tree
 DOUBT = 0.15  # signatures may underestimate the similarity by this much
 BLOCK_SHINGLES = 1 << 18  # shingles, about, of the documents that are compared as one block
@@ -198,7 +198,7 @@ def _missing_links(docs: DataFrame, likely: DataFrame, sets: DataFrame, percent:
     return left.cogroup(right).applyInArrow(compare, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85) -> DataFrame:
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
     """One row per input row with the group of near duplicates that it belongs to.
 
     Two documents are linked if their sets of shingles have at least ``percent`` percent in
@@ -277,7 +277,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.col("id").eqNullSafe(F.coalesce("component", "id")).alias("kept"))
 
 
-def distinct_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85) -> DataFrame:
+def distinct_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
     """The rows of ``docs``, all columns included, that ``near_duplicates`` keeps."""
     dropped = near_duplicates(docs, id_col, text_col, percent).filter("not kept").select(id_col).distinct()
     return docs.join(dropped, id_col, "left_anti").select(*(f"`{name}`" for name in docs.columns))
