@@ -1,6 +1,7 @@
 """The text operators against plain Python statements of their results, on invented rows."""
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter, defaultdict
@@ -8,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from corpus_pipeline import near_copies
-from tollgate.llm import warc
+from tollgate.llm import near_dedup, warc
 from tollgate.llm.exact_dedup import duplicate_groups, unique_documents
 from tollgate.llm.licenses import license_scan
 from tollgate.llm.mixing import mix_sources
@@ -88,6 +89,14 @@ def test_near_duplicates(spark, docs):
     assert {tuple(r) for r in distinct_documents(docs).collect()} == {ROWS[i] for i in kept}
 
 
+@pytest.mark.parametrize("alike", [0.8, 0.85])
+def test_links_at_the_threshold_are_hardly_missed(alike):
+    needed = math.ceil(near_dedup.HASHES * (alike - near_dedup.DOUBT))
+    doubted = sum(math.comb(near_dedup.HASHES, k) * alike**k * (1 - alike) ** (near_dedup.HASHES - k) for k in range(needed))
+    never_met = (1 - alike**near_dedup.SHARED) ** near_dedup.TREES
+    assert doubted + never_met < 1e-4
+
+
 def test_near_copies_of_the_corpus_are_four_fifths_alike(spark):
     rows = [(i, " ".join(WORDS[:100] + [f"x{i}-{k}" for k in range(10)])) for i in range(2)]  # 96 of 116 shingles in common
     assert [r.doc_id for r in near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()] == [0]

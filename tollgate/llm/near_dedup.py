@@ -35,7 +35,7 @@ TREES = 16
 DEPTH = 10  # hashes in a tree's sort key
 SHARED = 3  # of which candidates share at least so many
 NEIGHBOURS = 4  # rows before each row of a sorted tree
-DOUBT = 0.15  # signatures may underestimate the similarity by this much
+DOUBT = 0.22  # signatures may underestimate the similarity by this much
 BLOCK_SHINGLES = 1 << 18  # shingles, about, of the documents that are compared as one block
 LEAST_SHINGLES = 128  # that a document counts for there, so that a block has few documents
 FREQUENT = 1024  # pairs of documents with a common shingle, from which a matrix counts them
@@ -212,8 +212,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     identifier are compared with nothing: they stay, with a NULL ``component_id``.  Rows that
     share an identifier count as one document with several texts.
 
-    The trees miss a link at the threshold with a chance below 1 in 10,000, and less above
-    it.  Among thousands of similar documents, most are connected through their nearest
+    For a ``percent`` of 80 or more, a link at the threshold is missed with a chance below 1 in
+    10,000, by the trees and the signatures together, and less above it.  Among thousands of similar documents, most are connected through their nearest
     neighbours, and those that are not are compared with all of them.
     """
     spark = docs.sparkSession
