@@ -164,6 +164,17 @@ def test_personal_data(docs):
     assert [s.kind for r in find_pii(docs).collect() for s in r.spans if r.doc_id == 18] == ["iban"]
 
 
+def test_a_context_word_holds_for_a_list(spark):
+    keys = [c * 31 + "1" for c in "abcdef"]
+    texts = [  # made-up numbers and tokens
+        "SSN: 123-45-6789, 987-65-4321, 111-22-3333 and 222-33-4444", "tokens " + "\n".join(keys),
+        "123-45-6789, 987-65-4321", "111-22-3333, ssn 123-45-6789" + " far" * 20 + " 987-65-4321, 222-33-4444",
+    ]
+    found = find_pii(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: [s.value for s in r.spans] for r in found} == {
+        0: ["123-45-6789", "987-65-4321", "111-22-3333", "222-33-4444"], 1: keys, 2: [], 3: ["123-45-6789"]}
+
+
 def test_tokens_round_trip(docs):
     codec = tokenizer(default_ranks())
     for row in decode_documents(encode_documents(docs)).collect():

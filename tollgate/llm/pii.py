@@ -21,7 +21,8 @@ class Kind:
     no other search.
     ``confirm`` names the check of a proposed value.  ``score`` is its weight without
     context; a word of ``context`` within ``NEARBY`` characters before it adds
-    ``CONTEXT_BONUS``.  Spans below ``ACCEPT`` are dropped.
+    ``CONTEXT_BONUS``, and so does a span with that bonus, so a word holds for a whole list.
+    Spans below ``ACCEPT`` are dropped.
     """
 
     name: str
@@ -94,18 +95,24 @@ def _spans(text: Column, kind: Kind) -> Column:
     def total(lengths: Column) -> Column:
         return F.aggregate(lengths, F.lit(0), lambda a, n: a + n)
 
+    # A letter for each gap: c with a context word near its end, s if short, n otherwise.  Short
+    # gaps that follow a c directly become c too.
+    letters = F.array_join(F.transform(gaps, lambda gap: F.when(F.right(gap, F.lit(NEARBY)).rlike(f"(?i){kind.context}"), "c").when(
+        F.char_length(gap) <= NEARBY, "s").otherwise("n")), "")
+    context = F.split(F.regexp_replace(letters, r"c|\G(?!^)s", "c"), "")
+
     def located(both: Column) -> Column:
         return F.transform(both["matches"], lambda value, i: F.struct(
-            value.alias("value"), F.get(both["gaps"], i).alias("before"),
+            value.alias("value"), (F.get(both["context"], i) == "c").alias("in_context"),
             total(F.transform(F.slice(both["gaps"], 1, i + 1), F.char_length)).alias("gap_chars"),
             total(F.transform(F.slice(both["matches"], 1, i), F.char_length)).alias("match_chars")))
 
-    found = F.transform(located(F.struct(matches.alias("matches"), gaps.alias("gaps"))), lambda m: F.struct(
+    found = F.transform(located(F.struct(matches.alias("matches"), gaps.alias("gaps"), context.alias("context"))), lambda m: F.struct(
         F.lit(kind.name).alias("kind"),
         (m["gap_chars"] + m["match_chars"]).alias("start"),
         (m["gap_chars"] + m["match_chars"] + F.char_length(m["value"])).alias("end"),
         m["value"].alias("value"),
-        (F.lit(kind.score) + F.when(F.right(m["before"], F.lit(NEARBY)).rlike(f"(?i){kind.context}"), CONTEXT_BONUS).otherwise(0.0)).alias("score")))
+        (F.lit(kind.score) + F.when(m["in_context"], CONTEXT_BONUS).otherwise(0.0)).alias("score")))
     kept = F.filter(found, lambda s: (s["score"] >= ACCEPT) & _confirmed(kind.confirm, s["value"]))
     return F.when(text.rlike(kind.hint) & text.rlike(kind.pattern), kept)
 
