@@ -1,5 +1,6 @@
 """The text operators against plain Python statements of their results, on invented rows."""
 
+import gzip
 import hashlib
 import math
 import random
@@ -260,6 +261,14 @@ def test_archives(spark, workdir):
     assert {bytes(r.payload).decode() for r in found if r.payload is not None} == {long, "", "short"}
 
 
+def test_a_changed_payload_is_noticed():
+    digest = hashlib.sha256(b"page").hexdigest()
+    right, wrong = (gzip.decompress(warc._record("1", "u", payload, 4, digest, None)) for payload in (b"page", b"pace"))  # corrupted for the test
+    assert warc._parse(right, True)[5:] == (digest, b"page")
+    with pytest.raises(ValueError, match="digest"):
+        warc._parse(wrong, True)
+
+
 def test_zip_directory_with_64_bit_sizes(tmp_path):
     import zipfile
 

@@ -7,6 +7,7 @@ Files are reached through Arrow's file systems, so the folder may be on any stor
 all executors share.
 """
 
+import hashlib
 import itertools
 import json
 import struct
@@ -174,7 +175,10 @@ def _parse(record: bytes, with_payload: bool) -> tuple:
     kind = fields["WARC-Type"]
     if kind == "response" and len(payload) != size:
         raise ValueError(f"the record of page {page[0]} is cut short")
-    return (page[0], fields.get("WARC-Target-URI"), kind, page[1], size, fields["WARC-Payload-Digest"].partition(":")[2],
+    digest = fields["WARC-Payload-Digest"].partition(":")[2]
+    if kind == "response" and hashlib.sha256(payload).hexdigest() != digest:
+        raise ValueError(f"the payload of page {page[0]} differs from its digest")
+    return (page[0], fields.get("WARC-Target-URI"), kind, page[1], size, digest,
             payload if with_payload and kind == "response" else None)
 
 
@@ -203,7 +207,8 @@ def read_archives(files: DataFrame, folder: str, with_payload: bool = True) -> D
 
     Returns ``id``, ``url``, ``record_type``, ``refers_to`` (identifier of the response that a
     revisit repeats), ``payload_bytes`` and ``payload_digest`` of the full payload, and
-    ``payload`` (NULL for revisits, or throughout unless asked for).
+    ``payload`` (NULL for revisits, or throughout unless asked for).  A response whose payload
+    does not have the digest of its header is an error.
     """
     ship_package(files.sparkSession)
     runs = files.mapInArrow(_locate_task(folder), "file string, start bigint, length bigint")
