@@ -1,0 +1,17 @@
+"""Intermediate tables of one run of an operator."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tollgate.session import new_workspace
+
+
+class Scratch:
+    """A new folder for a run's intermediate tables, which all executors share."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.folder = spark, new_workspace(spark, name)
+
+    def keep(self, frame: DataFrame, name: str) -> DataFrame:
+        """``frame`` written and read back: not computed again, and with a size that the planner knows."""
+        frame.write.parquet(f"{self.folder}/{name}")
+        return self.spark.read.schema(frame.schema).parquet(f"{self.folder}/{name}")
