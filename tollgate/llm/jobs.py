@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tollgate.llm.exact_dedup import duplicate_groups
 from tollgate.llm.licenses import license_scan
+from tollgate.llm.line_dedup import LineStore
 from tollgate.llm.mixing import mix_sources
 from tollgate.llm.near_dedup import near_duplicates
 from tollgate.llm.pii import find_pii, pii_summary
@@ -83,3 +84,11 @@ def archive_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     kind = pages.schema["page_id"].dataType
     return records.select(
         F.col("id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind).alias("refers_to"))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier one holds too: line counts and the digest of what is left."""
+    docs = _documents(spark, tables_dir)
+    store = LineStore(spark, new_workspace(spark, "lines"))
+    store.add(docs)
+    return store.drop_repeats(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

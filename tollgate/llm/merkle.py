@@ -10,9 +10,10 @@ computes the places of its siblings, meets them there and emits the parent.  Nod
 their place in the tree as the key, so a group that holds most rows is dealt like any other.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tollgate.llm.places import numbered
 from tollgate.llm.storage import Scratch
 
 FANOUT = 8
@@ -28,22 +29,6 @@ def row_digest(*values: Column) -> Column:
     return F.sha2(F.concat(*(F.coalesce(F.concat(F.octet_length(t), F.lit(":"), t), F.lit("-")) for t in texts)), 256)
 
 
-def _numbered(rows: DataFrame, order: list[str], work: Scratch, name: str) -> DataFrame:
-    """``rows`` with their ``place`` within ``tree`` (from 0, by ``order``) and the ``size`` of the tree.
-
-    The rows are sorted in ranges, which a large tree may cross.  Only one figure per
-    range and tree is added up over the ranges.
-    """
-    ranges = int(work.spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.repartitionByRange(ranges, "tree", *order).sortWithinPartitions("tree", *order)
-    ranged = work.keep(ranged.withColumn("serial", F.monotonically_increasing_id()), f"{name}-sorted").withColumn("range", F.shiftright("serial", 33))
-    parts = ranged.groupBy("tree", "range").agg(F.min("serial").alias("first"), F.count("*").alias("n"))
-    tree = Window.partitionBy("tree")
-    starts = parts.select(
-        "tree", "range", (F.sum("n").over(tree.orderBy("range")) - F.col("n") - F.col("first")).alias("shift"), F.sum("n").over(tree).alias("size"))
-    return ranged.join(work.keep(starts, f"{name}-starts"), ["tree", "range"]).withColumn("place", F.col("serial") + F.col("shift")).drop("range", "serial", "shift")
-
-
 def _levels(leaves: DataFrame, fanout: int, work: Scratch, name: str) -> list[DataFrame]:
     """All levels of the trees, ``leaves`` first.
 
@@ -119,13 +104,13 @@ def merkle_manifest(
     tree = F.coalesce(F.concat(F.lit("="), F.col(group_col).cast("string")), F.lit("")).alias("tree")
     leaves = docs.select(
         tree, F.col(id_col).alias("id"), row_digest(*(F.col(c) for c in columns)).alias("digest"), F.struct(F.lit(0).alias("_"), *(c.alias(n) for n, c in also.items())).alias("also"))
-    groups = _levels(work.keep(_numbered(work.keep(leaves, "leaves"), ["id", "digest"], work, "rows"), "rows"), fanout, work, "group")
+    groups = _levels(work.keep(numbered(work.keep(leaves, "leaves"), ["id", "digest"], work, "rows"), "rows"), fanout, work, "group")
 
     roots = None
     for level in groups:
         part = level.filter("size = 1").select(F.lit("").alias("tree"), F.col("tree").alias("id"), "digest")
         roots = part if roots is None else roots.unionByName(part)
-    top = _levels(work.keep(_numbered(work.keep(roots, "roots"), ["id"], work, "groups"), "groups"), fanout, work, "top")
+    top = _levels(work.keep(numbered(work.keep(roots, "roots"), ["id"], work, "groups"), "groups"), fanout, work, "top")
     nothing = F.array().cast("array<struct<slot:int,run:string>>")
     summit = top[-1].filter("size = 1").select("tree", F.col("digest").alias("root"), nothing.alias("path"))
     tops = _paths(top, summit, fanout).select(F.col("id").alias("tree"), F.col("digest").alias("subroot"), "root", "path")

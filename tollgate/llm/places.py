@@ -1,0 +1,22 @@
+"""Places of rows in groups too large for one task."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tollgate.llm.storage import Scratch
+
+
+def numbered(rows: DataFrame, order: list[str], work: Scratch, name: str) -> DataFrame:
+    """``rows`` with their ``place`` within ``tree`` (from 0, by ``order``) and the ``size`` of the tree.
+
+    The rows are sorted in ranges, which a large tree may cross.  Only one figure per
+    range and tree is added up over the ranges.
+    """
+    ranges = int(work.spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.repartitionByRange(ranges, "tree", *order).sortWithinPartitions("tree", *order)
+    ranged = work.keep(ranged.withColumn("serial", F.monotonically_increasing_id()), f"{name}-sorted").withColumn("range", F.shiftright("serial", 33))
+    parts = ranged.groupBy("tree", "range").agg(F.min("serial").alias("first"), F.count("*").alias("n"))
+    tree = Window.partitionBy("tree")
+    starts = parts.select(
+        "tree", "range", (F.sum("n").over(tree.orderBy("range")) - F.col("n") - F.col("first")).alias("shift"), F.sum("n").over(tree).alias("size"))
+    return ranged.join(work.keep(starts, f"{name}-starts"), ["tree", "range"]).withColumn("place", F.col("serial") + F.col("shift")).drop("range", "serial", "shift")

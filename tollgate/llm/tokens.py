@@ -18,7 +18,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollgate.llm.text import filled
+from tollgate.llm.text import filled, slices
 from tollgate.session import ship_package
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -29,7 +29,6 @@ FIRST_WINDOW = 64
 # No match of the split pattern has white space after another character, or an ASCII
 # punctuation mark after an ASCII letter or digit.
 CERTAIN_BREAK = re.compile(r"\S(?=[ \n])|[0-9A-Za-z](?=[!-/:-@\[-`{-~])")
-BATCH_CHARS = 1 << 22
 
 
 def default_ranks() -> str:
@@ -80,20 +79,6 @@ def decode(ids: np.ndarray, codec: tiktoken.Encoding) -> bytes:
     return decode(ids[:len(ids) // 2], codec) + decode(ids[len(ids) // 2:], codec)
 
 
-def _slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with a bounded amount of data, or a single row."""
-    data = batch.column(column)
-    data = data.cast(pa.large_binary()) if pa.types.is_string(data.type) else data
-    sizes = np.diff(np.frombuffer(data.buffers()[1], np.int64 if pa.types.is_large_binary(data.type) else np.int32)[data.offset:data.offset + len(data) + 1])
-    start, total = 0, 0
-    for at, size in enumerate(sizes.tolist()):
-        if total and total + size > BATCH_CHARS:
-            yield batch.slice(start, at - start)
-            start, total = at, 0
-        total += size
-    yield batch.slice(start)
-
-
 def encode_documents(docs: DataFrame, ranks_path: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col`` and ``ids`` (array of int), one row per input row.
 
@@ -107,7 +92,7 @@ def encode_documents(docs: DataFrame, ranks_path: str | None = None, id_col: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = tokenizer(path)
         for batch in batches:
-            for part in _slices(batch, "text"):
+            for part in slices(batch, "text"):
                 ids = [encode(text, codec) for text in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(ids, pa.list_(pa.int32()))], names=["id", "ids"])
 
@@ -126,7 +111,7 @@ def decode_documents(encoded: DataFrame, ranks_path: str | None = None) -> DataF
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = tokenizer(path)
         for batch in batches:
-            for part in _slices(batch, "ids"):
+            for part in slices(batch, "ids"):
                 lists = part.column("ids")
                 decoded = [b"" if ids.values is None else decode(ids.values.to_numpy(zero_copy_only=False), codec) for ids in lists]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(decoded, pa.binary())], names=[*part.schema.names, "decoded"])
