@@ -1,15 +1,18 @@
 """Landing line codec: parsing against a plain-Python reference, and the export round trip."""
 
+import pathlib
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import normalized, tables_dir
 from tests.linecheck import SKIP, parse
-from tollgate.functions.linecodec import encode_line
+from tollgate.functions.linecodec import encode_line, plain_double
 from tollgate.plans import flow_queries as fq
 from tollgate.plans import source_queries as sq
-from tollgate.schema import LANDING_LINE_SCHEMA, RECORD_COLUMNS
+from tollgate.schema import LANDING_LINE_SCHEMA, RECORD_COLUMNS, RECORD_SCHEMA
 from tollgate.sources.landing import parse_landing
 from tollgate.sources.textfiles import parse_lines, read_delimited, write_delimited
 
@@ -131,3 +134,27 @@ def test_dataset_create_fails_on_existing_path(spark, workdir):
         sinks.create_dataset(spark, rows.limit(0), empty_path, fmt)
         back = sinks.read_dataset(spark, empty_path, fmt)
         assert back.count() == 0 and back.columns == rows.columns
+
+
+ODD_DOUBLES = [0.0, -0.0, 1.0, 12345678.0, -1.2345678e7, 0.0001, -0.00012345, 1e-3, 1.5e300, -2.5e-300, 9007199254740993.0, 5e-324, 1.7976931348623157e308, 123.456, 1e7, None]
+
+
+def test_doubles_are_written_without_an_exponent(spark):
+    df = spark.createDataFrame([(x,) for x in ODD_DOUBLES], "x double")
+    for value, text in df.select("x", plain_double(F.col("x"))).collect():
+        assert text is None if value is None else re.fullmatch(r"-?[0-9]+\.[0-9]+", text) and float(text) == value and (len(text) < 20 or "e" in repr(value))
+
+
+def test_every_value_of_the_source_reaches_master(spark, workdir):
+    texts = ["two\nlines", "a\r\nb", "\r", '"', 'say "hi", twice', "", " padded ", ",", "\\", "\\N", "x" * 5000, None, "é\U0001f600", "﻿mark", "tab\t", '""', "last\n"]
+    rows = [("GOODS", t, "HS", i, t, 2015, 1, ODD_DOUBLES[i % len(ODD_DOUBLES)], "2016-03-04T00:00:00", None) for i, t in enumerate(texts * 2)]
+    spark.createDataFrame(rows, RECORD_SCHEMA).write.parquet(f"{workdir}/trade_records.parquet")
+    assert normalized(fq.source_to_master(spark, workdir).collect()) == normalized(rows)
+    lines = fq.job_extract(spark, workdir)
+    parsed = parse_lines(lines.select(F.lit(0).cast("bigint").alias("line_id"), "line"))
+    assert parsed.filter("malformed").count() == 0 and normalized(parsed.select(*RECORD_COLUMNS).collect()) == normalized(rows)
+    # The lines are those that the files hold, byte for byte.
+    path = f"{workdir}/again"
+    write_delimited(sq.source_records(spark, workdir), path, n_files=1)
+    stored = b"".join(f.read_bytes() for f in pathlib.Path(path).glob("part-*"))
+    assert sorted(stored) == sorted("".join(r.line + "\n" for r in lines.collect()).encode())

@@ -6,7 +6,8 @@ The export format is headerless delimited text in schema order:
 * a string that is empty or holds the separator, a double quote, CR or LF is
   enclosed in double quotes with inner quotes doubled; other strings are
   written as they are, spaces and Unicode included;
-* integers are plain decimals and doubles use the shortest round-trip form.
+* integers are plain decimals, and doubles the shortest ones that read back unchanged, with a
+  digit after the point and without an exponent.
 
 Parsing is a pair of JVM-side regexes: one validates the whole line, one splits it
 into fields.
@@ -109,13 +110,25 @@ def _quote_string(v: Column, sep: str) -> Column:
     return F.when(needs_quotes, quoted).otherwise(v)
 
 
+def plain_double(c: Column) -> Column:
+    """A double as the shortest decimal that reads back to it, without an exponent."""
+    text = c.cast("string")
+    power = F.split_part(text, F.lit("E"), F.lit(2)).try_cast("int")
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    digits = F.regexp_replace(F.regexp_replace(text, "E.*|[-.]", ""), "(?<=.)0+$", "")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    whole = F.rpad(digits, F.greatest(power + 1, F.length(digits)), "0")
+    large = F.concat(F.left(whole, power + 1), F.lit("."), F.coalesce(F.nullif(F.substr(whole, power + 2), F.lit("")), F.lit("0")))
+    return F.when(power.isNull(), text).otherwise(F.concat(sign, F.when(power < 0, small).otherwise(large)))
+
+
 def encode_field(c: Column, data_type: T.DataType, sep: str = ",") -> Column:
     """Text of one field as the export writes it; NULL becomes the empty field."""
     if isinstance(data_type, T.StringType):
         text = _quote_string(c, sep)
+    elif isinstance(data_type, T.DoubleType):
+        text = plain_double(c)
     else:
-        # Integers print as plain decimals; doubles print in Java's shortest
-        # round-trip form, which always keeps one digit after the point.
         text = c.cast("string")
     return F.coalesce(text, F.lit(""))
 

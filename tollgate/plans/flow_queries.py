@@ -16,11 +16,11 @@ from tollgate.operators.gate import DATE_GATE, classify_chain
 from tollgate.functions.rules import DATE_OK, type_recover
 from tollgate.plans.chain import run_chain
 from tollgate.plans.jobs import extract_job
-from tollgate.plans.layout import FlowLayout, query_zone
+from tollgate.plans.layout import JOB_METRICS_FOLDER, FlowLayout, query_zone
 from tollgate.plans.source_queries import classified_source, source_records
 from tollgate.schema import JOB_METRICS_SCHEMA, RECORD_COLUMNS, table_path
 from tollgate.session import new_workspace
-from tollgate.sources.landing import parse_landing, read_landing_folder, read_landing_lines
+from tollgate.sources.landing import parse_landing, read_extract, read_landing_lines
 from tollgate.sources.messages import MessageLog, decode_records
 from tollgate.sources.textfiles import parse_lines, read_delimited, write_delimited
 
@@ -166,7 +166,8 @@ def job_verify_master(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_job_reports(spark: SparkSession, layout: FlowLayout) -> DataFrame:
     """The completion rows of every finished job in the flow folder."""
-    return spark.read.schema(JOB_METRICS_SCHEMA).option("recursiveFileLookup", "true").parquet(layout.job_metrics_path)
+    folders = layout.versions.folders(spark, JOB_METRICS_FOLDER)
+    return spark.read.schema(JOB_METRICS_SCHEMA).parquet(*(f"{layout.root}/{folder}" for folder in folders))
 
 
 def outcome_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -277,7 +278,7 @@ def source_to_master(spark: SparkSession, tables_dir: str, run_id: str = "run-1"
     """Extract the source table to landing text, run the chain, deliver master."""
     layout = FlowLayout(new_workspace(spark, "source_to_master"))
     landing_path = extract_job(spark, source_records(spark, tables_dir), layout, run_id)
-    run_chain(spark, layout, read_landing_folder(spark, landing_path), run_id)
+    run_chain(spark, layout, read_extract(spark, landing_path), run_id)
     return layout.zone("master").read(spark).select(*RECORD_COLUMNS)
 
 

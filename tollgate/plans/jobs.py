@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tollgate.functions import messages
 from tollgate.operators.gate import DATE_GATE, DATE_REPAIR, MALFORMED, TYPE_GATE, TYPE_RECOVERY, UNKNOWN, Gate
-from tollgate.plans.layout import FlowLayout
+from tollgate.plans.layout import JOB_METRICS_FOLDER, FlowLayout
 from tollgate.schema import JOB_METRICS_SCHEMA
 from tollgate.sources import fs
 from tollgate.sources.messages import MessageLog
@@ -60,13 +60,13 @@ class JobReport:
         return messages.JOB_TOPIC[self.job]
 
 
-def _job_path(layout: FlowLayout, run_id: str, job: str) -> str:
-    return f"{layout.job_metrics_path}/run={run_id}/job={job}"
+def _job_path(spark: SparkSession, layout: FlowLayout, run_id: str, job: str) -> str:
+    return f"{layout.root}/{layout.versions.current(spark).job_folder(JOB_METRICS_FOLDER, run_id, job)}"
 
 
 def finished_report(spark: SparkSession, layout: FlowLayout, run_id: str, job: str) -> JobReport | None:
     """The completion row of ``job`` in ``run_id``, if the job finished."""
-    path = _job_path(layout, run_id, job)
+    path = _job_path(spark, layout, run_id, job)
     if not fs.exists(spark, f"{path}/_SUCCESS"):
         return None
     row = spark.read.schema(JOB_METRICS_SCHEMA).parquet(path).first()
@@ -85,7 +85,7 @@ def finish(
         log.publish(spark, topic or report.topic, messages.MESSAGE_KEY, report.message)
     row = (report.run_id, report.job, report.total, report.accepted, report.rejected, report.unknown, report.malformed)
     spark.createDataFrame([row], JOB_METRICS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-        _job_path(layout, report.run_id, report.job)
+        _job_path(spark, layout, report.run_id, report.job)
     )
     return report
 
@@ -220,19 +220,22 @@ def date_gate_job(
 
 
 def date_repair_job(
-    spark: SparkSession, layout: FlowLayout, run_id: str, log: MessageLog | None, next_load: bool = False
+    spark: SparkSession, layout: FlowLayout, run_id: str, log: MessageLog | None, next_load: bool = False,
+    gate: Gate = DATE_REPAIR, quarantine: DataFrame | None = None,
 ) -> JobReport:
     """Rewrite day-first dates of the date quarantine and recheck them.
 
     Repaired rows are appended to raw (once per run id); the rest go, rewritten,
-    to the date dead letter.
+    to the date dead letter.  Another repair comes with its own ``gate``, and other rows
+    than those of the date quarantine as ``quarantine``.
     """
     routes = {
         "repaired": (layout.zone("raw"), "append"),
         "dead": (layout.zone("date_dead_letter"), _first_mode(next_load)),
     }
-    quarantine = layout.zone("date_quarantine").read(spark, run_id if next_load else None)
-    return gate_job(spark, layout, DATE_REPAIR, quarantine, routes, run_id, log)
+    if quarantine is None:
+        quarantine = layout.zone("date_quarantine").read(spark, run_id if next_load else None)
+    return gate_job(spark, layout, gate, quarantine, routes, run_id, log)
 
 
 def type_gate_job(
@@ -283,7 +286,7 @@ def extract_job(
     others = landing.other_runs(spark, run_id)
     if others:
         raise ZoneConflictError(f"landing zone {landing.root} holds other data: {others}")
-    path = landing.run_path(run_id, "extract")
+    path = landing.run_path(spark, run_id, "extract")
     write_delimited(source.select(*[f.name for f in landing.schema.fields]), path, sep=sep, n_files=n_files, mode="overwrite")
     return path
 

@@ -82,7 +82,7 @@ _PARSED_WITH_PATH = (
 _REWRITE = f"regexp_replace(publicationDate, {_DATE_DMY}, '\\3-\\2-\\1T\\4:\\5:\\6', 'g')"
 
 # Every parsed line with its fate in the chain.
-_CLASSIFIED = f"""
+CLASSIFIED_SQL = f"""
 WITH g AS (
   SELECT *,
          CASE WHEN malformed THEN 'malformed' WHEN publicationDate IS NULL THEN 'unknown'
@@ -120,15 +120,15 @@ FROM tr
 
 _ZONE_COLS = "line_id, type, freq, px, r, rDesc, ps, TotalRecords, isOriginal, publicationDate, isPartnerDetail"
 
-JOB_DATE_GATE_SQL = f"SELECT line_id, date_gate AS outcome FROM ({_CLASSIFIED})"
+JOB_DATE_GATE_SQL = f"SELECT line_id, date_gate AS outcome FROM ({CLASSIFIED_SQL})"
 
-JOB_DATE_REPAIR_SQL = f"SELECT line_id, date_repair AS outcome, publicationDate FROM ({_CLASSIFIED}) WHERE date_repair IS NOT NULL"
+JOB_DATE_REPAIR_SQL = f"SELECT line_id, date_repair AS outcome, publicationDate FROM ({CLASSIFIED_SQL}) WHERE date_repair IS NOT NULL"
 
-JOB_TYPE_GATE_SQL = f"SELECT line_id, type_gate AS outcome FROM ({_CLASSIFIED}) WHERE type_gate IS NOT NULL"
+JOB_TYPE_GATE_SQL = f"SELECT line_id, type_gate AS outcome FROM ({CLASSIFIED_SQL}) WHERE type_gate IS NOT NULL"
 
-JOB_TYPE_RECOVERY_SQL = f"SELECT line_id, type_recovery AS outcome FROM ({_CLASSIFIED}) WHERE type_recovery IS NOT NULL"
+JOB_TYPE_RECOVERY_SQL = f"SELECT line_id, type_recovery AS outcome FROM ({CLASSIFIED_SQL}) WHERE type_recovery IS NOT NULL"
 
-JOB_CHAIN_SQL = f"SELECT {_ZONE_COLS} FROM ({_CLASSIFIED}) WHERE final_zone = 'master'"
+JOB_CHAIN_SQL = f"SELECT {_ZONE_COLS} FROM ({CLASSIFIED_SQL}) WHERE final_zone = 'master'"
 
 JOB_NEXT_LOAD_SQL = f"""
 SELECT m.line_id, regexp_replace(l.path, '/[^/]*$', '') AS load, m.* EXCLUDE (line_id) FROM ({JOB_CHAIN_SQL}) m JOIN landing_lines l USING (line_id)
@@ -142,13 +142,13 @@ FROM ({JOB_CHAIN_SQL}) WHERE regexp_matches(type, {_TYPE_RECOVER})
 ROW_LINEAGE_SQL = f"""
 SELECT line_id, final_zone, coalesce(date_repair = 'repaired', FALSE) AS date_repaired,
        coalesce(type_recovery = 'recovered', FALSE) AS type_recovered
-FROM ({_CLASSIFIED})
+FROM ({CLASSIFIED_SQL})
 """
 
 DEAD_LETTER_REPORT_SQL = f"""
 SELECT line_id, CASE WHEN final_zone = 'date_dead_letter' THEN 'date' ELSE 'type' END AS dead_letter,
        CASE WHEN final_zone = 'date_dead_letter' THEN publicationDate ELSE type END AS failed_value
-FROM ({_CLASSIFIED}) WHERE final_zone IN ('date_dead_letter', 'type_dead_letter')
+FROM ({CLASSIFIED_SQL}) WHERE final_zone IN ('date_dead_letter', 'type_dead_letter')
 """
 
 MASTER_DEDUP_SQL = f"""
@@ -158,7 +158,7 @@ FROM ({JOB_CHAIN_SQL}) GROUP BY ALL
 
 PREVIEW_SQL = f"""
 SELECT line_id, type, freq, px, r, rDesc, ps, TotalRecords, isOriginal, parsed_date AS publicationDate, isPartnerDetail
-FROM ({_CLASSIFIED}) WHERE date_gate = 'rejected' ORDER BY line_id LIMIT 20
+FROM ({CLASSIFIED_SQL}) WHERE date_gate = 'rejected' ORDER BY line_id LIMIT 20
 """
 
 LANDING_FILE_STATS_SQL = f"""
@@ -173,7 +173,7 @@ FROM (
          count(*) FILTER (WHERE date_gate = 'accepted') AS accepted,
          count(*) FILTER (WHERE date_gate = 'rejected') AS rejected,
          count(*) FILTER (WHERE date_gate = 'unknown') AS unknown
-  FROM ({_CLASSIFIED}) GROUP BY path
+  FROM ({CLASSIFIED_SQL}) GROUP BY path
 ) c USING (path)
 """
 
@@ -183,7 +183,7 @@ FROM landing_lines WHERE line <> '' GROUP BY line HAVING count(*) > 1
 """
 
 OUTCOME_TALLY_SQL = f"""
-WITH c AS (SELECT * FROM ({_CLASSIFIED}))
+WITH c AS (SELECT * FROM ({CLASSIFIED_SQL}))
 SELECT 'date_gate' AS job, count(*) AS total,
        count(*) FILTER (WHERE date_gate = 'accepted') AS accepted,
        count(*) FILTER (WHERE date_gate = 'rejected') AS rejected,
@@ -202,7 +202,7 @@ SELECT 'type_recovery', count(*) FILTER (WHERE type_recovery IS NOT NULL),
 """
 
 ZONE_RECONCILIATION_SQL = f"""
-WITH c AS (SELECT * FROM ({_CLASSIFIED}))
+WITH c AS (SELECT * FROM ({CLASSIFIED_SQL}))
 SELECT 'landing' AS zone, count(*) AS rows FROM c
 UNION ALL SELECT 'raw', count(*) FILTER (WHERE date_gate = 'accepted' OR date_repair = 'repaired') FROM c
 UNION ALL SELECT 'date_quarantine', count(*) FILTER (WHERE date_gate = 'rejected') FROM c

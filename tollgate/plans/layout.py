@@ -4,8 +4,11 @@ from dataclasses import dataclass
 
 from tollgate.schema import MALFORMED_SCHEMA, RECORD_SCHEMA, ZONE_SCHEMA
 from tollgate.sources import fs
+from tollgate.sources.versions import Versions
 from tollgate.sources.zones import Zone
 
+JOB_METRICS_FOLDER = "_jobs"
+
 # Zone name -> storage format.  Text zones use the landing line format.
 ZONE_FORMATS = {
     "landing": "text",
@@ -38,7 +41,11 @@ class FlowLayout:
 
     @property
     def job_metrics_path(self) -> str:
-        return f"{self.root}/_jobs"
+        return f"{self.root}/{JOB_METRICS_FOLDER}"
+
+    @property
+    def versions(self) -> Versions:
+        return Versions(self.root)
 
     @property
     def messages_path(self) -> str:

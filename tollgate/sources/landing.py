@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.schema import LANDING_LINE_SCHEMA, RECORD_COLUMNS
-from tollgate.sources.textfiles import parse_lines, read_lines
+from tollgate.sources.textfiles import parse_lines, read_delimited, read_lines
 
 PARSED_COLUMNS = ["line_id", "malformed", *RECORD_COLUMNS, "raw"]
 
@@ -33,3 +33,13 @@ def parse_landing(lines: DataFrame, sep: str = ",") -> DataFrame:
 def read_landing_folder(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Parse every file under a landing folder, all parts included."""
     return parse_landing(read_lines(spark, path).drop("path"), sep)
+
+
+def read_extract(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """The rows that the extract job landed, in the columns of ``parse_landing``.
+
+    Every value comes back as it was, texts with line feeds included; none is malformed.
+    """
+    records = read_delimited(spark, path, sep=sep)
+    return records.select(
+        F.lit(None).cast("bigint").alias("line_id"), F.lit(False).alias("malformed"), *RECORD_COLUMNS, F.lit(None).cast("string").alias("raw"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tollgate.functions.linecodec import parse_into, strip_line
+from tollgate.functions.linecodec import parse_into, plain_double, strip_line
 from tollgate.schema import RECORD_SCHEMA
 from tollgate.session import computed_once
 
@@ -42,7 +42,8 @@ def write_delimited(
     file gets a share of the rows; without it every input partition writes one file.
     ``mode`` is Spark's save mode; the default fails on an existing target.
     """
-    out = df.repartition(n_files) if n_files else df
+    plain = df.select(*(plain_double(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.DoubleType) else f.name for f in df.schema))
+    out = plain.repartition(n_files) if n_files else plain
     out.write.mode(mode).options(**WRITE_OPTIONS).option("sep", sep).csv(path)
 
 
@@ -68,7 +69,7 @@ def parse_lines(lines: DataFrame, sep: str = ",", schema: T.StructType = RECORD_
     return computed_once(parsed.select(*keep, "malformed", *[f.name for f in schema.fields], "raw"))
 
 
-def read_delimited(spark: SparkSession, path: str, schema: T.StructType = RECORD_SCHEMA, sep: str = ",") -> DataFrame:
+def read_delimited(spark: SparkSession, path: str | list[str], schema: T.StructType = RECORD_SCHEMA, sep: str = ",") -> DataFrame:
     """Read back what ``write_delimited`` wrote under ``path``, line feeds in fields included.
 
     Text that does not fit the schema raises an error; no row is dropped.  A file is

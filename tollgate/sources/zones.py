@@ -4,7 +4,8 @@ Each run of a job writes into its own sub-folder ``run=<run id>/job=<job>`` of t
 zone.  A replay of the same run id overwrites only that sub-folder, so a job can be
 re-run after a stop without losing or doubling rows, and an append happens at most
 once per run id.  Creating a zone that already holds another run's data fails and
-changes nothing.  Readers take the zone whole, or the rows of one run.
+changes nothing.  Readers take the zone whole, or the rows of one run.  Rows that the flow
+took back or replaced (see ``tollgate.sources.versions``) stay stored and are not read.
 """
 
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ from pyspark.sql import types as T
 from tollgate.session import avro_format
 from tollgate.sources import fs
 from tollgate.sources.textfiles import read_delimited, write_delimited
+from tollgate.sources.versions import Version, Versions
 
 
 class ZoneConflictError(RuntimeError):
@@ -34,16 +36,27 @@ class Zone:
     fmt: str
     schema: T.StructType
 
-    def run_path(self, run_id: str, job: str) -> str:
-        return f"{self.root}/run={run_id}/job={job}"
+    @property
+    def versions(self) -> Versions:
+        return Versions(self.root.rpartition("/")[0])
+
+    @property
+    def folder(self) -> str:
+        """The zone's folder within that of its flow."""
+        return self.root.rpartition("/")[2]
+
+    def run_path(self, spark: SparkSession, run_id: str, job: str) -> str:
+        return f"{self.versions.flow}/{self.versions.current(spark).job_folder(self.folder, run_id, job)}"
 
     def other_runs(self, spark: SparkSession, run_id: str) -> list[str]:
         """Sub-folders of the zone holding data that is not this run's."""
         others = []
         if fs.holds_data(spark, self.root, skip=tuple(fs.child_dirs(spark, self.root))):
             others.append(self.root)
+        retired = self.versions.current(spark).retired
         for child in fs.child_dirs(spark, self.root):
-            if child != f"run={run_id}" and fs.holds_data(spark, f"{self.root}/{child}"):
+            gone = tuple(folder.rpartition("/")[2] for folder in retired if folder.startswith(f"{self.folder}/{child}/"))
+            if child != f"run={run_id}" and fs.holds_data(spark, f"{self.root}/{child}", skip=gone):
                 others.append(child)
         return others
 
@@ -58,16 +71,23 @@ class Zone:
 
     def append(self, spark: SparkSession, df: DataFrame, run_id: str, job: str) -> None:
         """Add ``df`` to the zone, once per run id and job."""
-        self._write(spark, df, self.run_path(run_id, job))
+        self._write(spark, df, self.run_path(spark, run_id, job))
 
     def read(self, spark: SparkSession, run_id: str | None = None, job: str | None = None) -> DataFrame:
         """The zone as stored, read afresh: whole, or what the run ``run_id`` (or one job of it) wrote."""
-        root = self.root if run_id is None else f"{self.root}/run={run_id}" if job is None else self.run_path(run_id, job)
-        if not fs.exists(spark, root):
+        version = self.versions.current(spark)
+        if job is not None:
+            return self.read_folders(spark, [version.job_folder(self.folder, run_id, job)])
+        if version != Version():
+            return self.read_folders(spark, self.versions.folders(spark, self.folder, run_id, version))
+        return self.read_folders(spark, [self.folder if run_id is None else f"{self.folder}/run={run_id}"])
+
+    def read_folders(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        """The rows in some folders of the zone, given by their names within the flow's folder."""
+        paths = [path for path in (f"{self.versions.flow}/{folder}" for folder in folders) if fs.exists(spark, path)]
+        if not paths:
             return spark.createDataFrame([], self.schema)
         if self.fmt == "text":
-            return read_delimited(spark, root, self.schema)
+            return read_delimited(spark, paths, self.schema)
         reader = spark.read.schema(self.schema).option("recursiveFileLookup", "true")
-        if self.fmt == "avro":
-            return reader.format(avro_format(spark)).load(root)
-        return reader.parquet(root)
+        return reader.format(avro_format(spark) if self.fmt == "avro" else "parquet").load(paths)
