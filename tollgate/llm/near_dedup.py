@@ -8,7 +8,10 @@ down: the depth follows from how crowded a region is.  Every document has the sa
 number of candidates per tree, however large its group.
 
 Candidates whose signatures agree are confirmed on the full sets of shingles.  Documents
-with equal sets are one node throughout, and confirmed links are joined to components.
+with equal sets are one node throughout, and confirmed links are joined to components.  This
+is done twice.  The nearest row in a few trees joins most of every group; then all
+trees are searched, but only for links between different components.  So a member of a large group
+does not bring a link to every other one it meets.
 
 In a crowded region the nearest neighbours of a document may all be a little too different,
 while some member further away is not.  Such a document has candidates that agree but for
@@ -20,18 +23,21 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollgate.llm.components import connected_components
-from tollgate.llm.text import each, filled
-from tollgate.session import new_workspace, ship_package
+from tollgate.llm.skew import join_by_frequency
+from tollgate.llm.storage import Scratch
+from tollgate.llm.text import each, filled, slices
+from tollgate.session import ship_package
 
 SHINGLE_WORDS = 5
 HASHES = 64
 TREES = 16
+FIRST_TREES = 4  # in which only the nearest row is taken at first
 DEPTH = 10  # hashes in a tree's sort key
 SHARED = 3  # of which candidates share at least so many
 NEIGHBOURS = 4  # rows before each row of a sorted tree
@@ -56,7 +62,7 @@ def shingles(text: str) -> np.ndarray:
     words = text.encode().lower().split()  # bytes: lowers A to Z and splits at ASCII white space only
     if not words:
         return np.array([], np.uint64)
-    hashes = pd.util.hash_array(np.array(words, object), categorize=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     size = min(len(words), SHINGLE_WORDS)
     joined = np.full(len(words) - size + 1, size, np.uint64)
     for i in range(size):
@@ -73,50 +79,62 @@ def signature(found: np.ndarray) -> bytes:
 
 
 def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for part in (part for batch in batches for part in slices(batch, "text")):
         sizes, digests, signatures = [], [], []
-        for text in each(batch.column("text")):
+        for text in each(part.column("text")):
             found = shingles(text)
             sizes.append(len(found))
             digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
             signatures.append(signature(found) if len(found) else None)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.binary())],
+            [part.column("id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.binary())],
             names=["id", "size", "digest", "signature"])
 
 
-def _plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each node a row per tree: the tree's number and its first hashes as one sortable key."""
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        table = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint32).reshape(-1, HASHES)
-        for tree, order in enumerate(ORDERS):
-            keys = np.ascontiguousarray((table[:, order] & 0xFFFF).astype(">u2")).view(np.uint8)
-            keys = np.hstack([np.full((len(keys), 1), tree, np.uint8), keys])
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([k.tobytes() for k in keys], pa.binary())], names=["id", "key"])
+def _candidates(nodes: DataFrame, trees: int, back: int) -> DataFrame:
+    """Pairs of nodes of different components that are neighbours in one of the first ``trees``.
 
-
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of each row with those shortly before it that share the start of its key."""
+    ``nodes`` has ``id``, ``component`` and ``signature``.  A neighbour is one of ``back`` rows before a row
+    that share the start of its key.
+    """
     width, prefix = 1 + 2 * DEPTH, 1 + 2 * SHARED
-    ids, keys = np.array([], np.int64), np.empty((0, width), np.uint8)
-    for batch in batches:
-        before = min(len(ids), NEIGHBOURS)
-        ids = np.concatenate([ids[len(ids) - before:], batch.column("id").to_numpy(zero_copy_only=False)])
-        fresh = np.frombuffer(b"".join(batch.column("key").to_pylist()), np.uint8).reshape(-1, width)
-        keys = np.concatenate([keys[len(keys) - before:], fresh])
-        for back in range(1, min(NEIGHBOURS, len(ids) - 1) + 1):
-            first = max(before, back)  # pairs within the rows carried over are known
-            same = (keys[first:, :prefix] == keys[first - back:len(keys) - back, :prefix]).all(1)
-            a, b = ids[first:][same], ids[first - back:len(ids) - back][same]
-            yield pa.RecordBatch.from_pydict({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each node a row per tree: the tree's number and its first hashes as one sortable key."""
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            table = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint32).reshape(-1, HASHES)
+            for tree, order in enumerate(ORDERS[:trees]):
+                keys = np.ascontiguousarray((table[:, order] & 0xFFFF).astype(">u2")).view(np.uint8)
+                keys = np.hstack([np.full((len(keys), 1), tree, np.uint8), keys])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id"), batch.column("component"), pa.array([k.tobytes() for k in keys], pa.binary())], names=["id", "component", "key"])
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, keys = np.empty((0, 2), np.int64), np.empty((0, width), np.uint8)
+        for batch in batches:
+            before = min(len(ids), back)
+            fresh = np.stack([batch.column(n).to_numpy(zero_copy_only=False) for n in ("id", "component")], axis=1)
+            ids = np.concatenate([ids[len(ids) - before:], fresh])
+            fresh = np.frombuffer(b"".join(batch.column("key").to_pylist()), np.uint8).reshape(-1, width)
+            keys = np.concatenate([keys[len(keys) - before:], fresh])
+            for far in range(1, min(back, len(ids) - 1) + 1):
+                first = max(before, far)  # pairs within the rows carried over are known
+                own, other = ids[first:], ids[first - far:len(ids) - far]
+                near = (keys[first:, :prefix] == keys[first - far:len(keys) - far, :prefix]).all(1) & (own[:, 1] != other[:, 1])
+                a, b = own[near, 0], other[near, 0]
+                yield pa.RecordBatch.from_pydict({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    forest = nodes.select("id", "component", "signature").mapInArrow(plant, "id long, component long, key binary")
+    return forest.repartitionByRange(partitions, "key", "id").sortWithinPartitions("key", "id").mapInArrow(meet, "a long, b long").filter("a != b").distinct()
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [shingles(text).tobytes() for text in each(batch.column("text"))]
-        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.binary())], names=["id", "found"])
+    for part in (part for batch in batches for part in slices(batch, "text")):
+        found = [shingles(text).tobytes() for text in each(part.column("text"))]
+        yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(found, pa.binary())], names=["id", "found"])
 
 
 def _common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -164,10 +182,11 @@ def _missing_links(docs: DataFrame, likely: DataFrame, sets: DataFrame, percent:
     weight = F.sum(F.greatest("size", F.lit(LEAST_SHINGLES)))
     parts = docs.groupBy("region", "component").agg(F.count("*").alias("n"), weight.alias("weight"))
     regions = parts.groupBy("region").agg(
-        F.max(F.struct("n", "component", "weight")).alias("main"), F.count("*").alias("parts"), F.sum("n").alias("n"), F.sum("weight").alias("weight"))
+        F.max(F.struct("n", "component", "weight")).alias("main"), F.count("*").alias("parts"), F.sum("weight").alias("weight"),
+        (F.pow(F.sum("n"), F.lit(2)) - F.sum(F.pow("n", F.lit(2)))).alias("apart"))  # twice the pairs of different components
     compared = likely.join(docs.select(F.col("id").alias("a"), "region"), "a").groupBy("region").agg(F.count("*").alias("pairs"))
     # Where every pair was a likely one, all have been compared already.
-    blocks = regions.join(compared, "region").filter("parts > 1 and 2 * pairs < n * (n - 1)").select(
+    blocks = regions.join(compared, "region").filter("parts > 1 and 2 * pairs < apart").select(
         "region", F.col("main.component").alias("main"),
         F.ceil((F.col("weight") - F.col("main.weight")) / BLOCK_SHINGLES).alias("guest_blocks"), F.ceil(F.col("weight") / BLOCK_SHINGLES).alias("all_blocks"))
     everyone = docs.join(blocks, "region")
@@ -216,62 +235,68 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     10,000, by the trees and the signatures together, and less above it.  Among thousands of similar documents, most are connected through their nearest
     neighbours, and those that are not are compared with all of them.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    folder = new_workspace(spark, "near")
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def stored(frame: DataFrame, name: str) -> DataFrame:
-        """Written and read back: not computed again, and with a size that the planner knows."""
-        frame.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
+    ship_package(docs.sparkSession)
+    work = Scratch(docs.sparkSession, "near")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), filled(F.col(text_col)).alias("text"))
-    summary = stored(texts.mapInArrow(_summarise, "id long, size long, digest binary, signature binary"), "summary")
+    summary = work.keep(texts.mapInArrow(_summarise, "id long, size long, digest binary, signature binary"), "summary")
 
     with_words = summary.filter("id is not null and digest is not null")
-    groups = with_words.groupBy("digest").agg(F.min("id").alias("node"))
+    groups = work.keep(with_words.groupBy("digest").agg(F.min("id").alias("node"), F.count("*").alias("copies")), "groups")
     nodes = with_words.join(groups.select(F.col("node").alias("id"), "digest"), ["id", "digest"], "left_semi").select("id", "size", "signature")
+    nodes = work.keep(nodes, "nodes")
 
-    forest = nodes.mapInArrow(_plant, "id long, key binary").repartitionByRange(partitions, "key", "id").sortWithinPartitions("key", "id")
-    pairs = forest.mapInArrow(_neighbours, "a long, b long").filter("a != b").distinct()
-
-    def side(name: str) -> DataFrame:
-        return nodes.select(F.col("id").alias(name), F.col("size").alias(f"size_{name}"), F.col("signature").alias(f"signature_{name}"))
-
-    @F.pandas_udf("double")
-    def agreement(left: pd.Series, right: pd.Series) -> pd.Series:
-        if not len(left):
-            return pd.Series([], dtype=float)
-        a, b = (np.frombuffer(b"".join(s), np.uint32).reshape(-1, HASHES) for s in (left, right))
-        return pd.Series((a == b).mean(1))
-
-    likely = pairs.join(side("a"), "a").join(side("b"), "b").filter(
-        100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-    likely = stored(likely.filter(agreement("signature_a", "signature_b") >= percent / 100 - DOUBT).select("a", "b"), "likely")
-
-    involved = stored(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "involved")
-    sets = stored(texts.join(involved, "id", "left_semi").mapInArrow(_full_sets, "id long, found binary"), "sets")
+    @F.arrow_udf("double")
+    def agreement(left: pa.Array, right: pa.Array) -> pa.Array:
+        a, b = (np.frombuffer(b"".join(each(s)), np.uint32).reshape(-1, HASHES) for s in (left, right))
+        return pa.array((a == b).mean(1), pa.float64())
 
-    @F.pandas_udf("boolean")
-    def linked(left: pd.Series, right: pd.Series) -> pd.Series:
+    @F.arrow_udf("boolean")
+    def linked(left: pa.Array, right: pa.Array) -> pa.Array:
         result = []
-        for a, b in zip(left, right, strict=True):
+        for a, b in zip(each(left), each(right), strict=True):
             a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
             both = len(np.intersect1d(a, b, assume_unique=True))
             result.append(100 * both >= percent * (len(a) + len(b) - both))
-        return pd.Series(result, dtype=bool)
-
-    full = likely.join(sets.toDF("a", "found_a"), "a").join(sets.toDF("b", "found_b"), "b")
-    links = stored(full.filter(linked("found_a", "found_b")).select("a", "b"), "links")
-    members = with_words.join(groups, "digest").select("id", "node")
-    nearest = stored(connected_components(links, f"{folder}/nearest"), "nearest-components").toDF("id", "component")
-    regions = stored(connected_components(likely, f"{folder}/likely-rounds"), "regions").toDF("id", "region")
-    placed = stored(nodes.join(regions, "id").join(nearest, "id", "left").select(
-        "id", "size", "region", F.coalesce("component", "id").alias("component")), "placed")
-    more = stored(_missing_links(placed, likely, sets, percent), "more")
-    component = connected_components(more.union(nearest), f"{folder}/all")
-    grouped = members.join(component, "node", "left").groupBy("id").agg(F.min(F.coalesce("component", "node")).alias("component"))
+        return pa.array(result, pa.bool_())
+
+    def likely_pairs(pairs: DataFrame, name: str) -> DataFrame:
+        """The pairs whose signatures do not rule a link out."""
+        a, b = (nodes.select(F.col("id").alias(s), F.col("size").alias(f"size_{s}"), F.col("signature").alias(f"signature_{s}")) for s in "ab")
+        sized = pairs.join(a, "a").join(b, "b").filter(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
+        return work.keep(sized.filter(agreement("signature_a", "signature_b") >= percent / 100 - DOUBT).select("a", "b"), name)
+
+    def full_sets(pairs: DataFrame, known: DataFrame | None, name: str) -> DataFrame:
+        """The shingles of all documents in ``pairs``, in addition to those already ``known``."""
+        involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        if known is not None:
+            involved = involved.join(known.select("id"), "id", "left_anti")
+        involved = work.keep(involved, f"{name}-ids")
+        found = work.keep(texts.join(involved, "id", "left_semi").mapInArrow(_full_sets, "id long, found binary"), name)
+        return found if known is None else known.union(found)
+
+    def confirmed(pairs: DataFrame, sets: DataFrame, name: str) -> DataFrame:
+        full = pairs.join(sets.toDF("a", "found_a"), "a").join(sets.toDF("b", "found_b"), "b")
+        return work.keep(full.filter(linked("found_a", "found_b")).select("a", "b"), name)
+
+    likely = likely_pairs(_candidates(nodes.withColumn("component", F.col("id")), FIRST_TREES, 1), "first-likely")
+    sets = full_sets(likely, None, "first-sets")
+    first = work.keep(connected_components(confirmed(likely, sets, "first-links"), f"{work.folder}/first-rounds"), "first-components")
+
+    joined = nodes.join(first.toDF("id", "component"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    likely = likely_pairs(_candidates(joined, TREES, NEIGHBOURS), "likely")
+    sets = full_sets(likely, sets, "sets")
+    nearest = confirmed(likely, sets, "links").union(first)
+    nearest = work.keep(connected_components(nearest, f"{work.folder}/rounds"), "components")
+
+    regions = connected_components(likely.union(first), f"{work.folder}/region-rounds").toDF("id", "region")
+    placed = nodes.join(regions, "id").join(nearest.toDF("id", "component"), "id", "left")
+    placed = work.keep(placed.select("id", "size", "region", F.coalesce("component", "id").alias("component")), "placed")
+    more = work.keep(_missing_links(placed, likely, sets, percent), "more")
+    component = connected_components(more.union(nearest), f"{work.folder}/last-rounds")
+
+    labelled = groups.join(component, "node", "left").select("digest", "copies", F.coalesce("component", "node").alias("component"))
+    members = join_by_frequency(with_words.select("id", "digest"), work.keep(labelled, "labelled"), "digest")
+    grouped = members.groupBy("id").agg(F.min("component").alias("component"))
     return summary.select("id", "size").join(grouped, "id", "left").select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"),
         F.col("id").eqNullSafe(F.coalesce("component", "id")).alias("kept"))

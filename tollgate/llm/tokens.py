@@ -95,6 +95,7 @@ def encode_documents(docs: DataFrame, ranks_path: str | None = None, id_col: str
             for part in slices(batch, "text"):
                 ids = [encode(text, codec) for text in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(ids, pa.list_(pa.int32()))], names=["id", "ids"])
+        tokenizer.cache_clear()  # workers outlive their tasks
 
     texts = docs.select(F.col(id_col).alias("id"), filled(F.col(text_col)).alias("text"))
     return texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, ids array<int>").withColumnRenamed("id", id_col)
@@ -115,6 +116,7 @@ def decode_documents(encoded: DataFrame, ranks_path: str | None = None) -> DataF
                 lists = part.column("ids")
                 decoded = [b"" if ids.values is None else decode(ids.values.to_numpy(zero_copy_only=False), codec) for ids in lists]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(decoded, pa.binary())], names=[*part.schema.names, "decoded"])
+        tokenizer.cache_clear()
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
     return encoded.mapInArrow(run, f"{fields}, decoded binary")
