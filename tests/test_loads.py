@@ -6,16 +6,19 @@ import os
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tests.conftest import duck, normalized, tables_dir
 from tests.test_chain import MASTER, _edge_lines
 from tollgate.plans import load_queries as lq
 from tollgate.plans.chain import run_chain
 from tollgate.plans.flow_queries import read_job_reports
+from tollgate.plans.landing_sql import JOB_SCHEMA_CHANGE_SQL
 from tollgate.plans.layout import ZONE_FORMATS, FlowLayout
-from tollgate.plans.loads import redrive_dead_letters, withdraw_load
+from tollgate.plans.loads import redrive_dead_letters, run_changed_load, withdraw_load
 from tollgate.sources.landing import parse_landing
 from tollgate.sources.versions import Versions
+from tollgate.sources.zones import SchemaConflictError
 
 ZONES = [name for name in ZONE_FORMATS if name not in ("landing", "malformed")]
 
@@ -103,8 +106,23 @@ def test_versions_name_only_complete_changes(spark, workdir):
     assert versions.current(spark).job_folder("raw", "a", "gate") == "raw/run=a/job=gate-3"
 
 
+def test_added_and_widened_columns_appear_and_others_are_refused(spark, workdir):
+    old = FlowLayout(workdir)
+    wide = T.StructType([T.StructField("TotalRecords", T.LongType()) if f.name == "TotalRecords" else f for f in old.schema] + [T.StructField("note", T.StringType())])
+    run(spark, old, "a", {1, 9})
+    later = parse_landing(_edge_lines(spark, {2, 4, 13})).withColumn("note", F.lit("new")).withColumn("TotalRecords", F.lit(5_000_000_000))
+    run_changed_load(spark, FlowLayout(workdir, wide), later, "b")
+    master = old.zone("master").read_merged(spark)
+    assert {(r.r, r.TotalRecords, r.note) for r in master.collect()} == {(1, 100, None), (9, 900, None), *((r, 5_000_000_000, "new") for r in (2, 4, 13))}
+    text = T.StructType([T.StructField("r", T.StringType()) if f.name == "r" else f for f in old.schema])
+    with pytest.raises(SchemaConflictError, match="column r "):
+        run_changed_load(spark, FlowLayout(workdir, text), later, "c")
+    assert old.versions.folders(spark, "raw", "c") == [] and master.count() == 5
+
+
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", [
-    (lq.job_load_withdraw, lq.LOAD_WITHDRAW_SQL), (lq.job_dead_letter_redrive, lq.DEAD_LETTER_REDRIVE_SQL)])
+    (lq.job_load_withdraw, lq.LOAD_WITHDRAW_SQL), (lq.job_dead_letter_redrive, lq.DEAD_LETTER_REDRIVE_SQL),
+    (lq.job_schema_change, JOB_SCHEMA_CHANGE_SQL)])
 def test_corrections_equal_sql(spark, sf, query, sql):
     assert normalized(query(spark, tables_dir(sf)).collect()) == normalized(duck(sf, sql))

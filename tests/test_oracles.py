@@ -1,8 +1,10 @@
 """Each source and metrics job equals an independent DuckDB statement of its result."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import duck, normalized, tables_dir
+from tollgate.operators.sketches import column_sketches, distinct_estimates
 from tollgate.plans import flow_queries as fq
 from tollgate.plans import message_gate as mg
 from tollgate.plans import metric_queries as mq
@@ -30,13 +32,13 @@ CASES = [
     (sq.reporter_name_conflicts, ssql.REPORTER_NAME_CONFLICTS_SQL),
     (sq.topk_reporters_by_rejects, ssql.TOPK_REPORTERS_BY_REJECTS_SQL),
     (sq.approx_heavy_reporters, ssql.APPROX_HEAVY_REPORTERS_SQL),
-    (sq.approx_distinct_values, ssql.APPROX_DISTINCT_VALUES_SQL),
     (sq.reporter_quality, ssql.REPORTER_QUALITY_SQL),
     (sq.period_availability, ssql.PERIOD_AVAILABILITY_SQL),
     (sq.late_publications, ssql.LATE_PUBLICATIONS_SQL),
     (sq.reporter_period_gaps, ssql.REPORTER_PERIOD_GAPS_SQL),
     (fq.metrics_format, ssql.METRICS_FORMAT_SQL),
     (fq.source_to_master, ssql.SOURCE_TO_MASTER_SQL),
+    (fq.job_release_history, ssql.RELEASE_HISTORY_SQL),
     (sq.csv_write, ssql.DATE_REJECT_SQL),
     (sq.avro_write, ssql.DATE_ACCEPT_SQL),
     (sq.avro_append, ssql.AVRO_APPEND_SQL),
@@ -75,3 +77,13 @@ def test_quantiles_within_rank_error(spark):
         ranks = [i + 1 for i, x in enumerate(values) if x == v]
         assert ranks, f"{v} not an input value"
         assert min(abs(rk - q * n) for rk in ranks) <= 0.01 * n
+
+
+def test_distinct_estimates_within_five_percent_and_by_load(spark):
+    exact = dict(duck("sf0.01", ssql.APPROX_DISTINCT_VALUES_SQL))
+    found = {r.column_name: r.distinct_values for r in sq.approx_distinct_values(spark, tables_dir("sf0.01")).collect()}
+    assert set(found) == set(exact) and all(abs(found[c] - n) <= 0.05 * n for c, n in exact.items())
+    loads = [spark.range(a, b).select("id", F.lit(None).cast("string").alias("none")) for a, b in ((0, 6000), (4000, 10000))]
+    merged = distinct_estimates(column_sketches(loads[0]).union(column_sketches(loads[1])))
+    both = {r.column_name: r.distinct_values for r in merged.collect()}
+    assert abs(both["id"] - 10000) < 300 and both["none"] == 0

@@ -4,10 +4,11 @@ import datetime as dt
 
 import pytest
 
-from tests.conftest import normalized, tables_dir
+from tests.conftest import duck, normalized, tables_dir
 from tollgate.plans import flow_queries as fq
 from tollgate.plans import run_queries as rq
 from tollgate.plans.layout import FlowLayout, query_zone
+from tollgate.plans.releases import add_to_history, read_history
 from tollgate.schema import RECORD_SCHEMA
 
 
@@ -39,6 +40,13 @@ def test_run_audit(spark, completions):
         (1, None, at(4), 3), (2, "date_repair", at(5), None), (3, "type_recovery", at(9), 0)])
 
 
+@pytest.mark.parametrize("block", [31, 4096])
+def test_share_alerts_equal_sql(spark, monkeypatch, block):
+    monkeypatch.setattr(rq, "ALERT_BLOCK", block)
+    found = rq.reject_share_alerts(spark, tables_dir("sf0.01")).collect()
+    assert found and normalized(found) == normalized(duck("sf0.01", rq.REJECT_SHARE_ALERTS_SQL, ("job_completions",)))
+
+
 def test_current_release(spark):
     def row(r, day, total):
         return ("GOODS", "A", None, r, "x", 2016, total, 1.0, f"{day}T00:00:00", 0)
@@ -48,6 +56,27 @@ def test_current_release(spark):
     assert sorted((r.r, r.publication_day, r.TotalRecords) for r in found) == [(1, "2018-01-01", 2), (1, "2018-01-01", 3), (2, "2016-13-01", 4)]
 
 
+def test_history_load_by_load_equals_the_whole(spark, workdir):
+    def row(r, ps, day, total):
+        return ("GOODS", None, None, r, "x", ps, total, 1.0, f"{day}T00:00:00", 0)
+
+    loads = [
+        [row(1, 2016, "2018-01-01", 2), row(1, 2016, "2018-01-01", 2), row(2, 201503, "2016-13-01", 4), row(None, None, "2016-01-01", 5)],
+        [row(1, 2016, "2017-01-01", 1), row(1, 2016, "2018-01-01", 3), row(None, None, "2015-01-01", 6)],  # earlier than what is there
+        [row(1, 2016, "2018-01-01", 2)],
+    ]
+    layout, whole = FlowLayout(f"{workdir}/loads"), FlowLayout(f"{workdir}/whole")
+    written = [add_to_history(spark, layout, spark.createDataFrame(load, RECORD_SCHEMA)) for load in loads]
+    assert written == [["2015", "2016", "none"], ["2016", "none"], ["2016"]]
+    everything = spark.createDataFrame([r for load in loads for r in load], RECORD_SCHEMA)
+    add_to_history(spark, whole, everything)
+    history = read_history(spark, layout)
+    assert normalized(history.collect()) == normalized(read_history(spark, whole).collect())
+    assert {(r.TotalRecords, r.superseded_on) for r in history.collect()} == {(1, "2018-01-01"), (2, None), (3, None), (4, None), (5, None), (6, "2016-01-01")}
+    assert {r.TotalRecords for r in read_history(spark, layout, "2017-06-30").collect()} == {1, 4, 5}
+    assert normalized(history.filter("superseded_on is null").drop("superseded_on").collect()) == normalized(fq.current_release(everything).collect())
+
+
 def test_sql_over_a_stored_zone(spark, workdir):
     found = fq.master_by_sql(spark, tables_dir("sf0.001"))
     assert normalized(found.collect()) == normalized(fq.job_chain(spark, tables_dir("sf0.001")).collect())

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollgate.functions import messages
+from tollgate.session import Scratch
 
 REDELIVERY_TOLERANCE_MS = 10_000
 _TIME_BUCKET_MS = 60_000
@@ -201,8 +202,11 @@ def reconstruct_runs(flagged: DataFrame, lookback_hours: int = RUN_LOOKBACK_HOUR
     redelivery appears in one row; one that fits no other message has a row of its own.
     ``complete`` tells whether all four messages were found, ``counts_agree`` whether the
     type gate of a complete run reports no more rows than the date jobs let through.  Input: ``parse_and_flag`` output.
+
+    Every step uses the one before it several times, so each is written and read back.
     """
-    messages_of_runs = flagged.filter(F.col("job").isNotNull() & F.col("original_offset").isNull())
+    work = Scratch(flagged.sparkSession, "reconstruct_runs")
+    messages_of_runs = work.keep(flagged.filter(F.col("job").isNotNull() & F.col("original_offset").isNull()), "messages")
     message = F.struct(
         F.struct("topic", "partition", "offset").alias("id"), F.unix_millis("timestamp").alias("at"), "timestamp", "passed", "failed")
 
@@ -216,14 +220,15 @@ def reconstruct_runs(flagged: DataFrame, lookback_hours: int = RUN_LOOKBACK_HOUR
             f"{follower}.id", f"{follower}.at", (F.col(f"{follower}.passed") + F.col(f"{follower}.failed")).alias("total"))
         links = _linked(starts, followers, lookback_hours)
         if rest_by_time:
+            links = work.keep(links, "links")
             free_starts = starts.join(links, F.col("id") == F.col("start_id"), "left_anti").withColumn("totals", F.array(F.lit(0).cast("long")))
             free_followers = followers.join(links, F.col("id") == F.col("follower_id"), "left_anti").withColumn("total", F.lit(0).cast("long"))
             links = links.union(_linked(free_starts, free_followers, lookback_hours))
         led = first.join(links, F.col(f"{start}.id") == F.col("start_id"), "left")
         return led.join(second, F.col("follower_id") == F.col(f"{follower}.id"), "full").drop("start_id", "follower_id")
 
-    dates = joined(of("date_gate"), "date_gate", of("date_repair"), "date_repair", [F.col("date_gate.failed")])
-    types = joined(of("type_gate"), "type_gate", of("type_recovery"), "type_recovery", [F.col("type_gate.failed")])
+    dates = work.keep(joined(of("date_gate"), "date_gate", of("date_repair"), "date_repair", [F.col("date_gate.failed")]), "dates")
+    types = work.keep(joined(of("type_gate"), "type_gate", of("type_recovery"), "type_recovery", [F.col("type_gate.failed")]), "types")
     accepted = F.col("date_gate.passed")
     runs = joined(dates, "date_gate", types, "type_gate", [accepted + F.col("date_repair.passed"), accepted], rest_by_time=True)
 

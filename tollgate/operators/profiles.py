@@ -147,30 +147,3 @@ def date_pass_by_period(records: DataFrame) -> DataFrame:
         )
         .withColumn("pass_share", (F.col("direct") + F.col("repaired")) / F.col("rows"))
     )
-
-
-def distinct_values(records: DataFrame) -> DataFrame:
-    """Distinct non-NULL values per column, counted exactly.
-
-    Rows are unpivoted to ``(column_name, value)`` inside the scan stage and
-    reduced map-side to distinct pairs before the shuffle, so the exchange carries
-    at most the distinct values of each task, never the raw rows.  Strings compare
-    exactly; numbers compare by value.
-    """
-    pairs = records.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-                    for c in RECORD_COLUMNS
-                ]
-            )
-        )
-    ).filter(F.col("value").isNotNull())
-    per_column = pairs.distinct().groupBy("column_name").agg(
-        F.count(F.lit(1)).cast("double").alias("distinct_values")
-    )
-    names = records.sparkSession.createDataFrame([(c,) for c in RECORD_COLUMNS], "column_name string")
-    return names.join(per_column, "column_name", "left").select(
-        "column_name", F.coalesce(F.col("distinct_values"), F.lit(0.0)).alias("distinct_values")
-    )

@@ -13,10 +13,11 @@ from tollgate.functions import messages
 from tollgate.functions.linecodec import encode_line, strip_line
 from tollgate.operators import profiles
 from tollgate.operators.gate import DATE_GATE, classify_chain
-from tollgate.functions.rules import DATE_OK, type_recover
+from tollgate.functions.rules import type_recover
 from tollgate.plans.chain import run_chain
 from tollgate.plans.jobs import extract_job
 from tollgate.plans.layout import JOB_METRICS_FOLDER, FlowLayout, query_zone
+from tollgate.plans.releases import DATA_SET, add_to_history, dated, read_history
 from tollgate.plans.source_queries import classified_source, source_records
 from tollgate.schema import JOB_METRICS_SCHEMA, RECORD_COLUMNS, table_path
 from tollgate.session import new_workspace
@@ -109,19 +110,25 @@ def job_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layout.zone("master").read(spark).select(*ZONE_COLUMNS)
 
 
-def run_loads(spark: SparkSession, layout: FlowLayout, lines: DataFrame, staging: str) -> DataFrame:
-    """Take each export in ``lines`` through the chain, one after another, into the same zones.
+def deal_loads(lines: DataFrame, staging: str) -> tuple[DataFrame, list]:
+    """``lines`` with their ``run``, dealt by export into the new folder ``staging``, and ``(run, load)`` of every export.
 
-    An export is a folder of landed files.  Its run id follows from the folder's name, so an
-    export that comes again changes nothing.  The lines are dealt by export once, into
-    the new folder ``staging``, and each run reads its own part.  Returns ``run`` and ``load``
-    (the folder), one row per export.
+    An export is a folder of landed files.  Its run id follows from the folder's name.
     """
     load = F.regexp_replace(F.coalesce("path", F.lit("")), "/[^/]*$", "")
-    dealt = lines.select("line_id", "line", load.alias("load"), F.concat(F.lit("load-"), F.left(F.sha2(load, 256), F.lit(16))).alias("run"))
+    dealt = lines.withColumn("load", load).withColumn("run", F.concat(F.lit("load-"), F.left(F.sha2("load", 256), F.lit(16))))
     dealt.write.partitionBy("run").parquet(staging)
-    staged = spark.read.schema(dealt.schema).parquet(staging)
-    loads = staged.select("run", "load").distinct().orderBy("load").collect()
+    staged = lines.sparkSession.read.schema(dealt.schema).parquet(staging)
+    return staged, staged.select("run", "load").distinct().orderBy("load").collect()
+
+
+def run_loads(spark: SparkSession, layout: FlowLayout, lines: DataFrame, staging: str) -> DataFrame:
+    """Take each export in ``lines`` through the chain, one after another, into the same zones.
+
+    An export that comes again changes nothing.  Returns ``run`` and ``load``
+    (the folder), one row per export.  ``staging`` is as for ``deal_loads``.
+    """
+    staged, loads = deal_loads(lines, staging)
     for run, _ in loads:
         run_chain(spark, layout, parse_landing(staged.filter(F.col("run") == run)), run, next_load=True)
     return spark.createDataFrame(loads, "run string, load string")
@@ -288,9 +295,8 @@ def current_release(master: DataFrame) -> DataFrame:
     A data set is a combination of type, freq, px, r and ps, NULL equal to NULL.  Days are
     compared as text.  Differing rows of the same day all stay.
     """
-    dated = master.select(*RECORD_COLUMNS, F.left(F.regexp_extract("publicationDate", DATE_OK, 0), F.lit(10)).alias("publication_day")).distinct()
-    latest = F.max("publication_day").over(Window.partitionBy("type", "freq", "px", "r", "ps"))
-    return dated.withColumn("latest", latest).filter("publication_day = latest").drop("latest")
+    latest = F.max("publication_day").over(Window.partitionBy(*DATA_SET))
+    return dated(master).withColumn("latest", latest).filter("publication_day = latest").drop("latest")
 
 
 def job_current_release(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -300,6 +306,13 @@ def job_current_release(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def job_release_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the source table to master and keep all its publications, each with the day it was superseded."""
+    layout = FlowLayout(new_workspace(spark, "job_release_history"))
+    add_to_history(spark, layout, source_to_master(spark, tables_dir))
+    return read_history(spark, layout)
+
+
 def job_extract(spark: SparkSession, tables_dir: str, sep: str = ",", n_files: int | None = None) -> DataFrame:
     """Land the source table as headerless text and return the lines as landed, one per source row.
 

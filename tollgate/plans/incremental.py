@@ -10,6 +10,8 @@ Each batch appends to the zones under run id ``incremental-<n>``, so redoing an
 interrupted batch rewrites its own rows instead of adding them again.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,19 +69,22 @@ def run_incremental_date_gate(
     """
     log = log or MessageLog(path=layout.messages_path)
     plans = plan_batches(spark, layout, lines, files_per_batch)
-    reports = []
-    for batch_id in sorted(plans):
-        run_id = f"incremental-{batch_id}"
-        if finished_report(spark, layout, run_id, DATE_GATE.job):
-            continue
-        if max_batches is not None and len(reports) >= max_batches:
-            break
-        batch_lines = lines.filter(F.col("path").isin(plans[batch_id]))
+    due = [n for n in sorted(plans) if not finished_report(spark, layout, f"incremental-{n}", DATE_GATE.job)][:max_batches]
+    if not due:
+        return []
+    # The lines are dealt by batch once, so every batch reads its own part only.
+    batch_of = spark.createDataFrame([(n, path) for n in due for path in plans[n]], "batch int, path string")
+    staging = f"{layout.root}/_batch_lines/{uuid.uuid4().hex}"
+    dealt = lines.join(batch_of, "path")
+    dealt.write.partitionBy("batch").parquet(staging)
+    staged, reports = spark.read.schema(dealt.schema).parquet(staging), []
+    for n in due:
         routes = {
             "accepted": (layout.zone("raw"), "append"),
             "rejected": (layout.zone("date_quarantine"), "append"),
             "unknown": (layout.zone("date_unknown"), "append"),
             "malformed": (layout.zone("malformed"), "append"),
         }
-        reports.append(gate_job(spark, layout, DATE_GATE, parse_landing(batch_lines), routes, run_id, log))
+        batch = parse_landing(staged.filter(F.col("batch") == n))
+        reports.append(gate_job(spark, layout, DATE_GATE, batch, routes, f"incremental-{n}", log))
     return reports

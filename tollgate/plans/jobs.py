@@ -79,14 +79,14 @@ def finish(
     """Publish the job's message to ``topic`` (default: the job's own), then write its completion row.
 
     The row goes last: a stop between the two leaves the job unfinished, so a
-    replay publishes again (at least once) rather than never.
+    replay publishes again rather than never.  Readers drop the repeat, as both messages
+    are named after the row.
     """
+    path = _job_path(spark, layout, report.run_id, report.job)
     if log is not None:
-        log.publish(spark, topic or report.topic, messages.MESSAGE_KEY, report.message)
+        log.publish(spark, topic or report.topic, messages.MESSAGE_KEY, report.message, path)
     row = (report.run_id, report.job, report.total, report.accepted, report.rejected, report.unknown, report.malformed)
-    spark.createDataFrame([row], JOB_METRICS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-        _job_path(spark, layout, report.run_id, report.job)
-    )
+    spark.createDataFrame([row], JOB_METRICS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
     return report
 
 

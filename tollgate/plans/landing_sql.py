@@ -27,6 +27,8 @@ def _check(kind: str, i: int) -> str:
     v = f"v{i}"
     if kind == "i":
         return f"({v} IS NULL OR (regexp_full_match({v}, '[+-]?[0-9]+') AND TRY_CAST({v} AS HUGEINT) BETWEEN -2147483648 AND 2147483647))"
+    if kind == "l":
+        return _check("i", i).replace("-2147483648 AND 2147483647", "-9223372036854775808 AND 9223372036854775807")
     if kind == "d":
         return f"({v} IS NULL OR regexp_full_match({v}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)'))"
     return "TRUE"
@@ -134,6 +136,16 @@ JOB_NEXT_LOAD_SQL = f"""
 SELECT m.line_id, regexp_replace(l.path, '/[^/]*$', '') AS load, m.* EXCLUDE (line_id) FROM ({JOB_CHAIN_SQL}) m JOIN landing_lines l USING (line_id)
 """
 
+_OLD_LOAD = "regexp_replace(path, '/[^/]*$', '') = '/landing_zone/trade_export'"
+_WIDE_SQL = CLASSIFIED_SQL.replace(_check("i", 6), _check("l", 6)).replace("CAST(v6 AS INTEGER)", "CAST(v6 AS BIGINT)")
+
+# Master where all loads but one have a 64-bit TotalRecords, and the place of each line.
+JOB_SCHEMA_CHANGE_SQL = f"""
+SELECT {_ZONE_COLS}, NULL AS path, NULL AS line_no FROM ({CLASSIFIED_SQL}) WHERE final_zone = 'master' AND {_OLD_LOAD}
+UNION ALL
+SELECT m.*, l.path, l.line_no FROM (SELECT {_ZONE_COLS} FROM ({_WIDE_SQL}) WHERE final_zone = 'master' AND NOT {_OLD_LOAD}) m JOIN landing_lines l USING (line_id)
+"""
+
 JOB_VERIFY_MASTER_SQL = f"""
 SELECT line_id, type, (SELECT count(*) FROM ({JOB_CHAIN_SQL})) AS master_rows
 FROM ({JOB_CHAIN_SQL}) WHERE regexp_matches(type, {_TYPE_RECOVER})

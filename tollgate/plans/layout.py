@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql import types as T
+
 from tollgate.schema import MALFORMED_SCHEMA, RECORD_SCHEMA, ZONE_SCHEMA
 from tollgate.sources import fs
 from tollgate.sources.versions import Versions
@@ -26,9 +28,13 @@ ZONE_FORMATS = {
 
 @dataclass(frozen=True)
 class FlowLayout:
-    """Folder layout of one flow: ``<root>/<zone>``, ``<root>/_jobs``, ``<root>/_messages``."""
+    """Folder layout of one flow: ``<root>/<zone>``, ``<root>/_jobs``, ``<root>/_messages``.
+
+    ``schema`` is that of the rows which the jobs of a run write and read back.
+    """
 
     root: str
+    schema: T.StructType = ZONE_SCHEMA
 
     def zone(self, name: str) -> Zone:
         if name == "landing":
@@ -36,7 +42,7 @@ class FlowLayout:
         elif name == "malformed":
             schema = MALFORMED_SCHEMA
         else:
-            schema = ZONE_SCHEMA
+            schema = self.schema
         return Zone(name, f"{self.root}/{name}", ZONE_FORMATS[name], schema)
 
     @property

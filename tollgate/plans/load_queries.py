@@ -1,16 +1,20 @@
-"""Jobs that correct zones which earlier loads have filled, over the landed files of a folder."""
+"""Jobs that change zones which earlier loads have filled, over the landed files of a folder."""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tollgate.plans.chain import run_chain
-from tollgate.plans.flow_queries import landed_lines, landing_parse, run_loads
+from tollgate.plans.flow_queries import deal_loads, landed_lines, landing_parse, run_loads
 from tollgate.plans.landing_sql import CLASSIFIED_SQL
 from tollgate.plans.layout import FlowLayout
-from tollgate.plans.loads import REDRIVE, redrive_dead_letters, withdraw_load
+from tollgate.plans.loads import REDRIVE, redrive_dead_letters, run_changed_load, withdraw_load
+from tollgate.schema import RECORD_COLUMNS, RECORD_SCHEMA
 from tollgate.session import new_workspace
+from tollgate.sources.landing import parse_landing
+from tollgate.sources.textfiles import parse_lines
 
 
 def job_load_withdraw(spark: SparkSession, tables_dir: str, load: str = "/landing_zone/trade_export_rerun") -> DataFrame:
@@ -37,6 +41,26 @@ LEFT JOIN z USING (zone) GROUP BY n.zone
 """
 
 
+# The later schema of the export: a wider count, and the place of each line.
+LATER_RECORDS = T.StructType([T.StructField(f.name, T.LongType() if f.name == "TotalRecords" else f.dataType, True) for f in RECORD_SCHEMA])
+LATER_ROWS = T.StructType([*LATER_RECORDS, *(T.StructField(n, T.StringType() if n == "path" else T.LongType(), True) for n in ("line_id", "path", "line_no"))])
+
+
+def job_schema_change(spark: SparkSession, tables_dir: str, old_load: str = "/landing_zone/trade_export") -> DataFrame:
+    """Take in exports of which all but one have the later schema; master with the rows of all as one table."""
+    folder = new_workspace(spark, "job_schema_change")
+    old, later = FlowLayout(folder), FlowLayout(folder, LATER_ROWS)
+    staged, loads = deal_loads(landed_lines(spark, tables_dir), f"{folder}/_staged_lines")
+    for run, load in loads:
+        lines = staged.filter(F.col("run") == run)
+        if load == old_load:
+            run_changed_load(spark, old, parse_landing(lines), run)
+        else:
+            run_changed_load(spark, later, parse_lines(lines.select("line_id", "path", "line_no", "line"), schema=LATER_RECORDS), run)
+    master = later.zone("master").read_merged(spark)
+    return master.select("line_id", *RECORD_COLUMNS, "path", "line_no")
+
+
 def at_midnight(date: Column) -> Column:
     """Year-first date-times moved to midnight; all other text stays."""
     return F.regexp_replace(date, "([0-9]{4}-[0-9]{2}-[0-9]{2})T[0-9]{2}:[0-9]{2}:[0-9]{2}", "$1T00:00:00")

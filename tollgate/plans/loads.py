@@ -1,6 +1,6 @@
-"""Corrections of a running flow: take a load back, and send dead-lettered dates through again.
+"""Changes of a running flow: loads with other columns, loads taken back, and dead letters sent through again.
 
-Both change what counts in many zones at once, so they go through the flow's versions
+The last two change what counts in many zones at once, so they go through the flow's versions
 (``tollgate.sources.versions``): no stored file is touched, and a correction that was
 stopped has no effect until it is made again.
 """
@@ -12,15 +12,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.operators.gate import DATE_REPAIR
+from tollgate.plans.chain import run_chain
 from tollgate.plans.jobs import JobReport, date_repair_job, type_gate_job, type_recovery_job
 from tollgate.plans.layout import JOB_METRICS_FOLDER, ZONE_FORMATS, FlowLayout
 from tollgate.sources.messages import MessageLog
+from tollgate.sources.zones import merged_schema
 
 # Where rows of a load may rest; the landed files are not the flow's to change.
 LOAD_ZONES = tuple(name for name in ZONE_FORMATS if name != "landing")
 REDRIVE = "+"  # between the run id of a load and the name of a redrive of its dead letters
 
 
+def run_changed_load(spark: SparkSession, layout: FlowLayout, landed: DataFrame, run_id: str, log: MessageLog | None = None) -> dict[str, JobReport]:
+    """Take a load with a schema of its own, that of ``layout``, into zones that other loads have filled.
+
+    Added columns travel with their rows through every zone.  Files of earlier loads stay as they are;
+    ``Zone.read_merged`` gives all loads as one table.  A schema that contradicts a stored column is refused before
+    anything is written.
+    """
+    for name in LOAD_ZONES:
+        if name != "malformed":
+            merged_schema(layout.zone(name).stored_schema(spark), layout.schema)
+    return run_chain(spark, layout, landed, run_id, log, next_load=True)
+
+
 def withdraw_load(spark: SparkSession, layout: FlowLayout, run_id: str) -> DataFrame:
     """Take everything that the run ``run_id`` brought out of all zones, as if it had never come.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tollgate.functions import rules
 from tollgate.operators import profiles, reporters
 from tollgate.operators.gate import classify_chain
+from tollgate.operators.sketches import column_sketches, distinct_estimates
 from tollgate.plans import sinks
 from tollgate.schema import RECORD_COLUMNS, RECORD_SCHEMA, table_path
 from tollgate.session import new_workspace
@@ -119,8 +120,13 @@ def date_pass_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct non-NULL values per column (counted exactly)."""
-    return profiles.distinct_values(source_records(spark, tables_dir))
+    """Distinct non-NULL values per column, estimated from stored sketches.
+
+    A further load would only add its own sketches to the folder.
+    """
+    sketches = new_workspace(spark, "approx_distinct_values")
+    column_sketches(source_records(spark, tables_dir)).write.parquet(f"{sketches}/load=1")
+    return distinct_estimates(spark.read.parquet(sketches))
 
 
 def reporter_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -174,6 +174,16 @@ FROM tr
 
 SOURCE_TO_MASTER_SQL = f"SELECT {_COLS} FROM ({CLASSIFIED_SOURCE_SQL}) WHERE final_zone = 'master'"
 
+RELEASE_HISTORY_SQL = f"""
+WITH m AS (SELECT DISTINCT *, left(regexp_extract(publicationDate, {_DATE_OK}), 10) AS publication_day FROM ({SOURCE_TO_MASTER_SQL})),
+d AS (
+  SELECT *, lead(publication_day) OVER (PARTITION BY type, freq, px, r, ps ORDER BY publication_day) AS superseded_on
+  FROM (SELECT DISTINCT type, freq, px, r, ps, publication_day FROM m)
+)
+SELECT m.*, d.superseded_on FROM m JOIN d ON m.type IS NOT DISTINCT FROM d.type AND m.freq IS NOT DISTINCT FROM d.freq
+  AND m.px IS NOT DISTINCT FROM d.px AND m.r IS NOT DISTINCT FROM d.r AND m.ps IS NOT DISTINCT FROM d.ps AND m.publication_day = d.publication_day
+"""
+
 REPORTER_QUALITY_SQL = f"""
 SELECT r, count(*) AS rows,
        count(*) FILTER (WHERE final_zone = 'master') AS master_rows,

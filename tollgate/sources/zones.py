@@ -8,7 +8,8 @@ changes nothing.  Readers take the zone whole, or the rows of one run.  Rows tha
 took back or replaced (see ``tollgate.sources.versions``) stay stored and are not read.
 """
 
-from dataclasses import dataclass
+import functools
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -23,6 +24,27 @@ class ZoneConflictError(RuntimeError):
     """A create found data of another run in the zone."""
 
 
+class SchemaConflictError(RuntimeError):
+    """A column has types that no common type holds without loss."""
+
+
+# Types that hold all values of another one.
+WIDER = {("int", "bigint"), ("float", "double"), ("smallint", "int"), ("smallint", "bigint")}
+
+
+def merged_schema(first: T.StructType, second: T.StructType) -> T.StructType:
+    """The columns of both schemas, each with the wider of its types; raises if neither type holds the other."""
+    fields = {f.name: f for f in first}
+    for new in second:
+        old = fields.setdefault(new.name, new)
+        kinds = old.dataType.simpleString(), new.dataType.simpleString()
+        if kinds in WIDER:
+            fields[new.name] = new
+        elif kinds[0] != kinds[1] and kinds[::-1] not in WIDER:
+            raise SchemaConflictError(f"column {new.name} is {kinds[0]} in one schema and {kinds[1]} in the other")
+    return T.StructType([T.StructField(f.name, f.dataType, True) for f in fields.values()])
+
+
 @dataclass(frozen=True)
 class Zone:
     """A storage zone: root folder, file format and record schema.
@@ -82,6 +104,16 @@ class Zone:
             return self.read_folders(spark, self.versions.folders(spark, self.folder, run_id, version))
         return self.read_folders(spark, [self.folder if run_id is None else f"{self.folder}/run={run_id}"])
 
+    def stored_schema(self, spark: SparkSession) -> T.StructType:
+        """The columns of all runs as their files hold them; that of the zone where text files hold none."""
+        folders = [] if self.fmt == "text" else self.versions.folders(spark, self.folder)
+        reader = spark.read.format(avro_format(spark) if self.fmt == "avro" else self.fmt)
+        return functools.reduce(merged_schema, (reader.load(f"{self.versions.flow}/{folder}").schema for folder in folders), T.StructType([])) or self.schema
+
+    def read_merged(self, spark: SparkSession) -> DataFrame:
+        """The whole zone as one table, whatever the schemas of its runs: columns that a run lacks are NULL in its rows."""
+        return replace(self, schema=self.stored_schema(spark)).read(spark)
+
     def read_folders(self, spark: SparkSession, folders: list[str]) -> DataFrame:
         """The rows in some folders of the zone, given by their names within the flow's folder."""
         paths = [path for path in (f"{self.versions.flow}/{folder}" for folder in folders) if fs.exists(spark, path)]

@@ -87,9 +87,10 @@ def start_date_gate(
             "malformed": (layout.zone("malformed"), "append"),
         }
         parsed = parse_landing(batch).select(*PARSED_COLUMNS)
-        counts = route(batch.sparkSession, DATE_GATE, parsed, routes, _run_id(checkpoint, batch_id))
+        run_id = _run_id(checkpoint, batch_id)
+        counts = route(batch.sparkSession, DATE_GATE, parsed, routes, run_id)
         log.publish(batch.sparkSession, messages.DATE_TOPIC, messages.MESSAGE_KEY,
-                    messages.render("date_gate", counts["accepted"], counts["rejected"]))
+                    messages.render("date_gate", counts["accepted"], counts["rejected"]), run_id)
 
     return _start(landed_stream(spark, source_dir, files_per_batch), handle, checkpoint, available_now)
 

@@ -1,21 +1,21 @@
 """Streams over the metrics topics: running totals per job and latest message per job.
 
 Records arrive in offset order per topic partition and up to three days after
-their timestamp.  Redeliveries are dropped by a per-message stateful operator
-(``applyInPandasWithState``) keyed by topic, partition, key and value.  Its state
-keeps only the deliveries of that message within the lateness bound of the
-newest one, so it stays a few entries per distinct message.  No event-time
-watermark is used, because topic partitions advance at different event times
+their timestamp.  Redeliveries are dropped by a stateful processor keyed by topic,
+partition, key and value.  It remembers the times of a message's deliveries in slices as
+wide as a redelivery may be late, so a delivery looks at three slices however often the message was
+sent.  A slice expires once no record near it can arrive any more.
+
+No event-time watermark is used, because topic partitions advance at different event times
 and a global watermark would drop records of the slower ones.
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from tollgate.operators import metric_analysis as ma
 from tollgate.schema import TOPIC_RECORD_SCHEMA
@@ -24,7 +24,25 @@ from tollgate.sources.messages import decode_records
 
 MAX_LATENESS_MS = 3 * 86_400_000
 _RECORD_DDL = "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary"
-_STATE_DDL = "offsets array<bigint>, millis array<bigint>"
+# Settings of a stream whose state expires: where the state lives, and no empty batches, which
+# would keep a run over the available records from ending.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
+
+@contextmanager
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """The settings above for streams that start inside; a stream keeps the settings of its start."""
+    before = {name: spark.conf.get(name, None) for name in _STATE_SETTINGS}
+    for name, value in _STATE_SETTINGS.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def topic_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -35,39 +53,35 @@ def topic_stream(spark: SparkSession, source_dir: str, files_per_batch: int | No
     return reader.parquet(source_dir)
 
 
-def _drop_redeliveries(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the deliveries of one message that repeat no earlier delivery.
+class FirstDeliveries(StatefulProcessor):
+    """Passes the deliveries of one message that repeat no earlier one.
 
-    A delivery repeats an earlier one when a smaller offset of the same message was
-    produced within the tolerance.  Earlier deliveries come from the state or from
-    this batch; state older than the lateness bound is pruned.
+    A delivery repeats an earlier one if it was produced within the tolerance of it.
     """
-    seen_offsets, seen_millis = ([], []) if not state.exists else (list(state.get[0]), list(state.get[1]))
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    rows = pd.concat(frames).sort_values("offset")
-    millis = (rows["timestamp"].astype("int64") // 1_000_000).tolist()
-    keep = []
-    tol = ma.REDELIVERY_TOLERANCE_MS
-    for off, ms in zip(rows["offset"].tolist(), millis):
-        repeat = any(o < off and abs(m - ms) <= tol for o, m in zip(seen_offsets, seen_millis))
-        keep.append(not repeat)
-        seen_offsets.append(off)
-        seen_millis.append(ms)
-    horizon = max(seen_millis) - MAX_LATENESS_MS - tol
-    pairs = [(o, m) for o, m in zip(seen_offsets, seen_millis) if m >= horizon]
-    state.update(([o for o, _ in pairs], [m for _, m in pairs]))
-    out = rows[keep]
-    if len(out):
-        yield out[["topic", "partition", "offset", "timestamp", "key", "value"]]
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        # The first and last time in each slice of deliveries that have been seen.
+        self.seen = handle.getMapState("seen", "slice long", "first long, last long", ttlDurationMs=MAX_LATENESS_MS + ma.REDELIVERY_TOLERANCE_MS)
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        width = ma.REDELIVERY_TOLERANCE_MS
+        for row in sorted(rows, key=lambda r: r.offset):
+            at = row.millis // width
+            before, here, after = (self.seen.getValue((place,)) for place in (at - 1, at, at + 1))
+            near = here or (before and row.millis - before[1] <= width) or (after and after[0] - row.millis <= width)
+            first, last = here or (row.millis, row.millis)
+            self.seen.updateValue((at,), (min(first, row.millis), max(last, row.millis)))
+            if not near:
+                yield Row(topic=row.topic, partition=row.partition, offset=row.offset, timestamp=row.timestamp, key=row.key, value=row.value)
+
+    def close(self) -> None:
+        pass
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
     """The stream without redeliveries."""
-    return stream.groupBy("topic", "partition", "key", "value").applyInPandasWithState(
-        _drop_redeliveries, _RECORD_DDL, _STATE_DDL, "append", GroupStateTimeout.NoTimeout
-    )
+    timed = stream.withColumn("millis", F.unix_millis("timestamp"))
+    return timed.groupBy("topic", "partition", "key", "value").transformWithState(FirstDeliveries(), _RECORD_DDL, "Append", "ProcessingTime")
 
 
 def start_tally(
@@ -90,7 +104,8 @@ def start_tally(
     writer = first_deliveries(topic_stream(spark, source_dir, files_per_batch)).writeStream.foreachBatch(handle)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    with _stream_settings(spark):
+        return writer.start()
 
 
 def read_tally(spark: SparkSession, out_dir: str) -> DataFrame:
