@@ -176,6 +176,13 @@ def test_a_context_word_holds_for_a_list(spark):
         0: ["123-45-6789", "987-65-4321", "111-22-3333", "222-33-4444"], 1: keys, 2: [], 3: ["123-45-6789"]}
 
 
+def test_offsets_in_a_text_with_very_many_matches(spark):
+    text = "".join(f"{'é' * (i % 7)} user{i}@example.org, 10.0.{i % 300}.1;" for i in range(50_000))  # made-up log
+    found = find_pii(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().spans
+    assert len(found) == 50_000 + sum(i % 300 < 256 for i in range(50_000))
+    assert all(text[s.start:s.end] == s.value for s in found)
+
+
 def test_tokens_round_trip(docs):
     codec = tokenizer(default_ranks())
     for row in decode_documents(encode_documents(docs)).collect():
@@ -222,6 +229,18 @@ def test_quality_on_held_out_rows(spark, docs):
     assert not {r.doc_id for r in good_documents(docs).collect()} & {0, 1, 2}
 
 
+def test_quality_tells_words_from_letter_salad(spark):
+    """Invented prose in two scripts; the salad has the same form, but each letter stands for another."""
+    dice = random.Random(4)
+    scripts = [["".join(dice.choice(c) + dice.choice(v) for _ in range(dice.randrange(1, 4))) for _ in range(300)] for c, v in (("bdfglmnprst", "aeiou"), ("бвгдклмнпрст", "аеиоу"))]
+    texts = [" ".join(dice.choices(scripts[i % 2], k=80)).capitalize() + "." for i in range(700)]
+    scorer = fit_scorer(spark.createDataFrame(list(enumerate(texts[:600])), "doc_id long, text string"))
+    for i, text in enumerate(texts[600:]):
+        alphabet = sorted({c for c in text.lower() if c.isalpha()})
+        salad = text.lower().translate(str.maketrans(dict(zip(alphabet, dice.sample(alphabet, len(alphabet))))))
+        assert scorer.score(text.encode()) > max(0.5, scorer.score(salad.capitalize().encode()))
+
+
 def test_fingerprints(spark, docs):
     found = {r.doc_id: r.fingerprint for r in fingerprints(docs).collect()}
     assert len(found) == len(ROWS) and found[6] == found[7] == found[8] and found[0] == found[1] == 0

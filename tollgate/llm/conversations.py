@@ -21,10 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollgate.llm.places import numbered
-from tollgate.llm.storage import Scratch
 from tollgate.llm.text import filled
-from tollgate.session import ship_package
+from tollgate.operators.places import numbered
+from tollgate.session import Scratch, ship_package
 
 SPANS = 64  # neighbouring spans that one step joins
 REROLE, DELETE, INSERT, CUT_OFF = 2, 3, 2, 1  # costs; keeping is free, a message that ends early costs while it stays
@@ -142,7 +141,7 @@ def repair_conversations(
     rows = messages.select(
         F.coalesce(F.concat(F.lit("="), conv.cast("string")), F.lit("")).alias("tree"), conv.alias("conv"), F.col(turn_col).alias("turn"), role.alias("role"), text.alias("text"),
         F.md5(F.concat(F.octet_length(role), F.lit(":"), role, text)).alias("digest"))
-    rows = numbered(rows, ["turn", "role", "digest"], work, "messages")
+    rows = numbered(rows, "tree", ["turn", "role", "digest"], work, "messages")
 
     original = rows.groupBy("tree", "digest").agg(F.min("place").alias("place")).select("tree", "place", F.lit(True).alias("original"))
     last = F.right(F.regexp_replace("text", rf"{BLANK}++\z", ""), F.lit(1))

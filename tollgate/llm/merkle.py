@@ -13,8 +13,8 @@ their place in the tree as the key, so a group that holds most rows is dealt lik
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollgate.llm.places import numbered
-from tollgate.llm.storage import Scratch
+from tollgate.operators.places import numbered
+from tollgate.session import Scratch
 
 FANOUT = 8
 DIGEST = 64  # characters of a digest in hexadecimal
@@ -104,13 +104,13 @@ def merkle_manifest(
     tree = F.coalesce(F.concat(F.lit("="), F.col(group_col).cast("string")), F.lit("")).alias("tree")
     leaves = docs.select(
         tree, F.col(id_col).alias("id"), row_digest(*(F.col(c) for c in columns)).alias("digest"), F.struct(F.lit(0).alias("_"), *(c.alias(n) for n, c in also.items())).alias("also"))
-    groups = _levels(work.keep(numbered(work.keep(leaves, "leaves"), ["id", "digest"], work, "rows"), "rows"), fanout, work, "group")
+    groups = _levels(work.keep(numbered(work.keep(leaves, "leaves"), "tree", ["id", "digest"], work, "rows"), "rows"), fanout, work, "group")
 
     roots = None
     for level in groups:
         part = level.filter("size = 1").select(F.lit("").alias("tree"), F.col("tree").alias("id"), "digest")
         roots = part if roots is None else roots.unionByName(part)
-    top = _levels(work.keep(numbered(work.keep(roots, "roots"), ["id"], work, "groups"), "groups"), fanout, work, "top")
+    top = _levels(work.keep(numbered(work.keep(roots, "roots"), "tree", ["id"], work, "groups"), "groups"), fanout, work, "top")
     nothing = F.array().cast("array<struct<slot:int,run:string>>")
     summit = top[-1].filter("size = 1").select("tree", F.col("digest").alias("root"), nothing.alias("path"))
     tops = _paths(top, summit, fanout).select(F.col("id").alias("tree"), F.col("digest").alias("subroot"), "root", "path")

@@ -30,9 +30,8 @@ from pyspark.sql import functions as F
 
 from tollgate.llm.components import connected_components
 from tollgate.llm.skew import join_by_frequency
-from tollgate.llm.storage import Scratch
 from tollgate.llm.text import each, filled, slices
-from tollgate.session import ship_package
+from tollgate.session import Scratch, ship_package
 
 SHINGLE_WORDS = 5
 HASHES = 64
@@ -91,13 +90,15 @@ def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["id", "size", "digest", "signature"])
 
 
-def _candidates(nodes: DataFrame, trees: int, back: int) -> DataFrame:
+def _candidates(nodes: DataFrame, trees: int, back: int, percent: int) -> DataFrame:
     """Pairs of nodes of different components that are neighbours in one of the first ``trees``.
 
     ``nodes`` has ``id``, ``component`` and ``signature``.  A neighbour is one of ``back`` rows before a row
-    that share the start of its key.
+    that share the start of its key.  Behind the key lie four bits of every hash of the signature.  Where too few of them
+    agree, the signatures can't either, so documents that only have a passage in common are not paired.
     """
-    width, prefix = 1 + 2 * DEPTH, 1 + 2 * SHARED
+    depth, prefix = 1 + 2 * DEPTH, 1 + 2 * SHARED
+    width, needed = depth + HASHES // 2, HASHES * (percent / 100 - DOUBT)
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each node a row per tree: the tree's number and its first hashes as one sortable key."""
@@ -105,9 +106,11 @@ def _candidates(nodes: DataFrame, trees: int, back: int) -> DataFrame:
             if not batch.num_rows:
                 continue
             table = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint32).reshape(-1, HASHES)
+            bits = (table & 0xF).astype(np.uint8)
+            bits = bits[:, ::2] << 4 | bits[:, 1::2]
             for tree, order in enumerate(ORDERS[:trees]):
                 keys = np.ascontiguousarray((table[:, order] & 0xFFFF).astype(">u2")).view(np.uint8)
-                keys = np.hstack([np.full((len(keys), 1), tree, np.uint8), keys])
+                keys = np.hstack([np.full((len(keys), 1), tree, np.uint8), keys, bits])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id"), batch.column("component"), pa.array([k.tobytes() for k in keys], pa.binary())], names=["id", "component", "key"])
 
@@ -123,6 +126,9 @@ def _candidates(nodes: DataFrame, trees: int, back: int) -> DataFrame:
                 first = max(before, far)  # pairs within the rows carried over are known
                 own, other = ids[first:], ids[first - far:len(ids) - far]
                 near = (keys[first:, :prefix] == keys[first - far:len(keys) - far, :prefix]).all(1) & (own[:, 1] != other[:, 1])
+                near = np.flatnonzero(near)
+                differ = keys[first + near, depth:] ^ keys[first - far + near, depth:]
+                near = near[(differ & 0x0F == 0).sum(1) + (differ & 0xF0 == 0).sum(1) >= needed]
                 a, b = own[near, 0], other[near, 0]
                 yield pa.RecordBatch.from_pydict({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
@@ -278,12 +284,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         full = pairs.join(sets.toDF("a", "found_a"), "a").join(sets.toDF("b", "found_b"), "b")
         return work.keep(full.filter(linked("found_a", "found_b")).select("a", "b"), name)
 
-    likely = likely_pairs(_candidates(nodes.withColumn("component", F.col("id")), FIRST_TREES, 1), "first-likely")
+    likely = likely_pairs(_candidates(nodes.withColumn("component", F.col("id")), FIRST_TREES, 1, percent), "first-likely")
     sets = full_sets(likely, None, "first-sets")
     first = work.keep(connected_components(confirmed(likely, sets, "first-links"), f"{work.folder}/first-rounds"), "first-components")
 
     joined = nodes.join(first.toDF("id", "component"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    likely = likely_pairs(_candidates(joined, TREES, NEIGHBOURS), "likely")
+    likely = likely_pairs(_candidates(joined, TREES, NEIGHBOURS, percent), "likely")
     sets = full_sets(likely, sets, "sets")
     nearest = confirmed(likely, sets, "links").union(first)
     nearest = work.keep(connected_components(nearest, f"{work.folder}/rounds"), "components")

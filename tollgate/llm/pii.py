@@ -5,6 +5,7 @@ letters is entered only at its start (or where the previous match ended) and nev
 given back, hence no text makes the search quadratic.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +35,7 @@ class Kind:
 
 
 NEARBY, CONTEXT_BONUS, ACCEPT = 40, 0.4, 0.5
+BLOCK = 256  # matches whose lengths are added up as one
 
 LOCAL = r"[A-Za-z0-9._%+-]"
 OCTET_RUN = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
@@ -84,35 +86,61 @@ def _confirmed(check: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _sums_before(lengths: Column) -> Column:
+    """For each place of an array the sum of the values before it.
+
+    Whole blocks are added up first, so a place adds up its own block and the blocks before it only.
+    """
+    def total(part: Column) -> Column:
+        return F.aggregate(part, F.lit(0), lambda a, n: a + n)
+
+    def from_blocks(blocks: Column) -> Column:
+        return _let(F.transform(blocks, lambda _, b: total(F.slice(blocks, 1, b))), lambda starts: F.transform(
+            lengths, lambda _, i: F.get(starts, F.floor(i / BLOCK).cast("int")) + total(F.slice(lengths, i - i % BLOCK + 1, i % BLOCK))))
+
+    blocks = F.sequence(F.lit(0), F.floor(F.size(lengths) / BLOCK).cast("int"))
+    return _let(F.transform(blocks, lambda b: total(F.slice(lengths, b * BLOCK + 1, BLOCK))), from_blocks)
+
+
 def _spans(text: Column, kind: Kind) -> Column:
     """The confirmed spans of one kind, in order, with code-point offsets.
 
     Offsets come from the lengths of the matches and of the gaps between them.
     """
+    def in_context(gaps: Column) -> Column:
+        """For each gap ``c`` if a context word is near.
+
+        First a letter for each: c with a context word near its end, s if short, n otherwise.  Short gaps that
+        follow a c directly become c too.
+        """
+        letters = F.array_join(F.transform(gaps, lambda gap: F.when(F.right(gap, F.lit(NEARBY)).rlike(f"(?i){kind.context}"), "c").when(
+            F.char_length(gap) <= NEARBY, "s").otherwise("n")), "")
+        return F.split(F.regexp_replace(letters, r"c|\G(?!^)s", "c"), "")
+
+    def located(found: Column) -> Column:
+        """Spans from the values of the matches, the lengths of the gaps before them, all characters before those, and the contexts."""
+        return F.transform(found["values"], lambda value, i: F.struct(
+            F.lit(kind.name).alias("kind"),
+            (F.get(found["before"], i) + F.get(found["gaps"], i)).alias("start"),
+            (F.get(found["before"], i) + F.get(found["gaps"], i) + F.char_length(value)).alias("end"),
+            value.alias("value"),
+            (F.lit(kind.score) + F.when(F.get(found["context"], i) == "c", CONTEXT_BONUS).otherwise(0.0)).alias("score")))
+
+    def measured(parts: Column) -> Column:
+        """The spans from the matches and the gaps around them."""
+        lengths = F.transform(parts["values"], lambda value, i: F.char_length(value) + F.char_length(F.get(parts["gaps"], i)))
+        figures = F.struct(
+            parts["values"].alias("values"), F.transform(parts["gaps"], F.char_length).alias("gaps"),
+            _let(lengths, _sums_before).alias("before"), in_context(parts["gaps"]).alias("context"))
+        return _let(figures, located)
+
     matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    gaps = F.split(text, kind.pattern, -1)
-
-    def total(lengths: Column) -> Column:
-        return F.aggregate(lengths, F.lit(0), lambda a, n: a + n)
-
-    # A letter for each gap: c with a context word near its end, s if short, n otherwise.  Short
-    # gaps that follow a c directly become c too.
-    letters = F.array_join(F.transform(gaps, lambda gap: F.when(F.right(gap, F.lit(NEARBY)).rlike(f"(?i){kind.context}"), "c").when(
-        F.char_length(gap) <= NEARBY, "s").otherwise("n")), "")
-    context = F.split(F.regexp_replace(letters, r"c|\G(?!^)s", "c"), "")
-
-    def located(both: Column) -> Column:
-        return F.transform(both["matches"], lambda value, i: F.struct(
-            value.alias("value"), (F.get(both["context"], i) == "c").alias("in_context"),
-            total(F.transform(F.slice(both["gaps"], 1, i + 1), F.char_length)).alias("gap_chars"),
-            total(F.transform(F.slice(both["matches"], 1, i), F.char_length)).alias("match_chars")))
-
-    found = F.transform(located(F.struct(matches.alias("matches"), gaps.alias("gaps"), context.alias("context"))), lambda m: F.struct(
-        F.lit(kind.name).alias("kind"),
-        (m["gap_chars"] + m["match_chars"]).alias("start"),
-        (m["gap_chars"] + m["match_chars"] + F.char_length(m["value"])).alias("end"),
-        m["value"].alias("value"),
-        (F.lit(kind.score) + F.when(m["in_context"], CONTEXT_BONUS).otherwise(0.0)).alias("score")))
+    found = _let(F.struct(matches.alias("values"), F.split(text, kind.pattern, -1).alias("gaps")), measured)
     kept = F.filter(found, lambda s: (s["score"] >= ACCEPT) & _confirmed(kind.confirm, s["value"]))
     return F.when(text.rlike(kind.hint) & text.rlike(kind.pattern), kept)
 

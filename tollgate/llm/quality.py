@@ -5,6 +5,10 @@ maximisation estimates from their agreements how reliable each one is, and so ho
 likely a document with given votes is good.  These probabilities are the labels of a
 linear scorer over hashed character patterns, which then judges every document, also
 where the labellers are undecided.
+
+The labellers look at the form of a text only.  For the scorer to know words as well, it also sees
+training documents a second time with their letters swapped, as bad ones: their form is
+perfect, but no language puts letters together like that.
 """
 
 from collections.abc import Iterator
@@ -20,7 +24,10 @@ from tollgate.llm.text import each, filled
 from tollgate.session import ship_package
 
 TRAINING_ROWS = 8000  # documents, about, that the scorer is trained on
-BUCKETS = 1 << 12
+BUCKETS = 1 << 12  # for runs of four characters by kind
+LETTER_BUCKETS = 1 << 12  # for runs of three letters
+WEIGHTS = BUCKETS + LETTER_BUCKETS + 1
+SWAPPED = 4  # one in so many training documents is shown again with its letters swapped
 # Every labeller is built to object to fewer good documents than this.  Without the bound,
 # the estimate may take one common kind of bad text for the only one.
 MOST_FALSE_OBJECTIONS = 0.002
@@ -58,16 +65,40 @@ def statistics(text: bytes) -> list[float]:
     ]
 
 
-def features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hash buckets and their weights: runs of four characters by kind; last, the share of repeated words."""
+def letters(text: bytes, swapped: bool = False) -> np.ndarray:
+    """The code points of a text in lower case, 0 for ASCII characters that are no letters.
+
+    ``swapped`` exchanges the letters that occur in it, each for the same other one throughout.
+    """
+    codes = np.frombuffer(text.decode(errors="replace").lower().encode("utf-32-le"), np.uint32)
+    codes = np.where((codes > 127) | (codes >= 97) & (codes <= 122), codes, 0)
+    if swapped:
+        alphabet, place = np.unique(codes, return_inverse=True)
+        first = int(alphabet[0] == 0)
+        alphabet[first:] = np.random.default_rng(len(codes)).permutation(alphabet[first:])
+        codes = alphabet[place]
+    return codes
+
+
+def features(text: bytes, swapped: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hash buckets and their weights, of a text with words.
+
+    Runs of four characters by kind, runs of three letters, and the share of repeated words.  ``swapped``
+    gives those of the text with its letters swapped.
+    """
     shape = np.frombuffer(text.translate(SHAPE).ljust(4), np.uint8).astype(np.uint32)
     code = shape[:-3] | shape[1:-2] << 8 | shape[2:-1] << 16 | shape[3:] << 24
+    found = np.pad(letters(text, swapped), 1)
+    run = (found[:-2] * np.uint32(31) + found[1:-1]) * np.uint32(1009) + found[2:] if len(found) > 2 else found[:1]
+    parts = []
+    for codes, size, start in ((code, BUCKETS, 0), (run, LETTER_BUCKETS, BUCKETS)):
+        counts = np.bincount((codes * np.uint32(2654435761)) >> np.uint32(33 - size.bit_length()), minlength=size)
+        used = np.flatnonzero(counts)
+        weights = np.sqrt(counts[used])
+        parts.append((used + start, weights / np.linalg.norm(weights)))
     words = text.split()
-    counts = np.bincount((code * np.uint32(2654435761)) >> np.uint32(20), minlength=BUCKETS)
-    used = np.flatnonzero(counts)
-    weights = np.sqrt(counts[used])
-    repeats = sum(map(bytes.__eq__, words, words[1:])) / max(1, len(words))
-    return np.append(used, BUCKETS), np.append(weights / np.linalg.norm(weights), 2 * repeats)
+    parts.append(([BUCKETS + LETTER_BUCKETS], [2 * sum(map(bytes.__eq__, words, words[1:])) / max(1, len(words))]))
+    return np.concatenate([used for used, _ in parts]), np.concatenate([weights for _, weights in parts])
 
 
 def votes(text: bytes) -> str:
@@ -112,15 +143,15 @@ class Scorer:
 def train(rows: list[tuple[np.ndarray, np.ndarray, float]], steps: int = 300, rate: float = 8.0, decay: float = 1e-5) -> Scorer:
     """Logistic regression on probabilities as labels, by gradient steps with momentum."""
     if not rows:
-        return Scorer(np.zeros(BUCKETS + 1), 0.0)
+        return Scorer(np.zeros(WEIGHTS), 0.0)
     at = np.repeat(np.arange(len(rows)), [len(r[0]) for r in rows])
     bucket, value = np.concatenate([r[0] for r in rows]), np.concatenate([r[1] for r in rows])
     label = np.array([r[2] for r in rows])
-    weights, bias, pace, bias_pace = np.zeros(BUCKETS + 1), 0.0, np.zeros(BUCKETS + 1), 0.0
+    weights, bias, pace, bias_pace = np.zeros(WEIGHTS), 0.0, np.zeros(WEIGHTS), 0.0
     for _ in range(steps):
         margin = np.bincount(at, weights[bucket] * value, len(rows)) + bias
         error = 1 / (1 + np.exp(-margin)) - label
-        pace = 0.9 * pace - rate * (np.bincount(bucket, error[at] * value, BUCKETS + 1) / len(rows) + decay * weights)
+        pace = 0.9 * pace - rate * (np.bincount(bucket, error[at] * value, WEIGHTS) / len(rows) + decay * weights)
         bias_pace = 0.9 * bias_pace - rate * 0.1 * error.mean()
         weights, bias = weights + pace, bias + bias_pace
     return Scorer(weights, float(bias))
@@ -147,18 +178,21 @@ def fit_scorer(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         return train([])
     labels = estimate_labels(patterns)
 
-    def example(text: bytes) -> dict | None:
+    def examples(text: bytes) -> list[dict]:
+        """The text as an example, or two, for the scorer."""
         if not text.split():
-            return None
-        used, weight = features(text)
-        return {"used": used, "weight": weight, "label": labels.get(votes(text), 0.5)}
+            return []
+        label = labels.get(votes(text), 0.5)
+        shown = [(False, label), (True, 0.0)] if len(text) % SWAPPED == 0 else [(False, label)]
+        found = [(features(text, swapped), label) for swapped, label in shown]
+        return [{"used": u.astype(np.int32).tobytes(), "weight": w.astype(np.float32).tobytes(), "label": label} for (u, w), label in found]
 
-    shape = pa.struct([("used", pa.list_(pa.int32())), ("weight", pa.list_(pa.float64())), ("label", pa.float64())])
+    shape = pa.list_(pa.struct([("used", pa.binary()), ("weight", pa.binary()), ("label", pa.float64())]))
     drawn = texts.filter(uniform(seed, F.col("id"), F.length("text")) < training_rows / max(1, sum(patterns.values())))
-    rows = drawn.mapInArrow(_per_text(example, pa.field("x", shape)), f"id {kind}, x struct<used:array<int>,weight:array<double>,label:double>")
+    rows = drawn.mapInArrow(_per_text(examples, pa.field("x", shape)), f"id {kind}, x array<struct<used:binary,weight:binary,label:double>>")
     return train([
-        (np.array(r.used, int), np.array(r.weight, float), r.label)
-        for r in rows.filter("x is not null").orderBy("id").select("x.*").collect()])
+        (np.frombuffer(r.used, np.int32), np.frombuffer(r.weight, np.float32), r.label)
+        for r in rows.orderBy("id").select(F.inline("x")).collect()])
 
 
 def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", scorer: Scorer | None = None, threshold: float = 0.5) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollgate.llm.text import ascii_lower, filled
+from tollgate.llm.text import ascii_lower, each, filled
 from tollgate.session import ship_package
 
 LAST = "\U0010ffff"  # sorts after every character of a host
@@ -87,10 +87,11 @@ def filter_urls(urls: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     sample = sorted(r["key"] for r in points.select("key").orderBy(F.rand(7)).limit(SPLITTER_SAMPLE * ranges).collect())
     splitters = [sample[len(sample) * i // ranges] for i in range(1, ranges)] if sample else []
 
-    @F.udf("array<int>")
-    def reached(low, high):
+    @F.arrow_udf("array<int>")
+    def reached(low: pa.Array, high: pa.Array) -> pa.Array:
         """The first and last range that an interval touches."""
-        return [bisect.bisect_left(splitters, low), bisect.bisect_right(splitters, high)]
+        ends = [(bisect.bisect_left(splitters, a), bisect.bisect_right(splitters, b)) for a, b in zip(each(low), each(high), strict=True)]
+        return pa.array(ends, pa.list_(pa.int32()))
 
     # A key that several splitters share may go to any range between them; this splits hot hosts.
     touched = F.col("touched")
