@@ -4,10 +4,9 @@ Every job follows the same plan:
 
 1. skip if the run already holds this job's completion row;
 2. tag its input with the gate (one projection, no shuffle);
-3. persist the tagged rows so that each outcome's write reuses one scan;
-4. write each outcome to its zone, the first alone (its scan fills the cache) and the
-   others as concurrent Spark jobs, counting each with an ``Observation`` on the write
-   itself (no extra pass);
+3. write the accepted rows, which are most, to their zone straight from the scan;
+4. write the other outcomes to theirs from a cache of those rows alone, counting each outcome
+   with an ``Observation`` on the write itself (no extra pass);
 5. publish the job's message, then write the completion row with the counts.
 
 A job that fails in a write raises before anything is published, and a replay
@@ -95,11 +94,10 @@ def write_outcomes(
 ) -> dict[str, int]:
     """Write the rows of each outcome of ``tagged`` to its zone.
 
-    The first write fills the cache of ``tagged``; the others then run side by side.
-
-    ``routes`` maps an outcome to ``(zone, "create" | "append")``; creates refuse
-    a zone holding another run's data before anything is written.  ``tagged``
-    should be persisted by the caller.  Returns each outcome's row count,
+    ``routes`` maps an outcome to ``(zone, "create" | "append")``, that of most rows first; creates refuse
+    a zone holding another run's data before anything is written.  The rows of the first outcome are
+    written from a scan of their own; a second scan caches those of the others, which are few, for their
+    writes.  All writes run side by side where they can.  Returns each outcome's row count,
     observed during its write.  Any failed write raises once the others finish.
     """
     for zone, mode in routes.values():
@@ -108,17 +106,26 @@ def write_outcomes(
             if conflicts:
                 raise ZoneConflictError(f"zone {zone.name} at {zone.root} holds other data: {conflicts}")
 
-    def write(outcome: str, zone) -> int:
+    def write(rows: DataFrame, outcome: str) -> int:
         obs = Observation(f"{job}_{outcome}_{uuid.uuid4().hex}")
-        part = tagged.filter(F.col(outcome_col) == outcome).observe(obs, F.count(F.lit(1)).alias("n"))
-        zone.append(spark, part, run_id, job)
+        part = rows.filter(F.col(outcome_col) == outcome).observe(obs, F.count(F.lit(1)).alias("n"))
+        routes[outcome][0].append(spark, part, run_id, job)
         return int(obs.get["n"])
 
-    first, *others = routes
-    counts = {first: write(first, routes[first][0])}
-    with ThreadPoolExecutor(max_workers=len(routes)) as pool:
-        futures = {o: pool.submit(write, o, routes[o][0]) for o in others}
-    return counts | {o: f.result() for o, f in futures.items()}
+    most, *others = routes
+    rest = tagged.filter(F.col(outcome_col).isin(others))
+    if len(others) > 1:
+        rest = rest.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        with ThreadPoolExecutor(max_workers=len(routes)) as pool:
+            futures = {most: pool.submit(write, tagged, most)}
+            for outcome in others[:1]:
+                futures[outcome] = pool.submit(write, rest, outcome)
+                futures[outcome].result()  # the cache is filled now
+            futures |= {outcome: pool.submit(write, rest, outcome) for outcome in others[1:]}
+        return {outcome: future.result() for outcome, future in futures.items()}
+    finally:
+        rest.unpersist()
 
 
 def route(
@@ -128,15 +135,8 @@ def route(
     routes: dict,
     run_id: str,
 ) -> dict[str, int]:
-    """Tag ``rows`` with ``gate`` and write each outcome to its zone.
-
-    The tagged rows are persisted once and every outcome write reads them.
-    """
-    tagged = gate.tag(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return write_outcomes(spark, tagged, "outcome", routes, run_id, gate.job)
-    finally:
-        tagged.unpersist()
+    """Tag ``rows`` with ``gate`` and write each outcome to its zone."""
+    return write_outcomes(spark, gate.tag(rows), "outcome", routes, run_id, gate.job)
 
 
 def gate_job(

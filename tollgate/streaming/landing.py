@@ -105,12 +105,8 @@ def start_chain(
     one projection and every final zone receives its rows under the batch id.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_chain(parse_landing(batch)).persist()
-        try:
-            routes = {zone: (layout.zone(name), "append") for zone, name in _CHAIN_ZONES.items()}
-            write_outcomes(batch.sparkSession, classified, "final_zone", routes, _run_id(checkpoint, batch_id), "chain")
-        finally:
-            classified.unpersist()
+        routes = {zone: (layout.zone(name), "append") for zone, name in _CHAIN_ZONES.items()}
+        write_outcomes(batch.sparkSession, classify_chain(parse_landing(batch)), "final_zone", routes, _run_id(checkpoint, batch_id), "chain")
 
     return _start(landed_stream(spark, source_dir, files_per_batch), handle, checkpoint, available_now)
 
