@@ -3,6 +3,9 @@
 Every stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame that is written as
 Parquet and read again as the next stage's ``docs``, so no stage repeats the work of an
 earlier one.  All stages but the last return the columns of ``docs``.
+
+Every stage takes an empty table and returns one.  Rows that are repeated whole are copies like any
+other, of which one stays.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +20,27 @@ from tollgate.session import new_workspace
 
 
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality classifier keeps."""
+    """Documents that the quality classifier keeps; a NULL text, or one without words, is not kept."""
     return good_documents(docs)
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
+    """One document of each group of equal texts: the one with the largest identifier; NULL counts as the empty text."""
     return unique_documents(docs)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates: the one with the smallest identifier; texts without words all stay."""
     return distinct_documents(docs, percent=80)
 
 
 def source_shares(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents repeated so that all sources have equal shares, in random order."""
+    """Documents repeated so that all sources have equal shares, in random order; NULL is a source of its own."""
     return mix_sources(docs)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document, with the digest of the text that they decode to."""
+    """Token ids of every document, with the digest of the text that they decode to; a NULL text has none."""
     decoded = decode_documents(encode_documents(docs))
     return decoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("text_sha256"))
 
