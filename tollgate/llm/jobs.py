@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.llm.exact_dedup import duplicate_groups
-from tollgate.llm.licenses import license_scan
+from tollgate.llm.license_texts import TEXTS
+from tollgate.llm.licenses import find_texts, license_scan
 from tollgate.llm.line_dedup import LineStore
 from tollgate.llm.mixing import mix_sources
 from tollgate.llm.near_dedup import near_duplicates
@@ -33,8 +34,15 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The licences that each document names, with their places."""
-    return license_scan(_documents(spark, tables_dir))
+    """The licences that each document names or holds a copy of, with the places of the names."""
+    docs = _documents(spark, tables_dir)
+    texts = spark.createDataFrame([(label, *text) for label, text in TEXTS.items()], "label string, key string, text string")
+    copies = find_texts(docs, texts).groupBy("doc_id").agg(F.collect_set("label").alias("copied"), F.max("share").alias("share"))
+    found = license_scan(docs).join(copies, "doc_id", "left")
+    named = F.filter(F.split("labels", ","), lambda label: label != "")
+    return found.withColumns({
+        "labels": F.array_join(F.array_sort(F.array_union(named, F.coalesce("copied", F.array().cast("array<string>")))), ","),
+        "score": F.greatest("score", F.coalesce("share", F.lit(0.0)))}).drop("copied", "share")
 
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,15 +5,20 @@ frequency over all notices, so that "licensed" counts little and "apache" much)
 the key phrase that must be present.  A text is searched only where the rarest word
 of a key phrase stands.  Each such place fixes where the notice would start; the
 other words of the notice are then looked up at the same relative positions.
+
+Whole licence texts are a table, and so is their index: the places of each text's rarest words and of
+its key phrase.  The words of the documents meet it in a join, so any number of texts can be
+looked up.  Words that agree on where the text would start, give or take some edits, speak for it.
 """
 
 import math
 from collections import Counter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollgate.llm.text import ascii_lower, filled
+from tollgate.session import Scratch
 
 # Characters between words: all of ASCII but digits and letters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -36,6 +41,52 @@ NOTICES = (
 NAMED = ("mit license", "apache license", "general public license")
 
 
+RAREST = 40  # words of a licence text that are looked up
+SHIFT = 32  # words that edits may have added to a copy or taken from it
+LEAST_SHARE = 0.6  # weight of the looked-up words that a copy must have
+
+
+def _words(text: Column) -> Column:
+    return F.filter(F.split(ascii_lower(filled(text)), SEPARATORS), lambda w: w != "")
+
+
+def text_index(texts: DataFrame) -> DataFrame:
+    """The postings of licence texts: ``word``, its place ``at`` in the text ``label``, and its ``weight``.
+
+    ``texts`` has ``label``, ``key`` (words of the mandatory phrase with single blanks) and ``text``.  The
+    words of the key phrase are marked as ``in_key``; a text without its phrase is never found.
+    """
+    split = texts.select("label", F.split("key", " ").alias("key"), _words(F.col("text")).alias("words"))
+    starts = F.filter(F.sequence(F.lit(0), F.size("words")), lambda i: F.slice("words", i + 1, F.size("key")) == F.col("key"))
+    placed = split.withColumn("key_at", F.get(starts, F.lit(0))).select("label", "key_at", F.size("key").alias("key_words"), F.posexplode("words").alias("at", "word"))
+    known = placed.groupBy("word").agg(F.count_distinct("label").alias("texts"))
+    weighed = placed.join(known, "word").withColumn("weight", F.log1p(texts.agg(F.count("*")).scalar() / F.col("texts")))
+    text = Window.partitionBy("label")
+    ranked = weighed.withColumn("rank", F.row_number().over(text.orderBy(F.desc("weight"), F.desc(F.length("word")), "at")))
+    in_key = F.coalesce(F.col("at").between(F.col("key_at"), F.col("key_at") + F.col("key_words") - 1), F.lit(False))
+    chosen = ranked.withColumn("in_key", in_key).filter(F.col("in_key") | (F.col("rank") <= RAREST))
+    return chosen.select("label", "key_words", "word", "at", "in_key", "weight", F.sum("weight").over(text).alias("total"))
+
+
+def find_texts(docs: DataFrame, texts: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id_col``, ``label`` and ``share`` of every licence text of which a document holds a copy.
+
+    ``texts`` is as for ``text_index``.  A copy has the key phrase whole and at least ``LEAST_SHARE`` of the weight of the
+    other words, at their places up to ``SHIFT`` words.  Rows without an identifier hold none; rows that share
+    one are judged together.
+    """
+    index = Scratch(docs.sparkSession, "licenses").keep(text_index(texts), "index")
+    words = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.posexplode(_words(F.col(text_col))).alias("place", "word"))
+    met = words.join(index, "word").withColumn("start", F.col("place") - F.col("at"))
+    starts = met.groupBy("id", "label", "key_words", "total", "start").agg(F.sum("weight").alias("weight"), F.count_if("in_key").alias("in_key"))
+    # Every start lies in two stretches, so a copy whose parts are shifted is whole in one of them.
+    stretch = F.floor(F.col("start") / SHIFT)
+    near = starts.withColumn("stretch", F.explode(F.array(stretch, stretch + 1))).groupBy("id", "label", "key_words", "total", "stretch").agg(
+        F.sum("weight").alias("weight"), F.max("in_key").alias("in_key"))
+    copies = near.filter((F.col("in_key") == F.col("key_words")) & (F.col("weight") >= LEAST_SHARE * F.col("total")))
+    return copies.groupBy("id", "label").agg(F.least(F.lit(1.0), F.max(F.col("weight") / F.col("total"))).alias("share")).withColumnRenamed("id", id_col)
+
+
 def _index(notices, named) -> tuple[Column, list[str]]:
     """The notices as a literal array of structs, and the words at which to look."""
     seen_in = Counter(word for _, _, notice in notices for word in set(notice.split()))
@@ -94,8 +145,7 @@ def license_scan(
             notice["weights"], lambda same, weight: F.when(same, weight).otherwise(0.0))
         return F.least(F.lit(1.0), F.aggregate(found, F.lit(0.0), lambda a, b: a + b) / notice["total"])
 
-    words = F.filter(F.split(ascii_lower(filled(F.col(text_col))), SEPARATORS), lambda w: w != "")
-    split = docs.select(F.col(id_col), words.alias("words"))
+    split = docs.select(F.col(id_col), _words(F.col(text_col)).alias("words"))
     placed = split.select(id_col, "words", F.array_compact(
         F.transform("words", lambda w, i: F.when(w.isin(anchors), i))).alias("places"))
     hits = placed.select(id_col, "words", F.filter(

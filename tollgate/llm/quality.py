@@ -23,7 +23,7 @@ from tollgate.llm.mixing import uniform
 from tollgate.llm.text import each, filled
 from tollgate.session import ship_package
 
-TRAINING_ROWS = 8000  # documents, about, that the scorer is trained on
+TRAINING_ROWS = 3000  # documents, about, that the scorer is trained on
 BUCKETS = 1 << 12  # for runs of four characters by kind
 LETTER_BUCKETS = 1 << 12  # for runs of three letters
 WEIGHTS = BUCKETS + LETTER_BUCKETS + 1
@@ -144,14 +144,15 @@ def train(rows: list[tuple[np.ndarray, np.ndarray, float]], steps: int = 300, ra
     """Logistic regression on probabilities as labels, by gradient steps with momentum."""
     if not rows:
         return Scorer(np.zeros(WEIGHTS), 0.0)
-    at = np.repeat(np.arange(len(rows)), [len(r[0]) for r in rows])
+    lengths = np.array([len(r[0]) for r in rows])
+    starts = np.cumsum(lengths) - lengths
     bucket, value = np.concatenate([r[0] for r in rows]), np.concatenate([r[1] for r in rows])
     label = np.array([r[2] for r in rows])
     weights, bias, pace, bias_pace = np.zeros(WEIGHTS), 0.0, np.zeros(WEIGHTS), 0.0
     for _ in range(steps):
-        margin = np.bincount(at, weights[bucket] * value, len(rows)) + bias
+        margin = np.add.reduceat(weights[bucket] * value, starts) + bias
         error = 1 / (1 + np.exp(-margin)) - label
-        pace = 0.9 * pace - rate * (np.bincount(bucket, error[at] * value, WEIGHTS) / len(rows) + decay * weights)
+        pace = 0.9 * pace - rate * (np.bincount(bucket, np.repeat(error, lengths) * value, WEIGHTS) / len(rows) + decay * weights)
         bias_pace = 0.9 * bias_pace - rate * 0.1 * error.mean()
         weights, bias = weights + pace, bias + bias_pace
     return Scorer(weights, float(bias))
