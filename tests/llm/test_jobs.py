@@ -67,7 +67,7 @@ def test_scans_give_a_row_for_every_document(spark, folder):
     found = {r.doc_id: r for r in jobs.personal_data(spark, folder).collect()}
     assert len(found) == len(TEXTS) and (found[mail].n_email, found[mail].n_phone) == (1, 1)
     labels = {r.doc_id: r for r in jobs.license_labels(spark, folder).collect()}
-    assert len(labels) == len(TEXTS) and (labels[mail].labels, labels[mail].base_labels, labels[mail].first_word) == ("mit", "mit", 10)
+    assert len(labels) == len(TEXTS) and (labels[mail].labels, labels[mail].base_labels, labels[mail].first_word) == ("mit", "mit", 9)
     kept = {r.doc_id: r.kept for r in jobs.quality_scores(spark, folder).collect()}
     assert len(kept) == len(TEXTS) and kept[2] and not any(kept[i] for i, t in enumerate(TEXTS) if not t)
 

@@ -12,7 +12,7 @@ import pytest
 from corpus_pipeline import near_copies
 from tollgate.llm import near_dedup, warc
 from tollgate.llm.exact_dedup import duplicate_groups, unique_documents
-from tollgate.llm.license_texts import TEXTS
+from tollgate.llm.license_texts import TEXTS as LICENCES
 from tollgate.llm.licenses import find_texts, license_scan
 from tollgate.llm.mixing import mix_sources
 from tollgate.llm.near_dedup import distinct_documents, near_duplicates
@@ -147,13 +147,13 @@ def test_licenses(docs):
 
 def test_edited_copies_of_licence_texts(spark):
     dice, rows, want = random.Random(6), [], {}
-    for i, (label, (key, text)) in enumerate(TEXTS.items()):
+    for i, (label, (key, text)) in enumerate(LICENCES.items()):
         words = text.split()
         edited = [w for n, w in enumerate(words) if n < 60 or dice.random() > 0.04]
         edited[70:70] = ["added", "words"]
         rows += [(10 * i, text), (10 * i + 1, f"{PROSE} {' '.join(edited)} {PROSE}"), (10 * i + 2, " ".join(words[:len(words) // 4])), (10 * i + 3, " ".join(sorted(words)))]
         want |= {10 * i: {label}, 10 * i + 1: {label}}
-    texts = spark.createDataFrame([(label, *text) for label, text in TEXTS.items()], "label string, key string, text string")
+    texts = spark.createDataFrame([(label, *text) for label, text in LICENCES.items()], "label string, key string, text string")
     found = defaultdict(set)
     for r in find_texts(spark.createDataFrame([*rows, (None, rows[0][1]), (999, None)], "doc_id long, text string"), texts).collect():
         found[r.doc_id].add(r.label)
