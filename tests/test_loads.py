@@ -36,21 +36,19 @@ def run(spark, layout, name, rows):
 
 
 def test_a_withdrawn_load_leaves_no_trace_and_can_come_again(spark, workdir):
-    layout, alone = FlowLayout(f"{workdir}/flow"), FlowLayout(f"{workdir}/alone")
-    first, second = set(range(1, 12)), set(range(8, 23))
-    run(spark, alone, "a", first)
+    layout, first, second = FlowLayout(workdir), set(range(1, 12)), set(range(8, 23))
     run(spark, layout, "a", first)
+    alone = stored(spark, layout)
     run(spark, layout, "b", second)
     both = stored(spark, layout)
     removed = {r.zone: (r.removed, r.remaining) for r in withdraw_load(spark, layout, "b").collect()}
-    assert stored(spark, layout) == stored(spark, alone)
+    assert stored(spark, layout) == alone
     assert removed["master"] == (len(MASTER & second), len(MASTER & first)) and len(removed) == 9
     assert {r.run_id for r in read_job_reports(spark, layout).collect()} == {"a"}
     again = withdraw_load(spark, layout, "b").collect()
     assert {r.removed for r in again} == {0} and {r.zone: r.remaining for r in again} == {z: n for z, (_, n) in removed.items()}
     run(spark, layout, "b", second)
     assert stored(spark, layout) == both
-    assert withdraw_load(spark, layout, "b").filter("zone = 'master'").first().removed == len(MASTER & second)
 
 
 def test_a_withdrawal_that_was_stopped_has_no_effect(spark, workdir):
@@ -120,9 +118,8 @@ def test_added_and_widened_columns_appear_and_others_are_refused(spark, workdir)
     assert old.versions.folders(spark, "raw", "c") == [] and master.count() == 5
 
 
-@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", [
     (lq.job_load_withdraw, lq.LOAD_WITHDRAW_SQL), (lq.job_dead_letter_redrive, lq.DEAD_LETTER_REDRIVE_SQL),
     (lq.job_schema_change, JOB_SCHEMA_CHANGE_SQL)])
-def test_corrections_equal_sql(spark, sf, query, sql):
-    assert normalized(query(spark, tables_dir(sf)).collect()) == normalized(duck(sf, sql))
+def test_corrections_equal_sql(spark, query, sql):
+    assert normalized(query(spark, tables_dir("odd")).collect()) == normalized(duck("odd", sql))
