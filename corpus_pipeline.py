@@ -16,7 +16,7 @@ from tollgate.llm.mixing import mix_sources
 from tollgate.llm.near_dedup import distinct_documents
 from tollgate.llm.quality import good_documents
 from tollgate.llm.tokens import decode_documents, encode_documents
-from tollgate.session import new_workspace
+from tollgate.session import Scratch, new_workspace
 
 
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,8 +40,11 @@ def source_shares(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document, with the digest of the text that they decode to; a NULL text has none."""
-    decoded = decode_documents(encode_documents(docs))
+    """Token ids of every document, with the digest of the text that they decode to; a NULL text has none.
+
+    The ids are stored before they are decoded, so no executor runs two Python workers per core.
+    """
+    decoded = decode_documents(Scratch(spark, "token_ids").keep(encode_documents(docs), "encoded"))
     return decoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("text_sha256"))
 
 
