@@ -13,7 +13,7 @@ from corpus_pipeline import near_copies
 from tollgate.llm import near_dedup, warc
 from tollgate.llm.exact_dedup import duplicate_groups, unique_documents
 from tollgate.llm.license_texts import TEXTS as LICENCES
-from tollgate.llm.licenses import find_texts, license_scan
+from tollgate.llm.licenses import find_texts, license_scan, words_of_holders
 from tollgate.llm.mixing import mix_sources
 from tollgate.llm.near_dedup import distinct_documents, near_duplicates
 from tollgate.llm.pii import find_pii, pii_summary
@@ -160,6 +160,13 @@ def test_edited_copies_of_licence_texts(spark):
     assert found == want
 
 
+def test_only_holders_of_a_key_phrase_are_looked_up(spark):
+    texts = spark.createDataFrame([("mit", "granted free of charge", "")], "label string, key string, text string")
+    docs = [(1, "Granted, free of CHARGE!"), (2, "granted free of charges"), (3, "charge granted free of"), (4, None), (None, "granted free of charge")]
+    found = words_of_holders(spark.createDataFrame(docs, "doc_id long, text string"), texts).collect()
+    assert sorted(found) == [(1, "mit", place, word) for place, word in enumerate("granted free of charge".split())]
+
+
 def luhn(value):
     digits = re.sub("[^0-9]", "", value)
     total = sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits)))
