@@ -44,8 +44,8 @@ def line_pattern(sep: str = ",", n_fields: int = len(RECORD_SCHEMA.fields)) -> s
 
 def strip_line(line: Column) -> Column:
     """Drop one leading byte-order mark and one trailing carriage return."""
-    no_bom = F.regexp_replace(line, r"\A\x{FEFF}", "")
-    return F.regexp_replace(no_bom, r"\r\z", "")
+    no_bom = F.when(line.startswith(BOM), F.substr(line, F.lit(2))).otherwise(line)
+    return F.when(no_bom.endswith("\r"), F.left(no_bom, F.length(no_bom) - 1)).otherwise(no_bom)
 
 
 def split_fields(line: Column, sep: str = ",") -> Column:
@@ -79,12 +79,15 @@ def parse_into(
     quote closes, each integer field is empty or a signed decimal within range and
     each double field is empty or a plain decimal.  The typed columns of a
     malformed line are all NULL.  The split is computed once per line and reused,
-    so the generated code stays small.
+    so the generated code stays small.  Lines without a quote, which are most, are split at the
+    separator alone.
     """
     n = len(schema.fields)
     raw = F.col(raw_col)
-    staged = df.withColumn("_shape_ok", raw.rlike(line_pattern(sep, n))).withColumn(
-        "_vals", F.transform(split_fields(raw, sep), unquote)
+    quoted = raw.contains('"')
+    plain = F.transform(F.split(raw, re.escape(sep), -1), lambda v: F.nullif(v, F.lit("")))
+    staged = df.withColumn("_shape_ok", F.when(quoted, raw.rlike(line_pattern(sep, n))).otherwise(True)).withColumn(
+        "_vals", F.when(quoted, F.transform(split_fields(raw, sep), unquote)).otherwise(plain)
     )
     vals = [F.get(F.col("_vals"), i) for i in range(n)]
     well_formed = F.col("_shape_ok") & (F.size("_vals") == n)
