@@ -89,6 +89,23 @@ def test_deliveries_are_compared_by_time_and_forgotten_when_none_can_follow():
     assert state.kept_ms == metrics.MAX_LATENESS_MS + ma.REDELIVERY_TOLERANCE_MS and len(state.slices) <= 90
 
 
+def test_many_messages_share_an_access_to_the_state():
+    class Counted(Memory):
+        accesses = 0
+
+        def getValue(self, key):
+            self.accesses += 1
+            return super().getValue(key)
+
+    state, processor = Counted(), metrics.FirstDeliveries()
+    processor.init(state)
+    # Messages made up for the test: 100 at the same time, then all of them again a second later.
+    rows = [Row(topic="t", partition=0, offset=i, timestamp=None, key=b"1", value=b"%d" % (i % 100), millis=1_000_000 + i // 100 * 1000) for i in range(200)]
+    assert [r.offset for r in processor.handleInputRows(None, iter(rows[:150]), None)] == list(range(100))
+    assert list(processor.handleInputRows(None, iter(rows[150:]), None)) == []
+    assert state.accesses == 2
+
+
 def test_running_totals_survive_a_restart(spark, workdir):
     def record(offset, seconds, passed, topic="test"):
         text = f"Registros sin errores: {passed} Registros con errores: 1".encode()
