@@ -68,6 +68,14 @@ def test_edge_lines(spark):
     assert sorted(i for i, r in by_id.items() if r[1]) == [4, 5, 6, 7, 8, 9, 13, 15]
 
 
+def test_number_fields_hold_numbers_alone(spark):
+    # Invented field texts; the last two are numbers.
+    fields = ["~", " 7", '"1,2"', '""', "7~", "7", '"7"']
+    lines = [(i, f"GOODS,A,HS,{field},Peru,2015,1,{field},x,1") for i, field in enumerate(fields)]
+    got = normalized(parse_landing(spark.createDataFrame(lines, "line_id bigint, line string")).collect())
+    assert got == normalized(_expected(lines)) and [r[1] for r in got] == [True] * 5 + [False] * 2
+
+
 def test_export_round_trip(spark):
     """Encoding the source and parsing it back gives the same multiset."""
     source = sq.source_records(spark, tables_dir("odd"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.conftest import normalized
 from tests.test_chain import EXPECTED, MASTER, _edge_lines
 from tollgate.operators import metric_analysis as ma
+from tollgate.plans import incremental
 from tollgate.plans.incremental import run_incremental_date_gate
 from tollgate.plans.layout import FlowLayout
 from tollgate.schema import LANDING_LINE_SCHEMA, TOPIC_RECORD_SCHEMA
@@ -60,6 +61,13 @@ def test_incremental_batches_take_new_files_only(spark, workdir, lines):
     assert zone(spark, layout, "raw") == EXPECTED[("date_gate", "accepted")]
 
 
+def test_a_batch_of_long_files_is_read_by_many_tasks(spark, workdir, lines, monkeypatch):
+    monkeypatch.setattr(incremental, "ROWS_PER_FILE", 4)
+    run_incremental_date_gate(spark, FlowLayout(workdir), lines.coalesce(1), files_per_batch=3)
+    staged = spark.read.option("recursiveFileLookup", "true").parquet(f"{workdir}/_batch_lines")
+    assert staged.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] == 4 and staged.count() == lines.count()
+
+
 class Memory:
     """Stands for the state of one message."""
 

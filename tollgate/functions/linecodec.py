@@ -23,9 +23,9 @@ from tollgate.schema import RECORD_SCHEMA
 
 BOM = "﻿"
 
-_INT_TEXT = r"\A[+-]?[0-9]+\z"
-_DECIMAL_TEXT = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
-_RANGES = {"int": (-(2**31), 2**31 - 1), "bigint": (-(2**63), 2**63 - 1)}
+_INT_TEXT = "[+-]?[0-9]+"
+_DECIMAL_TEXT = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
+_NUMBER_TEXTS = {"int": _INT_TEXT, "bigint": _INT_TEXT, "double": _DECIMAL_TEXT}
 
 
 def _field_pattern(sep: str) -> str:
@@ -60,14 +60,10 @@ def unquote(tok: Column) -> Column:
     return F.when(tok == "", F.lit(None).cast("string")).when(tok.startswith('"'), inner).otherwise(tok)
 
 
-def _int_ok(v: Column, type_name: str) -> Column:
-    low, high = _RANGES[type_name]
-    as_number = v.try_cast("decimal(38,0)")
-    return v.isNull() | (v.rlike(_INT_TEXT) & as_number.between(low, high))
-
-
-def _double_ok(v: Column) -> Column:
-    return v.isNull() | v.rlike(_DECIMAL_TEXT)
+def _number_texts_ok(texts: list[Column], types: list[str]) -> Column:
+    """True where every text is NULL or written as a number of its type; one search serves them all."""
+    joined = F.concat_ws(",", *[F.coalesce(text, F.lit("~")) for text in texts])
+    return joined.rlike(r"\A" + ",".join(f"(?:~|{_NUMBER_TEXTS[name]})" for name in types) + r"\z")
 
 
 def parse_into(
@@ -78,32 +74,30 @@ def parse_into(
     A line is well-formed when it has exactly as many fields as the schema, every
     quote closes, each integer field is empty or a signed decimal within range and
     each double field is empty or a plain decimal.  The typed columns of a
-    malformed line are all NULL.  The split is computed once per line and reused,
-    so the generated code stays small.  Lines without a quote, which are most, are split at the
-    separator alone.
+    malformed line are all NULL.  Lines without a quote, which are most, are split at the
+    separator alone.  The split and the numbers are computed once per line and reused.
     """
-    n = len(schema.fields)
-    raw = F.col(raw_col)
-    quoted = raw.contains('"')
-    plain = F.transform(F.split(raw, re.escape(sep), -1), lambda v: F.nullif(v, F.lit("")))
-    staged = df.withColumn("_shape_ok", F.when(quoted, raw.rlike(line_pattern(sep, n))).otherwise(True)).withColumn(
-        "_vals", F.when(quoted, F.transform(split_fields(raw, sep), unquote)).otherwise(plain)
+    fields = list(schema.fields)
+    n, raw, quoted = len(fields), F.col(raw_col), F.col("_quoted")
+    keep = [c for c in df.columns if c not in {f.name for f in fields}]
+    staged = df.withColumn("_quoted", raw.contains('"')).withColumn(
+        "_vals", F.when(quoted, F.transform(split_fields(raw, sep), unquote)).otherwise(F.split(raw, re.escape(sep), -1))
     )
+    # Without quotes an empty text is an empty field, so NULL; with quotes ``unquote`` has told them apart.
     vals = [F.get(F.col("_vals"), i) for i in range(n)]
-    well_formed = F.col("_shape_ok") & (F.size("_vals") == n)
-    for f, v in zip(schema.fields, vals):
-        if isinstance(f.dataType, (T.IntegerType, T.LongType)):
-            well_formed = well_formed & _int_ok(v, f.dataType.simpleString())
-        elif isinstance(f.dataType, T.DoubleType):
-            well_formed = well_formed & _double_ok(v)
+    texts = [F.when(quoted | (v != ""), v).alias(f"_text{i}") for i, v in enumerate(vals)]
+    staged = staged.select(*keep, "_quoted", F.size("_vals").alias("_size"), *texts)
+    numbers = {i: f.dataType for i, f in enumerate(fields) if f.dataType.simpleString() in _NUMBER_TEXTS}
+    staged = staged.select("*", *[F.col(f"_text{i}").try_cast(kind).alias(f"_number{i}") for i, kind in numbers.items()])
+    well_formed = (F.col("_size") == n) & F.when(quoted, raw.rlike(line_pattern(sep, n))).otherwise(True)
+    well_formed &= _number_texts_ok([F.col(f"_text{i}") for i in numbers], [kind.simpleString() for kind in numbers.values()])
+    for i in numbers:  # a text that gives no number is out of range
+        well_formed &= F.col(f"_text{i}").isNull() == F.col(f"_number{i}").isNull()
     staged = staged.withColumn("malformed", ~F.coalesce(well_formed, F.lit(False)))
     typed = [
-        F.when(~F.col("malformed"), v if isinstance(f.dataType, T.StringType) else v.try_cast(f.dataType))
-        .cast(f.dataType)
-        .alias(f.name)
-        for f, v in zip(schema.fields, vals)
+        F.when(~F.col("malformed"), F.col(f"_number{i}") if i in numbers else F.col(f"_text{i}").try_cast(f.dataType)).alias(f.name)
+        for i, f in enumerate(fields)
     ]
-    keep = [c for c in df.columns if c not in {f.name for f in schema.fields}]
     return staged.select(*keep, "malformed", *typed)
 
 

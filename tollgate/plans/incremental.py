@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tollgate.plans.jobs import JobReport, finished_report, gate_job
 from tollgate.operators.gate import DATE_GATE
 from tollgate.plans.layout import FlowLayout
+from tollgate.session import ROWS_PER_FILE
 from tollgate.sources import fs
 from tollgate.sources.landing import parse_landing
 from tollgate.sources.messages import MessageLog
@@ -76,7 +77,7 @@ def run_incremental_date_gate(
     batch_of = spark.createDataFrame([(n, path) for n in due for path in plans[n]], "batch int, path string")
     staging = f"{layout.root}/_batch_lines/{uuid.uuid4().hex}"
     dealt = lines.join(batch_of, "path")
-    dealt.write.partitionBy("batch").parquet(staging)
+    dealt.write.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy("batch").parquet(staging)
     staged, reports = spark.read.schema(dealt.schema).parquet(staging), []
     for n in due:
         routes = {
