@@ -14,6 +14,7 @@ from tollgate.plans import incremental
 from tollgate.plans.incremental import run_incremental_date_gate
 from tollgate.plans.layout import FlowLayout
 from tollgate.schema import LANDING_LINE_SCHEMA, TOPIC_RECORD_SCHEMA
+from tollgate.sources import fs
 from tollgate.sources.messages import MessageLog
 from tollgate.streaming import landing, metrics
 
@@ -126,6 +127,16 @@ def test_running_totals_survive_a_restart(spark, workdir):
     assert normalized(metrics.read_tally(spark, workdir).collect()) == normalized([("test", "date_gate", 3, 17, 3), ("kafkatopic1", "type_gate", 1, 7, 1)])
 
 
+def test_the_latest_messages_are_kept_in_no_more_parts_than_cores(spark, workdir):
+    # Messages made up for the test, the greatest time first.
+    rows = [(b"1", b"Registros sin errores: %d Registros con errores: 1" % i, "test", 0, i, START - dt.timedelta(seconds=i), 0) for i in range(3)]
+    spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA).write.parquet(f"{workdir}/inbox")
+    metrics.start_latest(spark, f"{workdir}/inbox", workdir, f"{workdir}/checkpoint").awaitTermination()
+    assert [(r.job, r.passed) for r in metrics.read_latest(spark, workdir).collect()] == [("date_gate", 0)]
+    parts = [name for name in fs.child_dirs(spark, f"{workdir}/checkpoint/state/0") if name.isdigit()]
+    assert len(parts) == spark.sparkContext.defaultParallelism < int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_a_repeated_message_is_read_once(spark, workdir):
     log = MessageLog(f"{workdir}/log")
     for value, name in (("a", "run-1"), ("b", "run-2"), ("a again", "run-1"), ("c", None), ("c", None)):
