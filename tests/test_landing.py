@@ -13,6 +13,7 @@ from tollgate.functions.linecodec import encode_line, plain_double
 from tollgate.plans import flow_queries as fq
 from tollgate.plans import source_queries as sq
 from tollgate.schema import LANDING_LINE_SCHEMA, RECORD_COLUMNS, RECORD_SCHEMA
+from tollgate.sources import textfiles
 from tollgate.sources.landing import parse_landing
 from tollgate.sources.textfiles import parse_lines, read_delimited, write_delimited
 
@@ -100,6 +101,14 @@ def test_delimited_write_read(spark, workdir, sep, n_files):
         write_delimited(source, path, sep=sep)
 
 
+def test_long_writes_leave_many_files(spark, workdir, monkeypatch):
+    monkeypatch.setattr(textfiles, "ROWS_PER_FILE", 10)
+    rows = [("GOODS", "A", "HS", i, "Peru\nLima", 2015, i, 1.0, None, 1) for i in range(35)]
+    write_delimited(spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1), f"{workdir}/landing")
+    back = read_delimited(spark, f"{workdir}/landing")
+    assert len(back.inputFiles()) == 4 and normalized(back.collect()) == normalized(rows)
+
+
 def test_job_extract_lines_parse_back(spark):
     lines = fq.job_extract(spark, tables_dir("odd")).withColumn("line_id", F.lit(0).cast("bigint"))
     back = parse_lines(lines.select("line_id", "line"))

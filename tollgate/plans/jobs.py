@@ -278,7 +278,7 @@ def extract_job(
     """Copy every row and column of ``source`` into the landing zone as text.
 
     ``n_files`` fixes the number of files; by default each input partition writes
-    its own file, so the extract scales with the source.  Fails if the landing
+    its own files, so the extract scales with the source.  Fails if the landing
     zone holds another run's files; a replay of the same run rewrites its own
     files.  Returns the folder written.
     """

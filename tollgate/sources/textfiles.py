@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from tollgate.functions.linecodec import parse_into, plain_double, strip_line
 from tollgate.schema import RECORD_SCHEMA
-from tollgate.session import computed_once
+from tollgate.session import ROWS_PER_FILE, computed_once
 
 WRITE_OPTIONS = {
     "header": "false",
@@ -39,12 +39,13 @@ def write_delimited(
     """Write ``df`` as headerless delimited text.
 
     ``n_files`` fixes the number of writer files with a round-robin shuffle, so each
-    file gets a share of the rows; without it every input partition writes one file.
+    file gets a share of the rows; without it every input partition writes its own files,
+    of a limited length.
     ``mode`` is Spark's save mode; the default fails on an existing target.
     """
     plain = df.select(*(plain_double(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.DoubleType) else f.name for f in df.schema))
-    out = plain.repartition(n_files) if n_files else plain
-    out.write.mode(mode).options(**WRITE_OPTIONS).option("sep", sep).csv(path)
+    out = plain.repartition(n_files).write if n_files else plain.write.option("maxRecordsPerFile", ROWS_PER_FILE)
+    out.mode(mode).options(**WRITE_OPTIONS).option("sep", sep).csv(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -73,7 +74,7 @@ def read_delimited(spark: SparkSession, path: str | list[str], schema: T.StructT
     """Read back what ``write_delimited`` wrote under ``path``, line feeds in fields included.
 
     Text that does not fit the schema raises an error; no row is dropped.  A file is
-    read by one task, so the writers should leave one file per partition.
+    read by one task, so the writers should leave many files of a limited length.
     """
     reader = spark.read.schema(schema).options(**WRITE_OPTIONS).options(
         sep=sep, emptyValue=EMPTY_MARK, multiLine="true", mode="FAILFAST", recursiveFileLookup="true")
