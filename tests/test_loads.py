@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from tests.conftest import duck, normalized, tables_dir
 from tests.test_chain import MASTER, _edge_lines
+from tollgate.plans import flow_queries
 from tollgate.plans import load_queries as lq
 from tollgate.plans.chain import run_chain
 from tollgate.plans.flow_queries import read_job_reports
@@ -123,3 +124,10 @@ def test_added_and_widened_columns_appear_and_others_are_refused(spark, workdir)
     (lq.job_schema_change, JOB_SCHEMA_CHANGE_SQL)])
 def test_corrections_equal_sql(spark, query, sql):
     assert normalized(query(spark, tables_dir("odd")).collect()) == normalized(duck("odd", sql))
+
+
+def test_long_exports_are_kept_in_many_files(spark, workdir, monkeypatch):
+    monkeypatch.setattr(flow_queries, "ROWS_PER_FILE", 10)
+    lines = spark.range(35).coalesce(1).select("id", F.lit("/landing/export/part-0"), "id", F.lit("a,b")).toDF("line_id", "path", "line_no", "line")
+    staged, loads = flow_queries.deal_loads(lines, f"{workdir}/staged")
+    assert staged.count() == 35 and len(staged.inputFiles()) == 4 and [load for _, load in loads] == ["/landing/export"]

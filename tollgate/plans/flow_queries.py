@@ -20,7 +20,7 @@ from tollgate.plans.layout import JOB_METRICS_FOLDER, FlowLayout, query_zone
 from tollgate.plans.releases import DATA_SET, add_to_history, dated, read_history
 from tollgate.plans.source_queries import classified_source, source_records
 from tollgate.schema import JOB_METRICS_SCHEMA, RECORD_COLUMNS, table_path
-from tollgate.session import new_workspace
+from tollgate.session import ROWS_PER_FILE, new_workspace
 from tollgate.sources.landing import parse_landing, read_extract, read_landing_lines
 from tollgate.sources.messages import MessageLog, decode_records
 from tollgate.sources.textfiles import parse_lines, read_delimited, write_delimited
@@ -117,7 +117,7 @@ def deal_loads(lines: DataFrame, staging: str) -> tuple[DataFrame, list]:
     """
     load = F.regexp_replace(F.coalesce("path", F.lit("")), "/[^/]*$", "")
     dealt = lines.withColumn("load", load).withColumn("run", F.concat(F.lit("load-"), F.left(F.sha2("load", 256), F.lit(16))))
-    dealt.write.partitionBy("run").parquet(staging)
+    dealt.write.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy("run").parquet(staging)
     staged = lines.sparkSession.read.schema(dealt.schema).parquet(staging)
     return staged, staged.select("run", "load").distinct().orderBy("load").collect()
 
@@ -316,7 +316,7 @@ def job_release_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def job_extract(spark: SparkSession, tables_dir: str, sep: str = ",", n_files: int | None = None) -> DataFrame:
     """Land the source table as headerless text and return the lines as landed, one per source row.
 
-    Every split of the source table is copied by its own task into its own file;
+    Every split of the source table is copied by its own task into its own files;
     ``n_files`` gathers the rows in that many files instead.
     """
     layout = FlowLayout(new_workspace(spark, "job_extract"))
