@@ -162,6 +162,14 @@ def test_doubles_are_written_without_an_exponent(spark):
         assert text is None if value is None else re.fullmatch(r"-?[0-9]+\.[0-9]+", text) and float(text) == value and (len(text) < 20 or "e" in repr(value))
 
 
+def test_the_jvm_compiles_the_code_that_writes_lines(spark, capsys):
+    source = sq.source_records(spark, tables_dir("odd"))
+    for rows in (source.select(encode_line()), source.select(*(plain_double(F.col(c)) if c == "isOriginal" else c for c in RECORD_COLUMNS))):
+        rows.explain("codegen")
+        # The JVM only interprets methods of more than 8,000 bytes.
+        assert all(int(size) <= 8000 for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))
+
+
 def test_every_value_of_the_source_reaches_master(spark, workdir):
     texts = ["two\nlines", "a\r\nb", "\r", '"', 'say "hi", twice', "", " padded ", ",", "\\", "\\N", "x" * 5000, None, "é\U0001f600", "﻿mark", "tab\t", '""', "last\n"]
     rows = [("GOODS", t, "HS", i, t, 2015, 1, ODD_DOUBLES[i % len(ODD_DOUBLES)], "2016-03-04T00:00:00", None) for i, t in enumerate(texts * 2)]

@@ -125,7 +125,10 @@ def plain_double(c: Column) -> Column:
     Few doubles have one, so the others are taken as they are.
     """
     text = c.cast("string")
-    return F.when(text.contains("E"), _without_exponent(text)).otherwise(text)
+    # Applied within an array, the long expression stays out of the code generated for each row, which the JVM would
+    # otherwise find too long to compile.
+    plain = F.get(F.transform(F.array(text), _without_exponent), 0)
+    return F.when(text.contains("E"), plain).otherwise(text)
 
 
 def encode_field(c: Column, data_type: T.DataType, sep: str = ",") -> Column:
